@@ -18,9 +18,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 DEFAULT_SENTINEL = "?"
 DEFAULT_FILL = "0"
 
-# Accepted numeric text: optional sign, then a decimal with optional fraction
-# and exponent, or NaN / Infinity in any letter case; white space around it.
-NUMBER_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity))\s*$"
+# Accepted numeric text: white space, then optional sign and a decimal with
+# optional fraction and exponent, or NaN / Infinity in any letter case, then
+# white space. Group 1 is the number itself.
+NUMBER_PATTERN = r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity)))\s*$"
 
 
 def replace_sentinel(c: Column, sentinel: str = DEFAULT_SENTINEL, fill: str = DEFAULT_FILL) -> Column:
@@ -29,9 +30,13 @@ def replace_sentinel(c: Column, sentinel: str = DEFAULT_SENTINEL, fill: str = DE
 
 
 def parse_double(c: Column) -> Column:
-    """Strict text-to-double parse; malformed text and null give null."""
-    text = c.cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Strict text-to-double parse; malformed text and null give null.
+
+    The pattern extracts the number (an empty string when the text does not
+    match) and ``try_cast`` turns it into a double, so the expression has no
+    conditional branches for the optimizer to multiply.
+    """
+    return F.regexp_extract(c.cast("string"), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def parse_numeric(
@@ -42,13 +47,16 @@ def parse_numeric(
 ) -> Column:
     """Parse one numeric or label cell: sentinel first, then the strict parse.
 
-    Columns that are already numeric are only cast to double.
+    The sentinel is matched over the whole text (``\\A...\\z``), so ``?`` followed
+    by a line break is not the sentinel. Columns that are already numeric are
+    only cast to double.
     """
     if data_type is not None and not _is_text(data_type):
         return c.cast("double")
+    text = c.cast("string")
     if sentinel is not None:
-        c = replace_sentinel(c, sentinel, fill)
-    return parse_double(c)
+        text = F.regexp_replace(text, r"\A\Q" + sentinel + r"\E\z", fill)
+    return parse_double(text)
 
 
 def clamp_negative(c: Column) -> Column:

@@ -97,11 +97,16 @@ def bad_flags(df: DataFrame, columns: list[str]) -> list[Column]:
 
 
 def complete_condition(df: DataFrame, columns: list[str]) -> Column:
-    """True where none of ``columns`` is null or NaN (infinity is kept)."""
-    flags = bad_flags(df, columns)
-    if not flags:
+    """True where none of ``columns`` is null or NaN (infinity is kept).
+
+    Written as a conjunction of one check per column: Catalyst splits it into
+    separate constraints, whereas one negated disjunction over many parsed
+    columns makes constraint inference grow exponentially.
+    """
+    checks = [~is_bad(_c(c), df.schema[c].dataType) for c in columns]
+    if not checks:
         return F.lit(True)
-    return ~reduce(lambda a, b: a | b, flags)
+    return reduce(lambda a, b: a & b, checks)
 
 
 def drop_incomplete(projected: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -124,7 +129,7 @@ def quarantine_incomplete(projected: DataFrame, columns: list[str], keep: list[s
     first. Together with :func:`drop_incomplete` this partitions the input.
     """
     first, count = incomplete_details(projected, columns)
-    return projected.where(~complete_condition(projected, columns)).select(
+    return projected.where(first.isNotNull()).select(
         *[_c(c) for c in keep], first.alias("first_bad_column"), count.alias("n_bad_columns")
     )
 

@@ -27,11 +27,16 @@ def numeric_quality(
     counts the valid values below zero. One aggregate row is computed, then
     turned into one row per column.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    parsed = []
     for i, c in enumerate(columns):
         text = _c(c).cast("string")
+        parsed += [text.alias(f"t{i}"), F.when(text != F.lit(sentinel), parse_double(text)).alias(f"v{i}")]
+    # Parse once per cell in a projection; the aggregate then only compares.
+    cells = df.select(*parsed)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i in range(len(columns)):
+        text, value = F.col(f"t{i}"), F.col(f"v{i}")
         is_sentinel = text == F.lit(sentinel)
-        value = F.when(~is_sentinel, parse_double(text))
         aggs += [
             F.count_if(text.isNull()).alias(f"null_{i}"),
             F.count_if(is_sentinel).alias(f"sentinel_{i}"),
@@ -40,7 +45,7 @@ def numeric_quality(
             F.count_if(value < 0).alias(f"negative_{i}"),
             F.count_if(value.isNotNull() & ~F.isnan(value)).alias(f"valid_{i}"),
         ]
-    row = df.agg(*aggs)
+    row = cells.agg(*aggs)
     entries = [
         F.struct(
             F.lit(p).cast("int").alias("position"),

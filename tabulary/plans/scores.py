@@ -138,3 +138,121 @@ def r_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per length-of-stay run: n, RMSE and R squared."""
     return _regression(spark, tables_dir).select(RUN, "n", "rmse", "r2")
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, over
+# the tables registered as views under their own names.
+
+_DEDUP = "SELECT DISTINCT score_id, run_id, label, prediction, raw_score, model FROM stay_scores"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({_DEDUP})
+SELECT run_id, label AS actual, prediction AS predicted, CAST(count(*) AS BIGINT) AS n
+FROM s WHERE label IS NOT NULL AND prediction IS NOT NULL
+GROUP BY run_id, label, prediction
+"""
+
+CLASS_METRICS_SQL = f"""
+WITH s AS ({_DEDUP}),
+runs AS (SELECT DISTINCT run_id FROM s),
+cm AS (
+  SELECT run_id, label AS a, prediction AS p, count(*) AS n
+  FROM s WHERE label IS NOT NULL AND prediction IS NOT NULL GROUP BY 1, 2, 3
+),
+lab AS (SELECT run_id, a AS k, sum(n) AS nl, sum(CASE WHEN a = p THEN n ELSE 0 END) AS tp FROM cm GROUP BY 1, 2),
+pred AS (SELECT run_id, p AS k, sum(n) AS np FROM cm GROUP BY 1, 2),
+pc AS (
+  SELECT lab.run_id, CAST(lab.nl AS DOUBLE) AS nl, CAST(lab.tp AS DOUBLE) AS tp,
+         coalesce(CAST(lab.tp AS DOUBLE) / nullif(pred.np, 0), 0) AS pk,
+         coalesce(CAST(lab.tp AS DOUBLE) / nullif(lab.nl, 0), 0) AS rk
+  FROM lab LEFT JOIN pred ON lab.run_id = pred.run_id AND lab.k = pred.k
+),
+w AS (
+  SELECT run_id, sum(nl) AS n, sum(tp) / sum(nl) AS accuracy,
+         sum(nl * pk) / sum(nl) AS weighted_precision,
+         sum(nl * rk) / sum(nl) AS weighted_recall,
+         sum(nl * CASE WHEN pk + rk > 0 THEN 2 * pk * rk / (pk + rk) ELSE 0 END) / sum(nl) AS weighted_f1
+  FROM pc GROUP BY run_id
+)
+SELECT runs.run_id, w.accuracy, CAST(coalesce(w.n, 0) AS BIGINT) AS n,
+       w.weighted_precision, w.weighted_recall, w.weighted_f1
+FROM runs LEFT JOIN w ON runs.run_id = w.run_id
+"""
+
+ACCURACY_SQL = f"SELECT run_id, accuracy, n FROM ({CLASS_METRICS_SQL})"
+WEIGHTED_PRECISION_SQL = f"SELECT run_id, weighted_precision FROM ({CLASS_METRICS_SQL})"
+WEIGHTED_RECALL_SQL = f"SELECT run_id, weighted_recall FROM ({CLASS_METRICS_SQL})"
+WEIGHTED_F1_SQL = f"SELECT run_id, weighted_f1 FROM ({CLASS_METRICS_SQL})"
+
+BINARY_COUNTS_SQL = f"""
+WITH s AS ({_DEDUP}),
+u AS (SELECT * FROM s WHERE label IS NOT NULL AND prediction IS NOT NULL)
+SELECT r.run_id, 0.0::DOUBLE AS positive_label,
+       CAST(count(u.run_id) FILTER (WHERE u.label = 0 AND u.prediction = 0) AS BIGINT) AS tp,
+       CAST(count(u.run_id) FILTER (WHERE u.label = 1 AND u.prediction = 0) AS BIGINT) AS fp,
+       CAST(count(u.run_id) FILTER (WHERE u.label = 1 AND u.prediction = 1) AS BIGINT) AS tn,
+       CAST(count(u.run_id) FILTER (WHERE u.label = 0 AND u.prediction = 1) AS BIGINT) AS fn
+FROM (SELECT DISTINCT run_id FROM s) r LEFT JOIN u ON r.run_id = u.run_id
+GROUP BY r.run_id
+"""
+
+BINARY_METRICS_SQL = f"""
+WITH c AS ({BINARY_COUNTS_SQL}),
+d AS (
+  SELECT run_id, positive_label, CAST(tp AS DOUBLE) AS tp, CAST(fp AS DOUBLE) AS fp,
+         CAST(tn AS DOUBLE) AS tn, CAST(fn AS DOUBLE) AS fn,
+         CAST(tp AS DOUBLE) / nullif(tp + fp, 0) AS precision,
+         CAST(tp AS DOUBLE) / nullif(tp + fn, 0) AS recall
+  FROM c
+)
+SELECT run_id, positive_label, (tp + tn) / nullif(tp + fp + tn + fn, 0) AS accuracy, precision, recall,
+       2 * precision * recall / nullif(precision + recall, 0) AS f1
+FROM d
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({_DEDUP}),
+runs AS (SELECT DISTINCT run_id FROM s),
+pts AS (
+  SELECT run_id, raw_score,
+         sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+         sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+  FROM s
+  WHERE label IS NOT NULL AND prediction IS NOT NULL AND raw_score IS NOT NULL AND NOT isnan(raw_score)
+  GROUP BY 1, 2
+),
+cum AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY run_id ORDER BY raw_score
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM pts
+),
+a AS (SELECT run_id, sum(pos) AS np, sum(neg) AS nn, sum(pos * (nb + neg / 2.0)) AS num FROM cum GROUP BY run_id)
+SELECT runs.run_id,
+       CASE WHEN np > 0 AND nn > 0 THEN CAST(num AS DOUBLE) / (CAST(np AS DOUBLE) * nn) END AS auc,
+       CAST(coalesce(np, 0) AS BIGINT) AS n_pos, CAST(coalesce(nn, 0) AS BIGINT) AS n_neg
+FROM runs LEFT JOIN a ON runs.run_id = a.run_id
+"""
+
+RUN_CLASSIFICATION_REPORT_SQL = f"""
+WITH m AS ({CLASS_METRICS_SQL}), a AS ({ROC_AUC_SQL}), b AS ({BINARY_COUNTS_SQL}),
+md AS (SELECT run_id, min(model) AS model FROM stay_scores GROUP BY run_id)
+SELECT m.run_id, md.model, m.n, a.auc, m.accuracy, m.weighted_precision, m.weighted_recall, m.weighted_f1,
+       b.tp, b.fp, b.tn, b.fn
+FROM m JOIN a ON m.run_id = a.run_id JOIN b ON m.run_id = b.run_id JOIN md ON m.run_id = md.run_id
+"""
+
+REGRESSION_METRICS_SQL = """
+WITH s AS (SELECT DISTINCT score_id, run_id, actual_los, predicted_los FROM los_scores),
+runs AS (SELECT DISTINCT run_id FROM s),
+r AS (
+  SELECT run_id, count(*) AS n, avg((actual_los - predicted_los) ^ 2) AS mse, var_pop(actual_los) AS v
+  FROM s WHERE actual_los IS NOT NULL AND predicted_los IS NOT NULL GROUP BY run_id
+)
+SELECT runs.run_id, CAST(coalesce(r.n, 0) AS BIGINT) AS n, sqrt(r.mse) AS rmse,
+       CASE WHEN r.v > 0 THEN 1 - r.mse / r.v END AS r2
+FROM runs LEFT JOIN r ON runs.run_id = r.run_id
+"""
+
+RMSE_SQL = f"SELECT run_id, rmse, n FROM ({REGRESSION_METRICS_SQL})"
+R_SQUARED_SQL = f"SELECT run_id, r2 FROM ({REGRESSION_METRICS_SQL})"
+RUN_REGRESSION_REPORT_SQL = f"SELECT run_id, n, rmse, r2 FROM ({REGRESSION_METRICS_SQL})"

@@ -302,3 +302,99 @@ def unseen_pending_categories(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     counts = value_counts(pending, cats).where(F.col("value").isNotNull())
     return counts.join(known, ["column_name", "value"], "left_anti").select("column_name", "value", F.col("n").cast("long"))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, over
+# the tables registered as views under their own names.
+
+ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM icu_stays"
+
+RESOLVE_COLUMN_ROLES_SQL = """
+SELECT layout, CAST(position AS INTEGER) AS position, column_name, role
+FROM (SELECT DISTINCT layout, position, column_name, role FROM layouts)
+WHERE role <> 'unused'
+"""
+
+# The categorical columns of the stays layout, in position order.
+_STAY_CATEGORIES = """gender, admission_type, admission_location, insurance, language, marital_status,
+  first_careunit, admit_weekday, vent_day1, vasopressor_day1, dialysis_day1, sedation_day1,
+  diagnosis_group, admit_shift, site_code, code_status, admit_period"""
+
+_STAY_VALUE_COUNTS = f"""
+SELECT column_name, value, count(*) AS n
+FROM (UNPIVOT (SELECT {_STAY_CATEGORIES} FROM icu_stays) ON COLUMNS(*) INTO NAME column_name VALUE value)
+GROUP BY column_name, value
+"""
+
+CATEGORY_DICTIONARY_SQL = f"""
+WITH c AS ({_STAY_VALUE_COUNTS}),
+pos AS (SELECT DISTINCT column_name, position FROM layouts WHERE layout = 'stays_active')
+SELECT CAST(pos.position AS INTEGER) AS column_position, c.column_name,
+       CAST(row_number() OVER (PARTITION BY c.column_name ORDER BY c.n DESC, c.value) - 1 AS INTEGER)
+         AS category_index,
+       c.value, CAST(c.n AS BIGINT) AS n
+FROM c JOIN pos ON c.column_name = pos.column_name
+"""
+
+FEATURE_WIDTH_SQL = f"""
+SELECT CAST(count(*) AS INTEGER) AS categorical_slots, 34 AS numeric_slots,
+       CAST(count(*) + 34 AS INTEGER) AS width
+FROM ({_STAY_VALUE_COUNTS})
+"""
+
+CATEGORY_CARDINALITY_SQL = f"""
+WITH c AS ({_STAY_VALUE_COUNTS}),
+nulls AS (
+  SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS n_null
+  FROM (UNPIVOT INCLUDE NULLS (SELECT {_STAY_CATEGORIES} FROM icu_stays) ON COLUMNS(*)
+        INTO NAME column_name VALUE value)
+  GROUP BY column_name
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS r FROM c)
+SELECT r.column_name, CAST(count(*) AS BIGINT) AS n_distinct,
+       max(r.value) FILTER (WHERE r.r = 1) AS top_value,
+       CAST(max(r.n) FILTER (WHERE r.r = 1) AS BIGINT) AS top_count,
+       CAST(max(nulls.n_null) AS BIGINT) AS n_null,
+       count(*) > 1000 AS over_limit
+FROM ranked r JOIN nulls ON r.column_name = nulls.column_name
+GROUP BY r.column_name
+"""
+
+RECODE_LABEL_SQL = """
+WITH d AS (
+  SELECT discharge_disposition AS v,
+         row_number() OVER (ORDER BY count(*) DESC, discharge_disposition) - 1 AS i
+  FROM icu_stays WHERE discharge_disposition IS NOT NULL GROUP BY discharge_disposition
+)
+SELECT s.stay_id, CAST(d.i AS DOUBLE) AS label_index
+FROM icu_stays s JOIN d ON s.discharge_disposition = d.v
+"""
+
+LABEL_DICTIONARY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, discharge_disposition) - 1 AS INTEGER) AS label_index,
+       discharge_disposition AS value, CAST(count(*) AS BIGINT) AS n
+FROM icu_stays WHERE discharge_disposition IS NOT NULL GROUP BY discharge_disposition
+"""
+
+STAY_KEY_DUPLICATES_SQL = """
+SELECT stay_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT loaded_at) AS BIGINT) AS n_versions,
+       count(DISTINCT t) = 1 AS all_identical
+FROM icu_stays t GROUP BY stay_id HAVING count(*) > 1
+"""
+
+MERGE_STAY_CORRECTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY stay_id ORDER BY loaded_at DESC) AS rn FROM icu_stays
+) WHERE rn = 1
+"""
+
+UNSEEN_PENDING_CATEGORIES_SQL = f"""
+WITH known AS ({_STAY_VALUE_COUNTS}),
+p AS (
+  SELECT column_name, value, count(*) AS n
+  FROM (UNPIVOT (SELECT {_STAY_CATEGORIES} FROM pending_stays) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  GROUP BY column_name, value
+)
+SELECT p.column_name, p.value, CAST(p.n AS BIGINT) AS n
+FROM p ANTI JOIN known ON p.column_name = known.column_name AND p.value = known.value
+"""
