@@ -38,6 +38,7 @@ class Dictionaries:
     positions: list[int]
     labels: list[list[str]]
     counts: list[list[int]]
+    n_rows: int | None = None
 
     def sizes(self) -> list[int]:
         return [len(v) for v in self.labels]
@@ -112,20 +113,20 @@ def fit_dictionaries(
 
     Raises :class:`CardinalityError` when a column has more than ``limit``
     distinct values, before anything larger than one row per column reaches
-    the driver.
+    the driver. The same scan also yields the table's row count.
     """
     positions = positions if positions is not None else list(range(len(columns)))
     if not columns:
         return Dictionaries([], [], [], [])
     counts = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sizes = {
-            r["column_name"]: r["n_distinct"]
-            for r in counts.where(F.col("value").isNotNull())
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("n_distinct"))
+        per_column = (
+            counts.groupBy("column_name")
+            .agg(F.count("value").alias("n_distinct"), F.sum("n").alias("n_rows"))
             .collect()
-        }
+        )
+        sizes = {r["column_name"]: r["n_distinct"] for r in per_column}
+        n_rows = int(per_column[0]["n_rows"]) if per_column else 0
         over = {c: n for c, n in sizes.items() if n > limit}
         if over:
             raise CardinalityError(f"categorical columns over the limit of {limit} distinct values: {over}")
@@ -140,7 +141,7 @@ def fit_dictionaries(
         entries = sorted(by_col[c])
         labels.append([v for _, v, _ in entries])
         ns.append([n for _, _, n in entries])
-    return Dictionaries(list(columns), list(positions), labels, ns)
+    return Dictionaries(list(columns), list(positions), labels, ns, n_rows)
 
 
 def index_name(column: str) -> str:

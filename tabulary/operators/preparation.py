@@ -122,8 +122,12 @@ def fit_preparation(
             positions.append(roles.positions.get(roles.label, -1))
         fitted = fit_dictionaries(raw, columns, positions, limit)
         if recode_label:
-            label_dict = Dictionaries([roles.label], [positions[-1]], [fitted.labels[-1]], [fitted.counts[-1]])
-            fitted = Dictionaries(fitted.columns[:-1], fitted.positions[:-1], fitted.labels[:-1], fitted.counts[:-1])
+            label_dict = Dictionaries(
+                [roles.label], [positions[-1]], [fitted.labels[-1]], [fitted.counts[-1]], fitted.n_rows
+            )
+            fitted = Dictionaries(
+                fitted.columns[:-1], fitted.positions[:-1], fitted.labels[:-1], fitted.counts[:-1], fitted.n_rows
+            )
         dictionaries = fitted
     elif recode_label:
         label_dict = fit_dictionaries(raw, [roles.label], [roles.positions.get(roles.label, -1)], limit)

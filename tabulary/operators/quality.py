@@ -113,8 +113,16 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     """
     columns = df.columns
     text = df.select([_c(c).cast("string").alias(c) for c in columns])
-    est = text.agg(*[F.approx_count_distinct(_c(c), rsd).alias(f"a{i}") for i, c in enumerate(columns)]).first()
-    estimates = {c: int(est[f"a{i}"]) for i, c in enumerate(columns)}
+    # One sketch per column, grouped by column name after an in-stage
+    # unpivot: the plan keeps one uniform aggregate instead of one wide row
+    # of sketches.
+    sketches = (
+        text.unpivot([], columns, "column_name", "value")
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).alias("n"))
+        .collect()
+    )
+    estimates = {r["column_name"]: int(r["n"]) for r in sketches}
     small = [c for c in columns if estimates[c] <= exact_below]
     if small:
         exact = (

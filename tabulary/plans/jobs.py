@@ -165,7 +165,8 @@ def run_job(
     label = prep.label_column
     assembled = _assembled(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = _counts(assembled, label, raw.count())
+        n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
+        counts = _counts(assembled, label, n_raw)
         if binary_labels and not regression and counts["n_other_labels"] > 0:
             raise LabelError(f"{counts['n_other_labels']} prepared rows have a label other than 0 and 1")
         classes = len(prep.label_dictionary.labels[0]) if prep.label_dictionary is not None else 2

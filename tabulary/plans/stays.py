@@ -344,20 +344,14 @@ FROM ({_STAY_VALUE_COUNTS})
 
 CATEGORY_CARDINALITY_SQL = f"""
 WITH c AS ({_STAY_VALUE_COUNTS}),
-nulls AS (
-  SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS n_null
-  FROM (UNPIVOT INCLUDE NULLS (SELECT {_STAY_CATEGORIES} FROM icu_stays) ON COLUMNS(*)
-        INTO NAME column_name VALUE value)
-  GROUP BY column_name
-),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS r FROM c)
-SELECT r.column_name, CAST(count(*) AS BIGINT) AS n_distinct,
-       max(r.value) FILTER (WHERE r.r = 1) AS top_value,
-       CAST(max(r.n) FILTER (WHERE r.r = 1) AS BIGINT) AS top_count,
-       CAST(max(nulls.n_null) AS BIGINT) AS n_null,
+SELECT column_name, CAST(count(*) AS BIGINT) AS n_distinct,
+       max(value) FILTER (WHERE r = 1) AS top_value,
+       CAST(max(n) FILTER (WHERE r = 1) AS BIGINT) AS top_count,
+       CAST((SELECT count(*) FROM icu_stays) - sum(n) AS BIGINT) AS n_null,
        count(*) > 1000 AS over_limit
-FROM ranked r JOIN nulls ON r.column_name = nulls.column_name
-GROUP BY r.column_name
+FROM ranked
+GROUP BY column_name
 """
 
 RECODE_LABEL_SQL = """
