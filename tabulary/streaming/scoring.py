@@ -39,7 +39,11 @@ def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, table: st
         quarantined.withColumns({"prediction": F.lit(None).cast("double"), "probability": F.lit(None).cast("double")})
     )
     schema = _state_schema(batch.schema["stay_id"].dataType)
-    incoming = incoming.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # Score once and keep the batch's result, then merge from storage: the
+    # merge plan stays small and a replay rewrites the same folder.
+    staged = f"{table}/_incoming/batch={batch_id}"
+    incoming.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(staged)
+    incoming = spark.read.schema(schema).parquet(staged)
     previous = tables.previous_state(spark, table, batch_id, schema)
     merged = incoming if previous is None else latest_versions(previous.unionByName(incoming), "stay_id", "loaded_at")
     tables.write_version(merged, table, batch_id)
