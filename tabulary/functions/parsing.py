@@ -22,6 +22,8 @@ DEFAULT_FILL = "0"
 # optional fraction and exponent, or NaN / Infinity in any letter case, then
 # white space. Group 1 is the number itself.
 NUMBER_PATTERN = r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity)))\s*$"
+# The same numbers without NaN: text that parses to a usable value.
+USABLE_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:infinity))\s*$"
 
 
 def replace_sentinel(c: Column, sentinel: str = DEFAULT_SENTINEL, fill: str = DEFAULT_FILL) -> Column:
@@ -47,18 +49,31 @@ def parse_numeric(
 ) -> Column:
     """Parse one numeric or label cell: sentinel first, then the strict parse.
 
-    The sentinel is matched over the whole text (``\\A...\\z``), so ``?`` followed
-    by a line break is not the sentinel. Columns that are already numeric are
-    only cast to double.
+    Columns that are already numeric are only cast to double.
     """
     if data_type is not None and not _is_text(data_type):
         return c.cast("double")
     text = c.cast("string")
     if sentinel is not None:
-        text = F.regexp_replace(text, r"\A\Q" + sentinel + r"\E\z", fill)
+        text = replace_sentinel(text, sentinel, fill)
     return parse_double(text)
 
 
+def usable_text(c: Column, sentinel: str | None = DEFAULT_SENTINEL, data_type: DataType | None = None) -> Column:
+    """True where :func:`parse_numeric` gives a value that is neither null nor NaN.
+
+    Evaluated on the raw text with one pattern match, so rows can be dropped
+    before anything is parsed.
+    """
+    if data_type is not None and not _is_text(data_type):
+        return c.isNotNull() & ~F.isnan(c.cast("double"))
+    text = c.cast("string")
+    usable = text.rlike(USABLE_PATTERN)
+    if sentinel is not None:
+        usable = (text == F.lit(sentinel)) | usable
+    return F.coalesce(usable, F.lit(False))
+
+
 def clamp_negative(c: Column) -> Column:
     """Values below zero become 0.0; null, NaN and +infinity are kept."""
     return F.when(c < F.lit(0.0), F.lit(0.0)).otherwise(c)

@@ -25,6 +25,7 @@ from tabulary.functions.parsing import (
     is_bad,
     parse_numeric,
     replace_sentinel,
+    usable_text,
 )
 from tabulary.operators.roles import Roles
 
@@ -109,6 +110,29 @@ def complete_condition(df: DataFrame, columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, checks)
 
 
+def raw_complete_condition(
+    df: DataFrame, roles: Roles, sentinel: str = DEFAULT_SENTINEL, parse_label: bool = True
+) -> Column:
+    """True where preparation keeps the raw row, judged on the raw text.
+
+    Equivalent to :func:`complete_condition` over the projected columns, but
+    it needs one pattern match per numeric cell and no parsing, and it sits
+    below the parsing projection, so the filter never repeats the parse.
+    """
+    present = [roles.key] + roles.categorical
+    numeric = list(roles.numeric)
+    if roles.label and roles.label in df.columns:
+        (numeric if parse_label else present).append(roles.label)
+    checks = [_c(c).isNotNull() for c in present]
+    checks += [usable_text(_c(c), sentinel, df.schema[c].dataType) for c in numeric]
+    return reduce(lambda a, b: a & b, checks)
+
+
+def drop_incomplete_raw(raw: DataFrame, roles: Roles, sentinel: str = DEFAULT_SENTINEL) -> DataFrame:
+    """Raw rows that preparation keeps (no null or NaN after parsing)."""
+    return raw.where(raw_complete_condition(raw, roles, sentinel))
+
+
 def drop_incomplete(projected: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with no null or NaN in ``columns`` (default: every column)."""
     return projected.where(complete_condition(projected, columns or projected.columns))
@@ -197,13 +221,20 @@ class RoleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         fill = self.getOrDefault(self.fill)
         clamp = self.getOrDefault(self.clampNegative)
         label = self.getOrDefault(self.labelCol)
+        if self.getOrDefault(self.dropIncomplete):
+            roles = Roles(
+                key=self.getOrDefault(self.keyCol),
+                label=label or None,
+                numeric=self.getOrDefault(self.numericCols),
+                categorical=self.getOrDefault(self.categoricalCols),
+            )
+            dataset = dataset.where(
+                raw_complete_condition(dataset, roles, sentinel, self.getOrDefault(self.parseLabel))
+            )
         parsed = {c: _parsed(dataset, c, sentinel, fill, clamp) for c in self.getOrDefault(self.numericCols)}
         if label and label in dataset.columns and self.getOrDefault(self.parseLabel):
             parsed[label] = _parsed(dataset, label, sentinel, fill)
-        out = dataset.withColumns(parsed)
-        if self.getOrDefault(self.dropIncomplete):
-            out = drop_incomplete(out, self.role_columns(dataset.schema))
-        return out
+        return dataset.withColumns(parsed)
 
     def transformSchema(self, schema: StructType) -> StructType:
         fields = []

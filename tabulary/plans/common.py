@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulary.operators.roles import Roles, resolve_layout
-from tabulary.sources.tables import read_table
+from tabulary.sources.tables import read_table, spread
 
 STAYS = "icu_stays"
 PENDING = "pending_stays"
@@ -21,12 +21,12 @@ DISPOSITION = "discharge_disposition"
 
 
 def stays_with_roles(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Roles]:
-    raw = read_table(spark, tables_dir, STAYS)
+    raw = spread(read_table(spark, tables_dir, STAYS))
     return raw, resolve_layout(read_table(spark, tables_dir, LAYOUTS), STAYS_LAYOUT, raw)
 
 
 def pages_with_roles(spark: SparkSession, tables_dir: str, layout: str) -> tuple[DataFrame, Roles]:
-    raw = read_table(spark, tables_dir, PAGES)
+    raw = spread(read_table(spark, tables_dir, PAGES))
     return raw, resolve_layout(read_table(spark, tables_dir, LAYOUTS), layout, raw)
 
 

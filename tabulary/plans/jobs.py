@@ -35,6 +35,7 @@ from tabulary.operators.preparation import Preparation, fit_preparation
 from tabulary.operators.roles import Roles, resolve_layout
 from tabulary.operators.split import TEST, TRAIN, side_column
 from tabulary.sources.delimited import read_delimited
+from tabulary.sources.tables import spread
 from tabulary.functions.parsing import clamp_negative
 
 SIDE = "_side"
@@ -215,7 +216,7 @@ def run_export_job(
     **kw,
 ) -> JobResult:
     """Read a delimited export, resolve ``layout`` against its header and run a job."""
-    raw = read_export(spark, export_path, sep, multiline)
+    raw = spread(read_export(spark, export_path, sep, multiline))
     roles = resolve_layout(layouts, layout, raw)
     return run_job(raw, roles, model_name, out_dir, **kw)
 

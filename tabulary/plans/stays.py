@@ -90,7 +90,7 @@ def project_roles_nonnegative(spark: SparkSession, tables_dir: str) -> DataFrame
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected rows with no null or NaN in any projected column."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    return cleaning.drop_incomplete(cleaning.project_roles(raw, roles))
+    return cleaning.project_roles(cleaning.drop_incomplete_raw(raw, roles), roles)
 
 
 def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,14 +268,14 @@ def mlp_layer_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side of each prepared stay by the seeded hash of its key."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    prepared = cleaning.drop_incomplete(cleaning.project_roles(raw, roles))
+    prepared = cleaning.drop_incomplete_raw(raw, roles)
     return prepared.select(F.col(roles.key), side_column(F.col(roles.key)).alias("side"))
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of a seeded random 0.9 / 0.1 split of the prepared stays."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    prepared = cleaning.drop_incomplete(cleaning.project_roles(raw, roles))
+    prepared = cleaning.drop_incomplete_raw(raw, roles)
     return prepared.groupBy(random_side(42).alias("side")).agg(F.count(F.lit(1)).alias("n"))
 
 

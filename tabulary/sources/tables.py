@@ -29,3 +29,19 @@ def as_text(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over at least ``min_partitions`` partitions.
+
+    Parsing and model training are CPU-bound per row; an input read as one or
+    two splits (a small file with a single row group) would run them on one
+    core. Inputs that already have enough partitions, as any large table has,
+    are returned unchanged, so this costs nothing at scale. The round-robin
+    repartition is deterministic for a given input order, so recomputed
+    partitions hold the same rows.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
