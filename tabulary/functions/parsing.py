@@ -20,7 +20,7 @@ DEFAULT_FILL = "0"
 
 # Accepted numeric text: white space, then optional sign and a decimal with
 # optional fraction and exponent, or NaN / Infinity in any letter case, then
-# white space. Group 1 is the number itself.
+# white space.
 NUMBER_PATTERN = r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity)))\s*$"
 # The same numbers without NaN: text that parses to a usable value.
 USABLE_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:infinity))\s*$"
@@ -34,11 +34,11 @@ def replace_sentinel(c: Column, sentinel: str = DEFAULT_SENTINEL, fill: str = DE
 def parse_double(c: Column) -> Column:
     """Strict text-to-double parse; malformed text and null give null.
 
-    The pattern extracts the number (an empty string when the text does not
-    match) and ``try_cast`` turns it into a double, so the expression has no
-    conditional branches for the optimizer to multiply.
+    Only text that matches the pattern reaches the cast, so malformed cells
+    never pay for a failed conversion.
     """
-    return F.regexp_extract(c.cast("string"), NUMBER_PATTERN, 1).try_cast("double")
+    text = c.cast("string")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def parse_numeric(

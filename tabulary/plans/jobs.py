@@ -13,6 +13,9 @@ so partitions recomputed after an executor loss land on the same side.
 
 from __future__ import annotations
 
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -38,6 +41,8 @@ from tabulary.sources.delimited import read_delimited
 from tabulary.sources.tables import spread
 from tabulary.functions.parsing import clamp_negative
 
+log = logging.getLogger(__name__)
+
 SIDE = "_side"
 REGRESSION = "linear_regression"
 
@@ -47,6 +52,14 @@ REGRESSION_REPORT = ["rmse", "r2"]
 COUNTS = ["n_raw", "n_prepared", "n_train", "n_test"]
 
 
+@contextmanager
+def _step(name: str):
+    """Log the wall time of one job step at INFO level."""
+    start = time.time()
+    yield
+    log.info("%s took %.2fs", name, time.time() - start)
+
+
 class LabelError(ValueError):
     """Labels outside the classes a model accepts."""
 
@@ -157,8 +170,9 @@ def run_job(
     """
     spark = raw.sparkSession
     regression = model_name == REGRESSION
-    prep = fit_preparation(raw, roles, nonnegative=nonnegative, recode_label=recode_label, limit=limit)
-    prep.dictionaries.to_frame(spark).write.parquet(f"{out_dir}/dictionaries")
+    with _step("dictionaries"):
+        prep = fit_preparation(raw, roles, nonnegative=nonnegative, recode_label=recode_label, limit=limit)
+        prep.dictionaries.to_frame(spark).write.parquet(f"{out_dir}/dictionaries")
     label_dict_frame = None
     if prep.label_dictionary is not None:
         prep.label_dictionary.to_frame(spark).write.parquet(f"{out_dir}/label_dictionary")
@@ -166,29 +180,34 @@ def run_job(
     label = prep.label_column
     assembled = _assembled(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
-        counts = _counts(assembled, label, n_raw)
+        with _step("prepare and count"):
+            n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
+            counts = _counts(assembled, label, n_raw)
         if binary_labels and not regression and counts["n_other_labels"] > 0:
             raise LabelError(f"{counts['n_other_labels']} prepared rows have a label other than 0 and 1")
         classes = len(prep.label_dictionary.labels[0]) if prep.label_dictionary is not None else 2
         estimator = (
             linear_regression(label) if regression else classifier(model_name, label, prep.width(), classes)
         )
-        fitted = estimator.fit(assembled.where(F.col(SIDE) == TRAIN))
-        predictions = fitted.transform(assembled.where(F.col(SIDE) == TEST))
-        scored_path = f"{out_dir}/scored"
-        scored_test_rows(predictions, roles.key, label, model_name, regression).write.parquet(scored_path)
+        with _step("fit"):
+            fitted = estimator.fit(assembled.where(F.col(SIDE) == TRAIN))
+        with _step("score"):
+            predictions = fitted.transform(assembled.where(F.col(SIDE) == TEST))
+            scored_path = f"{out_dir}/scored"
+            scored_test_rows(predictions, roles.key, label, model_name, regression).write.parquet(scored_path)
     finally:
         assembled.unpersist()
     scored = spark.read.parquet(scored_path)
     model = chain(prep.model(with_assembler=True), fitted)
-    model.write().save(f"{out_dir}/model")
-    row = evaluate(scored, "model", regression)
-    count_cols = [F.lit(counts[c]).cast("long").alias(c) for c in COUNTS]
-    if report == "multiclass":
-        row = row.withColumn("n_classes", F.lit(classes))
-    full = spark.range(1).select(F.lit(model_name).alias("model")).join(row, "model", "left")
-    full.select("model", *count_cols, *_report_columns(report)).write.parquet(f"{out_dir}/report")
+    with _step("save model"):
+        model.write().save(f"{out_dir}/model")
+    with _step("report"):
+        row = evaluate(scored, "model", regression)
+        count_cols = [F.lit(counts[c]).cast("long").alias(c) for c in COUNTS]
+        if report == "multiclass":
+            row = row.withColumn("n_classes", F.lit(classes))
+        full = spark.range(1).select(F.lit(model_name).alias("model")).join(row, "model", "left")
+        full.select("model", *count_cols, *_report_columns(report)).write.parquet(f"{out_dir}/report")
     return JobResult(
         report=spark.read.parquet(f"{out_dir}/report"),
         scored=scored,
@@ -218,7 +237,10 @@ def run_export_job(
     """Read a delimited export, resolve ``layout`` against its header and run a job."""
     raw = spread(read_export(spark, export_path, sep, multiline))
     roles = resolve_layout(layouts, layout, raw)
-    return run_job(raw, roles, model_name, out_dir, **kw)
+    try:
+        return run_job(raw, roles, model_name, out_dir, **kw)
+    finally:
+        raw.unpersist()
 
 
 def compare_classifiers(
