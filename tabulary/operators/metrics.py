@@ -22,10 +22,15 @@ def _c(name: str) -> Column:
 def distinct_scores(df: DataFrame, id_col: str = "score_id") -> DataFrame:
     """One row per score id; re-delivered copies of a row count once.
 
-    Rows equal in ``id_col`` are identical, so any of them may be kept. This
-    is one shuffle on the id; callers should prune columns first.
+    Rows equal in ``id_col`` are identical copies, so after pruning to the
+    needed columns (``id_col`` among them) a plain ``distinct`` keeps exactly
+    one row per id. It plans as a hash aggregate keyed by the row with no
+    buffer, deduplicating map-side before the one shuffle, and needs no sort
+    (``dropDuplicates`` would keep ``first`` values and sort).
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col!r} must be among the deduplicated columns")
+    return df.distinct()
 
 
 def classified(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -70,15 +70,15 @@ def label_balance(projected: DataFrame, raw_label: str, parsed_label: str, compl
     )
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """96-bit fingerprint of a whole row, null-position aware.
+def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent hashes of a whole row (64 + 32 bits), null-position aware.
 
     Null cells are skipped by Spark's hashes, so the null pattern is hashed
-    too; two independent hash functions make accidental equality negligible.
+    too; two hash functions make accidental equality negligible.
     """
     cols = [_c(c) for c in df.columns]
     nulls = [c.isNull() for c in cols]
-    return F.struct(F.xxhash64(*cols, *nulls).alias("h1"), F.hash(*cols, *nulls).alias("h2"))
+    return F.xxhash64(*cols, *nulls), F.hash(*cols, *nulls)
 
 
 def key_duplicates(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -86,20 +86,20 @@ def key_duplicates(df: DataFrame, key: str, version: str) -> DataFrame:
 
     Only the key, the version and a row fingerprint are shuffled, not whole
     rows; identical rows have equal fingerprints, so a key's rows are all
-    identical exactly when its smallest and largest fingerprints agree.
+    identical exactly when the smallest and largest value of each hash agree.
+    All aggregate buffers are fixed-width, so the plan is hash-based.
     """
-    fp = row_fingerprint(df)
+    h1, h2 = row_fingerprint(df)
+    same = (F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))
     return (
-        df.select(_c(key).alias(key), _c(version).alias("_version"), fp.alias("_fp"))
+        df.select(_c(key).alias(key), _c(version).alias("_version"), h1.alias("_h1"), h2.alias("_h2"))
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("_version").alias("n_versions"),
-            F.min("_fp").alias("_lo"),
-            F.max("_fp").alias("_hi"),
+            same.alias("all_identical"),
         )
         .where(F.col("n_rows") > 1)
-        .select(key, "n_rows", "n_versions", F.col("_lo").eqNullSafe(F.col("_hi")).alias("all_identical"))
     )
 
 

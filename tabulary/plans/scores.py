@@ -21,13 +21,18 @@ RUN = "run_id"
 
 
 def _stay_scores(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    cols = ["score_id", RUN, "label", "prediction", "raw_score", *extra]
+    """Deduplicated stored scores with label, prediction and ``extra`` columns."""
+    cols = ["score_id", RUN, "label", "prediction", *extra]
     return metrics.distinct_scores(read_table(spark, tables_dir, STAY_SCORES).select(*cols))
 
 
-def _per_run(scores: DataFrame, result: DataFrame, zeros: tuple[str, ...] = ()) -> DataFrame:
-    """Every run of ``scores`` with its ``result`` row; ``zeros`` default to 0."""
-    runs = scores.select(RUN).distinct()
+def _runs(spark: SparkSession, tables_dir: str, table: str = STAY_SCORES) -> DataFrame:
+    """Run ids present in a table (copies do not change the set, so no deduplication)."""
+    return read_table(spark, tables_dir, table).select(RUN).distinct()
+
+
+def _per_run(runs: DataFrame, result: DataFrame, zeros: tuple[str, ...] = ()) -> DataFrame:
+    """Every run of ``runs`` with its ``result`` row; ``zeros`` default to 0."""
     out = runs.join(result, RUN, "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zeros})
 
@@ -41,7 +46,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = _stay_scores(spark, tables_dir)
-    return _per_run(scores, metrics.class_metrics(metrics.confusion(scores)), zeros=("n",))
+    return _per_run(_runs(spark, tables_dir), metrics.class_metrics(metrics.confusion(scores)), zeros=("n",))
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,27 +69,28 @@ def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _class_metrics(spark, tables_dir).select(RUN, "weighted_f1")
 
 
-def _binary_counts(scores: DataFrame) -> DataFrame:
+def _binary_counts(runs: DataFrame, scores: DataFrame) -> DataFrame:
     counts = metrics.binary_counts(metrics.confusion(scores))
-    out = _per_run(scores, counts, zeros=("tp", "fp", "tn", "fn"))
+    out = _per_run(runs, counts, zeros=("tp", "fp", "tn", "fn"))
     return out.withColumn("positive_label", F.lit(0.0))
 
 
 def binary_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tp, fp, tn, fn per run with class 0 as the positive class."""
-    return _binary_counts(_stay_scores(spark, tables_dir)).select(RUN, "positive_label", "tp", "fp", "tn", "fn")
+    counts = _binary_counts(_runs(spark, tables_dir), _stay_scores(spark, tables_dir))
+    return counts.select(RUN, "positive_label", "tp", "fp", "tn", "fn")
 
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 per run with class 0 positive."""
-    counts = _binary_counts(_stay_scores(spark, tables_dir))
+    counts = _binary_counts(_runs(spark, tables_dir), _stay_scores(spark, tables_dir))
     return metrics.binary_ratios(counts).select(RUN, "positive_label", "accuracy", "precision", "recall", "f1")
 
 
 def _auc(spark: SparkSession, tables_dir: str, binned: bool) -> DataFrame:
-    scores = metrics.classified(_stay_scores(spark, tables_dir))
+    scores = metrics.classified(_stay_scores(spark, tables_dir, "raw_score"))
     result = metrics.roc_auc_binned(scores) if binned else metrics.roc_auc(scores)
-    return _per_run(_stay_scores(spark, tables_dir), result, zeros=("n_pos", "n_neg")).select(
+    return _per_run(_runs(spark, tables_dir), result, zeros=("n_pos", "n_neg")).select(
         RUN, "auc", "n_pos", "n_neg"
     )
 
@@ -101,7 +107,7 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation row per scoring run, written as a table and returned."""
-    scores = _stay_scores(spark, tables_dir, "model")
+    scores = _stay_scores(spark, tables_dir, "raw_score", "model")
     usable = metrics.classified(scores)
     conf = metrics.confusion(scores)
     models = scores.groupBy(RUN).agg(F.first("model").alias("model"))
@@ -122,7 +128,7 @@ def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def _regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["score_id", RUN, "actual_los", "predicted_los"]
     scores = metrics.distinct_scores(read_table(spark, tables_dir, LOS_SCORES).select(*cols))
-    return _per_run(scores, metrics.regression_metrics(scores), zeros=("n",))
+    return _per_run(_runs(spark, tables_dir, LOS_SCORES), metrics.regression_metrics(scores), zeros=("n",))
 
 
 def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
