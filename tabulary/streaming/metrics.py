@@ -17,15 +17,21 @@ def confusion_stream(scores: DataFrame) -> DataFrame:
     and cell.
     """
     usable = scores.select("score_id", "run_id", "label", "prediction").dropDuplicates(["score_id"])
-    return metrics.confusion(usable)
+    # Cells with a null label or prediction are kept so that a run with no
+    # usable rows still gets its (empty) result row.
+    return usable.groupBy(
+        "run_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
+    ).agg(F.count(F.lit(1)).alias("n"))
 
 
 def write_run_metrics(conf: DataFrame, batch_id: int, table: str) -> None:
     """Rewrite the small per-run result table from the running confusion counts."""
-    counts = metrics.binary_counts(conf)
-    acc = metrics.class_metrics(conf).select("run_id", "n", "accuracy")
-    result = acc.join(counts.drop("positive_label"), "run_id", "left").select(
-        "run_id", F.col("n").cast("long"), "accuracy",
+    runs = conf.select("run_id").distinct()
+    usable = conf.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
+    counts = metrics.binary_counts(usable)
+    acc = metrics.class_metrics(usable).select("run_id", "n", "accuracy")
+    result = runs.join(acc, "run_id", "left").join(counts.drop("positive_label"), "run_id", "left").select(
+        "run_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "accuracy",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tp", "fp", "tn", "fn")],
     )
     result.write.mode("overwrite").parquet(table)
