@@ -76,7 +76,7 @@ class JobResult:
     out_dir: str
 
 
-def _assembled(prep: Preparation, raw: DataFrame, nonnegative_copy: bool = False) -> DataFrame:
+def assembled_rows(prep: Preparation, raw: DataFrame, nonnegative_copy: bool = False) -> DataFrame:
     """key, features, label and side of every prepared row (optionally also
     ``features_nn`` built from numerics clamped at zero)."""
     prepared = prep.transform(raw)
@@ -178,7 +178,7 @@ def run_job(
         prep.label_dictionary.to_frame(spark).write.parquet(f"{out_dir}/label_dictionary")
         label_dict_frame = spark.read.parquet(f"{out_dir}/label_dictionary")
     label = prep.label_column
-    assembled = _assembled(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assembled_rows(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with _step("prepare and count"):
             n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
@@ -258,7 +258,7 @@ def compare_classifiers(
     spark = raw.sparkSession
     prep = fit_preparation(raw, roles, limit=limit)
     label = prep.label_column
-    assembled = _assembled(prep, raw, nonnegative_copy=True).persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assembled_rows(prep, raw, nonnegative_copy=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = _counts(assembled, label, 0)
         if counts["n_other_labels"] > 0:

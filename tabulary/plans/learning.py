@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.operators import cleaning, versions
-from tabulary.operators.encoding import index_name
 from tabulary.operators.models import (
     FEATURES,
     chain,
@@ -26,18 +25,16 @@ from tabulary.operators.models import (
 )
 from tabulary.operators.preparation import Preparation, fit_preparation
 from tabulary.operators.roles import Roles
-from tabulary.operators.split import TEST, TRAIN
+from tabulary.operators.split import TEST, TRAIN, side_column
 from tabulary.plans import jobs
 from tabulary.plans.common import (
     DISPOSITION,
     PAGES_REGRESSION,
     PENDING,
-    STAYS,
     pages_with_roles,
     read_back,
     stays_with_roles,
 )
-from tabulary.plans.stays import slot_rows
 from tabulary.sources.tables import as_text, read_table
 from tabulary.workspace import run_dir
 
@@ -46,7 +43,7 @@ SIDE = jobs.SIDE
 
 def _prepared(raw: DataFrame, roles: Roles, nonnegative: bool = False) -> tuple[Preparation, DataFrame]:
     prep = fit_preparation(raw, roles, nonnegative=nonnegative)
-    return prep, jobs._assembled(prep, raw)
+    return prep, jobs.assembled_rows(prep, raw)
 
 
 def _score_classifier(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -140,7 +137,7 @@ def fit_assembler_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit assembly and logistic regression on training stays; save and describe the model."""
     raw, roles = stays_with_roles(spark, tables_dir)
     prep = fit_preparation(raw, roles)
-    prepared = prep.transform(raw).withColumn(SIDE, jobs.side_column(F.col(roles.key)))
+    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key)))
     fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
     model = chain(prep.model(), fitted)
     path = f"{run_dir(spark, 'fitted_model')}/model"
@@ -154,7 +151,7 @@ def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out stays with features, prediction and scores of the fitted model."""
     raw, roles = stays_with_roles(spark, tables_dir)
     prep = fit_preparation(raw, roles)
-    prepared = prep.transform(raw).withColumn(SIDE, jobs.side_column(F.col(roles.key)))
+    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key)))
     fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
     predictions = fitted.transform(prepared.where(F.col(SIDE) == TEST))
     path = f"{run_dir(spark, 'score_table')}/scored"

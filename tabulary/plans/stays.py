@@ -18,7 +18,6 @@ from tabulary.operators.encoding import (
     index_name,
     indexer_stages,
     value_counts,
-    vector_name,
     vectors_as_arrays,
 )
 from tabulary.operators.models import mlp_layers

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulary.operators import cleaning
@@ -45,6 +44,3 @@ def start_prepare(
 def read_appended(spark, folder: str) -> DataFrame:
     """All batches appended under ``folder``, without the batch column."""
     return spark.read.parquet(folder).drop("batch")
-
-
-
