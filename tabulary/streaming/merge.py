@@ -5,23 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulary.operators.versions import latest_versions
 from tabulary.streaming import tables
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, key: str, version: str) -> None:
-    """Merge one micro-batch into ``table``: per key the newest version wins.
-
-    The batch is reduced to its newest row per key before the merge, so a
-    late row older than the stored version changes nothing.
-    """
-    spark = batch.sparkSession
-    incoming = latest_versions(batch, key, version)
-    previous = tables.previous_state(spark, table, batch_id, batch.schema)
-    merged = incoming if previous is None else latest_versions(previous.unionByName(incoming), key, version)
-    tables.write_version(merged, table, batch_id)
-
-
 def start_upsert(
     stream: DataFrame,
     table: str,
@@ -29,10 +15,16 @@ def start_upsert(
     key: str,
     version: str,
     trigger: dict | None = None,
+    compact_every: int = tables.DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start a query that upserts ``stream`` into the current-state ``table``."""
+    """Start a query that upserts ``stream`` into the current-state ``table``.
+
+    Per key the newest ``version`` wins; a late row older than the stored
+    version changes nothing. Read the result with
+    :func:`tabulary.streaming.tables.read_current`.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, key, version)
+        lambda df, batch_id: tables.upsert_batch(df, batch_id, table, key, version, compact_every)
     )
     if trigger:
         writer = writer.trigger(**trigger)

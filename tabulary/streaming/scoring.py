@@ -13,6 +13,11 @@ from tabulary.plans.learning import score_rows
 from tabulary.streaming import tables
 
 
+def state_schema(key_type) -> StructType:
+    """Schema of a scoring state table keyed by ``stay_id``."""
+    return _state_schema(key_type)
+
+
 def _state_schema(key_type) -> StructType:
     return StructType(
         [
@@ -44,9 +49,7 @@ def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, table: st
     staged = f"{table}/_incoming/batch={batch_id}"
     incoming.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(staged)
     incoming = spark.read.schema(schema).parquet(staged)
-    previous = tables.previous_state(spark, table, batch_id, schema)
-    merged = incoming if previous is None else latest_versions(previous.unionByName(incoming), "stay_id", "loaded_at")
-    tables.write_version(merged, table, batch_id)
+    tables.upsert_batch(incoming, batch_id, table, "stay_id", "loaded_at")
 
 
 def start_scoring(

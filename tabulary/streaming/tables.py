@@ -1,64 +1,104 @@
-"""Versioned current-state tables for streaming upserts.
-
-A current-state table is a folder of snapshots ``v=<batch id>``. A batch
-reads the newest committed snapshot older than itself, merges its rows and
-writes snapshot ``v=<batch id>``; a marker under ``_commits`` then makes it
-visible. Replaying a batch after a restart rewrites the same snapshot from
-the same inputs, so the table never double counts. Readers only see
-committed snapshots.
-
-Every batch rewrites the whole state (copy-on-write). That is simple and
-exact, but costs one pass over the state per batch; large tables want
-infrequent, large triggers (or a table format with file-level merges).
+"""Current-state tables for streaming upserts: a change log plus snapshots.
+
+Layout of a table folder:
+
+* ``changes/batch=<id>`` - the newest row per key of micro-batch ``id``;
+* ``snapshot/v=<id>`` - the full state as of batch ``id`` (compacted);
+* ``_commits/batch=<id>`` - a marker written after batch ``id`` is complete.
+
+A batch writes only its own changes (work proportional to the batch); every
+``compact_every`` batches the newest snapshot and the changes after it are
+merged into a new snapshot, so the rewrite of the whole state is amortised
+over that many batches. Readers take the newest committed snapshot and the
+committed changes after it, and keep the newest version of each key.
+
+Every write targets a folder named by the batch id and overwrites it, so a
+batch replayed after a restart rewrites the same output from the same input
+and nothing is counted twice. Merging newest-version-wins is idempotent and
+order-independent, so late or repeated rows change nothing they should not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tabulary.operators.versions import latest_versions
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+DEFAULT_COMPACT_EVERY = 10
+
+
+def _ids(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Partition ids present under ``path`` (bounded by the number of batches)."""
     try:
-        return spark.read.schema("version long").parquet(f"{table}/_commits")
+        df = spark.read.parquet(path)
     except AnalysisException:
-        return None
+        return []
+    return sorted(int(r[0]) for r in df.select(column).distinct().collect())
 
 
-def committed_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Newest committed snapshot (optionally older than ``before``)."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
-
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    return _ids(spark, f"{table}/_commits", "batch")
 
-def read_version(spark: SparkSession, table: str, version: int, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table}/v={version}")
 
+def _snapshot_versions(spark: SparkSession, table: str) -> list[int]:
+    try:
+        return sorted(int(r[0]) for r in spark.read.parquet(f"{table}/snapshot").select("v").distinct().collect())
+    except AnalysisException:
+        return []
 
-def read_current(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
-    """The newest committed snapshot, or None before the first commit."""
-    version = committed_version(spark, table)
-    return None if version is None else read_version(spark, table, version, schema)
 
+def state_as_of(
+    spark: SparkSession, table: str, key: str, version: str, schema: StructType, upto: int | None = None
+) -> DataFrame | None:
+    """The table's state after the committed batches with id <= ``upto``.
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write snapshot ``version`` and commit it (both idempotent)."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(
-        f"{table}/_commits/batch={version}"
+    None before the first commit.
+    """
+    committed = [b for b in committed_batches(spark, table) if upto is None or b <= upto]
+    if not committed:
+        return None
+    last = committed[-1]
+    snaps = [v for v in _snapshot_versions(spark, table) if v <= last and v in committed]
+    base = snaps[-1] if snaps else None
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{table}/snapshot/v={base}"))
+    pending = [b for b in committed if base is None or b > base]
+    if pending:
+        parts.append(spark.read.schema(schema).parquet(*[f"{table}/changes/batch={b}" for b in pending]))
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    if not pending:
+        return combined
+    return latest_versions(combined, key, version)
+
+
+def read_current(spark: SparkSession, table: str, key: str, version: str, schema: StructType) -> DataFrame | None:
+    """Current state: newest committed snapshot plus later committed changes."""
+    return state_as_of(spark, table, key, version, schema)
+
+
+def upsert_batch(
+    rows: DataFrame,
+    batch_id: int,
+    table: str,
+    key: str,
+    version: str,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """Record one batch: write its newest row per key, compact when due, commit."""
+    spark = rows.sparkSession
+    newest = latest_versions(rows, key, version)
+    newest.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        before = state_as_of(spark, table, key, version, rows.schema, upto=batch_id - 1)
+        changes = spark.read.schema(rows.schema).parquet(f"{table}/changes/batch={batch_id}")
+        merged = changes if before is None else latest_versions(before.unionByName(changes), key, version)
+        merged.write.mode("overwrite").parquet(f"{table}/snapshot/v={batch_id}")
+    spark.createDataFrame([(batch_id,)], "marker long").coalesce(1).write.mode("overwrite").parquet(
+        f"{table}/_commits/batch={batch_id}"
     )
 
-
-def previous_state(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """State as committed before ``batch_id`` (replays see the same input)."""
-    version = committed_version(spark, table, before=batch_id)
-    return None if version is None else read_version(spark, table, version, schema)

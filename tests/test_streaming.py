@@ -30,13 +30,18 @@ def test_upsert_keeps_newest_version_despite_late_rows(spark):
     source = _write_batches(spark, batches, schema)
     out = tempfile.mkdtemp(prefix="upsert-")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/part=*")
-    start_upsert(stream, f"{out}/table", f"{out}/cp", "k", "loaded_at", {"availableNow": True}).awaitTermination()
-    got = {r.k: r.x for r in tables.read_current(spark, f"{out}/table").collect()}
+    start_upsert(stream, f"{out}/table", f"{out}/cp", "k", "loaded_at", {"availableNow": True},
+                 compact_every=2).awaitTermination()
+    current = tables.read_current(spark, f"{out}/table", "k", "loaded_at", stream.schema)
+    got = {r.k: r.x for r in current.collect()}
     assert got == {1: "new", 2: "only", 3: "three-v2"}
     # Running again from the same checkpoint processes nothing new and changes nothing.
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/part=*")
-    start_upsert(stream, f"{out}/table", f"{out}/cp", "k", "loaded_at", {"availableNow": True}).awaitTermination()
-    assert {r.k: r.x for r in tables.read_current(spark, f"{out}/table").collect()} == got
+    start_upsert(stream, f"{out}/table", f"{out}/cp", "k", "loaded_at", {"availableNow": True},
+                 compact_every=2).awaitTermination()
+    current = tables.read_current(spark, f"{out}/table", "k", "loaded_at", stream.schema)
+    assert {r.k: r.x for r in current.collect()} == got
+    assert sorted(tables.committed_batches(spark, f"{out}/table")) == [0, 1, 2]
 
 
 def test_run_metrics_ignore_redelivered_scores(spark):
