@@ -142,14 +142,13 @@ def running_totals(points: DataFrame, group: str, order: str, sums: list[str], p
     to the checkpoint folder once, so offsets and rows always agree even if
     an executor is lost and a stage is recomputed.
     """
-    spark = points.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        points.repartitionByRange(n, F.col(group), F.col(order))
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    shared_dir(points.sparkSession)
+    keys = [F.col(group), F.col(order)]
+    # Without an explicit count, adaptive execution may merge small adjacent
+    # ranges; merged ranges stay contiguous and ordered, which is all the
+    # offsets need.
+    ranged = points.repartitionByRange(partitions, *keys) if partitions else points.repartitionByRange(*keys)
+    tagged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     range_totals = tagged.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before_range = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(

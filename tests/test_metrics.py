@@ -73,3 +73,17 @@ def test_regression_metrics(spark):
 def test_r2_null_for_constant_actual(spark):
     df = spark.createDataFrame([("r", 2.0, 1.0), ("r", 2.0, 3.0)], "run_id string, actual_los double, predicted_los double")
     assert metrics.regression_metrics(df).first().r2 is None
+
+
+def test_running_totals_across_many_ranges(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("hot" if i % 3 else f"g{i % 5}", float(rng.randint(0, 200)), rng.randint(0, 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, score double, v long")
+    got = metrics.running_totals(df, "grp", "score", ["v"], partitions=7).collect()
+    for r in rng.sample(got, 50):
+        want = sum(v for g, s, v in rows if g == r.grp and s < r.score)
+        ties_before = [v for g, s, v in rows if g == r.grp and s == r.score]
+        # Rows with equal scores are summed in some order; the result lies in that window.
+        assert want <= r.v_before <= want + sum(ties_before) - r.v
