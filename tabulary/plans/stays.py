@@ -391,3 +391,92 @@ p AS (
 SELECT p.column_name, p.value, CAST(p.n AS BIGINT) AS n
 FROM p ANTI JOIN known ON p.column_name = known.column_name AND p.value = known.value
 """
+
+# The numeric columns of the stays layout in position order, then the label.
+_STAY_NUMERICS = """['age', 'prior_admissions', 'height_cm', 'weight_kg', 'heart_rate_min', 'heart_rate_max',
+  'heart_rate_mean', 'sbp_min', 'sbp_max', 'sbp_mean', 'dbp_min', 'dbp_max', 'dbp_mean', 'mbp_min', 'mbp_max',
+  'mbp_mean', 'resp_rate_min', 'resp_rate_max', 'resp_rate_mean', 'temp_c_min', 'temp_c_max', 'temp_c_mean',
+  'spo2_min', 'spo2_max', 'spo2_mean', 'glucose_min', 'glucose_max', 'glucose_mean', 'gcs_min',
+  'creatinine_max', 'bun_max', 'wbc_max', 'lactate_max', 'urine_output_ml']"""
+_STAY_LABEL = "'hospital_expire_flag'"
+_STAY_PARSED = _STAY_NUMERICS[:-1] + ", " + _STAY_LABEL + "]"
+
+# Strict numeric text: sign, decimal with optional fraction and exponent, or
+# NaN / Infinity in any case, white space around it.
+_NUMBER = r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity)))\s*$"
+
+
+def _parse_sql(columns: str) -> str:
+    return (
+        f"TRY_CAST(regexp_extract(regexp_replace(COLUMNS({columns}), '^\\?$', '0'), '{_NUMBER}', 1) AS DOUBLE)"
+    )
+
+
+REPLACE_SENTINEL_SQL = f"""
+SELECT stay_id, regexp_replace(COLUMNS({_STAY_PARSED}), '^\\?$', '0') FROM icu_stays
+"""
+
+CAST_NUMERIC_SQL = f"SELECT stay_id, {_parse_sql(_STAY_PARSED)} FROM icu_stays"
+
+CLAMP_NEGATIVE_SQL = f"""
+SELECT stay_id,
+       CASE WHEN COLUMNS({_STAY_NUMERICS}) < 0 THEN 0.0::DOUBLE ELSE COLUMNS({_STAY_NUMERICS}) END,
+       hospital_expire_flag
+FROM ({CAST_NUMERIC_SQL})
+"""
+
+PROJECT_ROLES_SQL = f"""
+SELECT stay_id, {_STAY_CATEGORIES}, {_parse_sql(_STAY_PARSED)} FROM icu_stays
+"""
+
+PROJECT_ROLES_NONNEGATIVE_SQL = f"""
+SELECT stay_id, {_STAY_CATEGORIES},
+       CASE WHEN COLUMNS({_STAY_NUMERICS}) < 0 THEN 0.0::DOUBLE ELSE COLUMNS({_STAY_NUMERICS}) END,
+       hospital_expire_flag
+FROM ({PROJECT_ROLES_SQL})
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT * FROM ({PROJECT_ROLES_SQL})
+WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS({_STAY_PARSED}))
+"""
+
+_SIDE_SQL = """CASE WHEN CAST('0x' || substr(md5('42:' || CAST(stay_id AS VARCHAR)), 1, 8) AS BIGINT) < 3865470566
+            THEN 'train' ELSE 'test' END"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT stay_id, {_SIDE_SQL} AS side FROM ({DROP_INCOMPLETE_SQL})"
+
+PREPARATION_COUNTS_SQL = f"""
+WITH p AS (SELECT *, {_SIDE_SQL} AS side FROM ({DROP_INCOMPLETE_SQL})),
+nonneg AS (SELECT count(*) AS n FROM p WHERE COLUMNS({_STAY_NUMERICS}) >= 0)
+SELECT CAST((SELECT count(*) FROM icu_stays) AS BIGINT) AS n_raw,
+       CAST(count(*) AS BIGINT) AS n_prepared,
+       CAST((SELECT count(*) FROM icu_stays) - count(*) AS BIGINT) AS n_dropped,
+       CAST(count(*) - (SELECT n FROM nonneg) AS BIGINT) AS n_negative_rows,
+       CAST(count(*) FILTER (WHERE side = 'train') AS BIGINT) AS n_train,
+       CAST(count(*) FILTER (WHERE side = 'test') AS BIGINT) AS n_test,
+       CAST(count(*) FILTER (WHERE side = 'train' AND hospital_expire_flag = 1) AS BIGINT) AS n_train_pos,
+       CAST(count(*) FILTER (WHERE side = 'test' AND hospital_expire_flag = 1) AS BIGINT) AS n_test_pos
+FROM p
+"""
+
+LABEL_BALANCE_SQL = f"""
+WITH base AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM icu_stays),
+proj AS (SELECT rid, stay_id, {_STAY_CATEGORIES}, {_parse_sql(_STAY_PARSED)} FROM base),
+kept AS (SELECT rid FROM proj WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS({_STAY_PARSED})))
+SELECT b.hospital_expire_flag AS raw_value, any_value(p.hospital_expire_flag) AS parsed,
+       CAST(count(*) AS BIGINT) AS n_raw, CAST(count(k.rid) AS BIGINT) AS n_prepared
+FROM base b JOIN proj p ON b.rid = p.rid LEFT JOIN kept k ON b.rid = k.rid
+GROUP BY b.hospital_expire_flag
+"""
+
+FEATURE_SLOT_NAMES_SQL = f"""
+WITH d AS ({CATEGORY_DICTIONARY_SQL}),
+cats AS (SELECT column_name AS source_column, value, column_position AS p, category_index AS i FROM d),
+nums AS (
+  SELECT DISTINCT column_name AS source_column, NULL::VARCHAR AS value, position + 1000 AS p, 0 AS i
+  FROM layouts WHERE layout = 'stays_active' AND role = 'numeric'
+)
+SELECT CAST(row_number() OVER (ORDER BY p, i) - 1 AS INTEGER) AS slot, source_column, value
+FROM (SELECT * FROM cats UNION ALL SELECT * FROM nums)
+"""

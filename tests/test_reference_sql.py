@@ -11,6 +11,16 @@ from tabulary.plans import scores, stays
 
 CASES = [
     (stays.row_count, stays.ROW_COUNT_SQL),
+    (stays.replace_sentinel, stays.REPLACE_SENTINEL_SQL),
+    (stays.cast_numeric, stays.CAST_NUMERIC_SQL),
+    (stays.clamp_negative, stays.CLAMP_NEGATIVE_SQL),
+    (stays.project_roles, stays.PROJECT_ROLES_SQL),
+    (stays.project_roles_nonnegative, stays.PROJECT_ROLES_NONNEGATIVE_SQL),
+    (stays.drop_incomplete, stays.DROP_INCOMPLETE_SQL),
+    (stays.train_test_split, stays.TRAIN_TEST_SPLIT_SQL),
+    (stays.preparation_counts, stays.PREPARATION_COUNTS_SQL),
+    (stays.label_balance, stays.LABEL_BALANCE_SQL),
+    (stays.feature_slot_names, stays.FEATURE_SLOT_NAMES_SQL),
     (stays.resolve_column_roles, stays.RESOLVE_COLUMN_ROLES_SQL),
     (stays.category_dictionary, stays.CATEGORY_DICTIONARY_SQL),
     (stays.category_cardinality, stays.CATEGORY_CARDINALITY_SQL),
