@@ -26,7 +26,7 @@ from tabulary.operators.models import (
 from tabulary.operators.preparation import Preparation, fit_preparation
 from tabulary.operators.roles import Roles
 from tabulary.operators.split import TEST, TRAIN, side_column
-from tabulary.plans import jobs
+from tabulary.plans import jobs, stays
 from tabulary.plans.common import (
     DISPOSITION,
     PAGES_REGRESSION,
@@ -241,3 +241,61 @@ def score_pending_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined.write.parquet(f"{out}/quarantine")
     scored.write.parquet(f"{out}/predictions")
     return read_back(spark, f"{out}/predictions")
+
+
+# Reference SQL (DuckDB dialect) for the exact naive Bayes model: multinomial
+# with add-one smoothing over the non-negative prepared stays, fitted on the
+# training side of the key-hash split and applied to every test row.
+_NB_PREPARED = """
+SELECT row_number() OVER () AS rid, *,
+       CASE WHEN CAST('0x' || substr(md5('42:' || CAST(stay_id AS VARCHAR)), 1, 8) AS BIGINT) < 3865470566
+            THEN 'train' ELSE 'test' END AS side
+FROM ({rows})
+WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS({parsed}))
+"""
+
+NAIVE_BAYES_SQL = """
+WITH p AS MATERIALIZED ({prepared}),
+slots AS ({slots}),
+cat_slots AS (SELECT source_column, value, slot FROM slots WHERE value IS NOT NULL),
+num_slots AS (SELECT source_column, slot FROM slots WHERE value IS NULL),
+train AS (SELECT * FROM p WHERE side = 'train'),
+classes AS (SELECT hospital_expire_flag AS k, count(*) AS n_k FROM train GROUP BY 1),
+cat_long AS (UNPIVOT (SELECT rid, hospital_expire_flag AS k, {cats} FROM p)
+             ON COLUMNS(* EXCLUDE (rid, k)) INTO NAME source_column VALUE value),
+num_long AS (UNPIVOT (SELECT rid, hospital_expire_flag AS k, COLUMNS({numerics}) FROM p)
+             ON COLUMNS(* EXCLUDE (rid, k)) INTO NAME source_column VALUE x),
+train_ids AS (SELECT rid FROM train),
+sums AS (
+  SELECT c.k, s.slot, sum(1.0) AS s FROM cat_long c JOIN cat_slots s USING (source_column, value)
+  WHERE c.rid IN (SELECT rid FROM train_ids) GROUP BY 1, 2
+  UNION ALL
+  SELECT n.k, s.slot, sum(n.x) AS s FROM num_long n JOIN num_slots s USING (source_column)
+  WHERE n.rid IN (SELECT rid FROM train_ids) GROUP BY 1, 2
+),
+grid AS (SELECT c.k, s.slot, coalesce(m.s, 0) AS s FROM classes c CROSS JOIN slots s
+         LEFT JOIN sums m ON m.k = c.k AND m.slot = s.slot),
+theta AS (
+  SELECT k, slot, ln((s + 1) / (sum(s) OVER (PARTITION BY k) + (SELECT count(*) FROM slots))) AS t FROM grid
+),
+prior AS (SELECT k, ln((n_k + 1.0) / ((SELECT sum(n_k) FROM classes) + (SELECT count(*) FROM classes))) AS pi FROM classes),
+test_terms AS (
+  SELECT c.rid, t.k, t.t AS term FROM cat_long c JOIN cat_slots s USING (source_column, value)
+  JOIN theta t ON t.slot = s.slot WHERE c.rid NOT IN (SELECT rid FROM train_ids)
+  UNION ALL
+  SELECT n.rid, t.k, n.x * t.t FROM num_long n JOIN num_slots s USING (source_column)
+  JOIN theta t ON t.slot = s.slot WHERE n.rid NOT IN (SELECT rid FROM train_ids)
+),
+raw AS (SELECT r.rid, r.k, sum(r.term) + any_value(pr.pi) AS score FROM test_terms r JOIN prior pr USING (k) GROUP BY 1, 2)
+SELECT p.stay_id, p.hospital_expire_flag AS label,
+       max(raw.score) FILTER (WHERE raw.k = 0) AS raw_0, max(raw.score) FILTER (WHERE raw.k = 1) AS raw_1,
+       CASE WHEN max(raw.score) FILTER (WHERE raw.k = 1) > max(raw.score) FILTER (WHERE raw.k = 0)
+            THEN 1.0 ELSE 0.0 END AS prediction
+FROM p JOIN raw USING (rid)
+GROUP BY p.rid, p.stay_id, p.hospital_expire_flag
+""".format(
+    prepared=_NB_PREPARED.format(rows=stays.PROJECT_ROLES_NONNEGATIVE_SQL, parsed=stays.STAY_PARSED_COLUMNS),
+    slots=stays.FEATURE_SLOT_NAMES_SQL,
+    cats=stays.STAY_CATEGORY_COLUMNS,
+    numerics=stays.STAY_NUMERIC_COLUMNS,
+)

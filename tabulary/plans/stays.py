@@ -470,6 +470,10 @@ FROM base b JOIN proj p ON b.rid = p.rid LEFT JOIN kept k ON b.rid = k.rid
 GROUP BY b.hospital_expire_flag
 """
 
+STAY_CATEGORY_COLUMNS = _STAY_CATEGORIES
+STAY_NUMERIC_COLUMNS = _STAY_NUMERICS
+STAY_PARSED_COLUMNS = _STAY_PARSED
+
 FEATURE_SLOT_NAMES_SQL = f"""
 WITH d AS ({CATEGORY_DICTIONARY_SQL}),
 cats AS (SELECT column_name AS source_column, value, column_position AS p, category_index AS i FROM d),

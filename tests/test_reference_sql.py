@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tabulary.plans import scores, stays
+from tabulary.plans import learning, scores, stays
 
 CASES = [
     (stays.row_count, stays.ROW_COUNT_SQL),
@@ -77,3 +77,17 @@ def test_latest_versions_match_reference_sql(spark, small, duck):
     ).fetchall()
     mine = [(r.stay_id, int(r.loaded_at.timestamp() * 1_000_000), r.weight_kg) for r in got.collect()]
     assert sorted(mine, key=repr) == sorted(ref, key=repr)
+
+
+def test_naive_bayes_matches_closed_form_sql(spark, small, duck):
+    ref = {}
+    for r in duck.execute(learning.NAIVE_BAYES_SQL).fetchall():
+        ref.setdefault(r[0], []).append(r[1:])
+    got = {}
+    for r in learning.naive_bayes(spark, small).collect():
+        got.setdefault(r.stay_id, []).append((r.label, r.raw_0, r.raw_1, r.prediction))
+    assert got.keys() == ref.keys()
+    for key, rows in got.items():
+        for mine, theirs in zip(sorted(rows), sorted(ref[key])):
+            assert mine[0] == theirs[0] and mine[3] == theirs[3]
+            assert mine[1] == pytest.approx(theirs[1], rel=1e-9) and mine[2] == pytest.approx(theirs[2], rel=1e-9)
