@@ -484,3 +484,37 @@ nums AS (
 SELECT CAST(row_number() OVER (ORDER BY p, i) - 1 AS INTEGER) AS slot, source_column, value
 FROM (SELECT * FROM cats UNION ALL SELECT * FROM nums)
 """
+
+
+def _per_column_count(condition: str, name: str) -> str:
+    """One row per numeric or label column: how many raw cells meet ``condition`` (on ``@X@``)."""
+    cond = condition.replace("@X@", f"COLUMNS({_STAY_PARSED})")
+    return (
+        f"(UNPIVOT (SELECT CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT) FROM icu_stays) "
+        f"ON COLUMNS(*) INTO NAME column_name VALUE {name})"
+    )
+
+
+_VALUE = f"TRY_CAST(regexp_extract(@X@, '{_NUMBER}', 1) AS DOUBLE)"
+
+NUMERIC_QUALITY_REPORT_SQL = f"""
+WITH pos AS (SELECT DISTINCT column_name, position FROM layouts WHERE layout = 'stays_active')
+SELECT CAST(pos.position AS INTEGER) AS position, a.column_name,
+       CAST((SELECT count(*) FROM icu_stays) AS BIGINT) AS n_rows,
+       a.n_null, b.n_sentinel, c.n_malformed, d.n_nan, e.n_negative, f.n_valid
+FROM {_per_column_count("@X@ IS NULL", "n_null")} a
+JOIN {_per_column_count("@X@ = '?'", "n_sentinel")} b USING (column_name)
+JOIN {_per_column_count(f"@X@ IS NOT NULL AND @X@ <> '?' AND {_VALUE} IS NULL", "n_malformed")} c USING (column_name)
+JOIN {_per_column_count(f"@X@ <> '?' AND isnan({_VALUE})", "n_nan")} d USING (column_name)
+JOIN {_per_column_count(f"@X@ <> '?' AND {_VALUE} < 0", "n_negative")} e USING (column_name)
+JOIN {_per_column_count(f"@X@ <> '?' AND NOT isnan({_VALUE})", "n_valid")} f USING (column_name)
+JOIN pos USING (column_name)
+"""
+
+MLP_LAYER_SIZES_SQL = f"""
+WITH w AS ({FEATURE_WIDTH_SQL}),
+k AS (SELECT count(DISTINCT hospital_expire_flag) AS k FROM ({DROP_INCOMPLETE_SQL}))
+SELECT 0 AS layer, CAST(w.width AS INTEGER) AS size FROM w
+UNION ALL SELECT 1, CAST((w.width + k.k) // 2 AS INTEGER) FROM w, k
+UNION ALL SELECT 2, CAST(k.k AS INTEGER) FROM k
+"""

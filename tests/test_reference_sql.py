@@ -21,6 +21,8 @@ CASES = [
     (stays.preparation_counts, stays.PREPARATION_COUNTS_SQL),
     (stays.label_balance, stays.LABEL_BALANCE_SQL),
     (stays.feature_slot_names, stays.FEATURE_SLOT_NAMES_SQL),
+    (stays.numeric_quality_report, stays.NUMERIC_QUALITY_REPORT_SQL),
+    (stays.mlp_layer_sizes, stays.MLP_LAYER_SIZES_SQL),
     (stays.resolve_column_roles, stays.RESOLVE_COLUMN_ROLES_SQL),
     (stays.category_dictionary, stays.CATEGORY_DICTIONARY_SQL),
     (stays.category_cardinality, stays.CATEGORY_CARDINALITY_SQL),
