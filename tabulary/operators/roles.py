@@ -44,6 +44,12 @@ class Roles:
         """Key, categoricals, numerics and label, the projected columns."""
         return [self.key] + self.categorical + self.numeric + ([self.label] if self.label else [])
 
+    @property
+    def check_order(self) -> list[str]:
+        """Projected columns by position, with the label last (for naming the first gap)."""
+        others = sorted((c for c in self.projected if c != self.label), key=lambda c: self.positions.get(c, 0))
+        return others + ([self.label] if self.label else [])
+
     def with_label(self, label: str, position: int | None = None) -> "Roles":
         """Same roles with another label column (removed from the features)."""
         positions = dict(self.positions)

@@ -96,7 +96,7 @@ def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFram
     """Rows preparation drops, with the first offending column; written aside."""
     raw, roles = stays_with_roles(spark, tables_dir)
     projected = cleaning.project_roles(raw, roles, keep=["loaded_at"])
-    quarantined = cleaning.quarantine_incomplete(projected, roles.projected, keep=[roles.key, "loaded_at"])
+    quarantined = cleaning.quarantine_incomplete(projected, roles.check_order, keep=[roles.key, "loaded_at"])
     path = f"{run_dir(spark, 'quarantine')}/quarantined_rows"
     quarantined.write.parquet(path)
     return read_back(spark, path)
@@ -518,3 +518,27 @@ SELECT 0 AS layer, CAST(w.width AS INTEGER) AS size FROM w
 UNION ALL SELECT 1, CAST((w.width + k.k) // 2 AS INTEGER) FROM w, k
 UNION ALL SELECT 2, CAST(k.k AS INTEGER) FROM k
 """
+
+QUARANTINE_INCOMPLETE_ROWS_SQL = f"""
+WITH base AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM icu_stays),
+pos AS (
+  SELECT DISTINCT column_name, CASE WHEN role = 'label' THEN 1000 ELSE position END AS position
+  FROM layouts WHERE layout = 'stays_active'
+),
+cats AS (SELECT rid, CAST(stay_id AS VARCHAR) AS stay_id, {_STAY_CATEGORIES} FROM base),
+nums AS (SELECT rid, {_parse_sql(_STAY_PARSED)} FROM base),
+cat_bad AS (
+  SELECT rid, column_name FROM cats UNPIVOT INCLUDE NULLS (v FOR column_name IN (stay_id, {_STAY_CATEGORIES}))
+  WHERE v IS NULL
+),
+num_bad AS (
+  SELECT rid, column_name FROM nums UNPIVOT INCLUDE NULLS (v FOR column_name IN ({_STAY_PARSED[1:-1].replace("'", "")}))
+  WHERE v IS NULL OR isnan(v)
+),
+agg AS (
+  SELECT rid, arg_min(column_name, position) AS first_bad_column, CAST(count(*) AS INTEGER) AS n_bad_columns
+  FROM (SELECT * FROM cat_bad UNION ALL SELECT * FROM num_bad) JOIN pos USING (column_name)
+  GROUP BY rid
+)
+SELECT b.stay_id, b.loaded_at, a.first_bad_column, a.n_bad_columns FROM agg a JOIN base b USING (rid)
+"""

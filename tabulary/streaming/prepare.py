@@ -19,7 +19,7 @@ def prepare_batch(batch: DataFrame, batch_id: int, prep: Preparation, prepared_d
     roles = prep.roles
     keep = [c for c in ("loaded_at",) if c in batch.columns]
     projected = cleaning.project_roles(batch, roles, nonnegative=prep.cleaner.getOrDefault(prep.cleaner.clampNegative), keep=keep)
-    cleaning.quarantine_incomplete(projected, roles.projected, keep=[roles.key] + keep).write.mode("overwrite").parquet(
+    cleaning.quarantine_incomplete(projected, roles.check_order, keep=[roles.key] + keep).write.mode("overwrite").parquet(
         f"{quarantine_dir}/batch={batch_id}"
     )
     assembled = prep.assemble(prep.transform(batch))

@@ -23,6 +23,7 @@ CASES = [
     (stays.feature_slot_names, stays.FEATURE_SLOT_NAMES_SQL),
     (stays.numeric_quality_report, stays.NUMERIC_QUALITY_REPORT_SQL),
     (stays.mlp_layer_sizes, stays.MLP_LAYER_SIZES_SQL),
+    (stays.quarantine_incomplete_rows, stays.QUARANTINE_INCOMPLETE_ROWS_SQL),
     (stays.resolve_column_roles, stays.RESOLVE_COLUMN_ROLES_SQL),
     (stays.category_dictionary, stays.CATEGORY_DICTIONARY_SQL),
     (stays.category_cardinality, stays.CATEGORY_CARDINALITY_SQL),
