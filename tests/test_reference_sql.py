@@ -1,5 +1,6 @@
 """Entry points against their reference SQL, run by DuckDB over the same tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -50,6 +51,9 @@ CASES = [
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, datetime.datetime):
+        # Both engines run in UTC; DuckDB attaches the zone, Spark does not.
+        return v.replace(tzinfo=None)
     return v
 
 
