@@ -207,27 +207,36 @@ def score_rows(model: PipelineModel, rows: DataFrame, key: str = "stay_id", vers
 
     A row with a null or NaN key or feature, or a category value the fitted
     dictionaries lack, is quarantined with its reason instead of scored. The
-    label column, if any, is ignored. Unseen values are found with hashed set
-    membership (``isin`` becomes ``InSet``) against the bounded dictionaries.
+    label column, if any, is ignored. Rows are split on their raw text (one
+    pattern match per numeric cell, hashed set membership per category value
+    against the bounded dictionaries), so only scorable rows are parsed and
+    encoded, and reasons are worked out only for the quarantined ones.
     """
     cleaner, *rest = model.stages
     indexers = [s for s in rest if type(s).__name__ == "StringIndexerModel"]
     label = cleaner.getOrDefault(cleaner.labelCol)
     rows = rows.drop(label) if label in rows.columns else rows
-    cleaned = cleaner.copy({cleaner.dropIncomplete: False}).transform(rows)
-    checks = [(c, cleaning.bad_flags(cleaned, [c])[0], "missing") for c in cleaner.role_columns(cleaned.schema)]
+    roles = Roles(
+        key=cleaner.getOrDefault(cleaner.keyCol),
+        label=None,
+        numeric=cleaner.getOrDefault(cleaner.numericCols),
+        categorical=cleaner.getOrDefault(cleaner.categoricalCols),
+    )
+    seen = [F.col(f"`{ix.getOrDefault(ix.inputCol)}`").isin(list(ix.labels)) for ix in indexers]
+    ok = cleaning.raw_complete_condition(rows, roles, cleaner.getOrDefault(cleaner.sentinel))
+    for check in seen:
+        ok = ok & check
+    ok = F.coalesce(ok, F.lit(False))
+    scored = model.transform(rows.where(ok)).select(
+        F.col(key), F.col(version), F.col("prediction"), class_score("probability").alias("probability")
+    )
+    bad = cleaner.copy({cleaner.dropIncomplete: False}).transform(rows.where(~ok))
+    checks = [(c, cleaning.bad_flags(bad, [c])[0], "missing") for c in cleaner.role_columns(bad.schema)]
     for ix in indexers:
         col = ix.getOrDefault(ix.inputCol)
         checks.append((col, F.col(f"`{col}`").isNotNull() & ~F.col(f"`{col}`").isin(list(ix.labels)), "unseen"))
-    reason = F.coalesce(*[F.when(flag, F.lit(f"{kind}:{c}")) for c, flag, kind in checks], F.lit(None).cast("string"))
-    flagged = cleaned.withColumn("_reason", reason)
-    good = flagged.where(F.col("_reason").isNull()).drop("_reason")
-    scored = PipelineModel(stages=rest).transform(good).select(
-        F.col(key), F.col(version), F.col("prediction"), class_score("probability").alias("probability")
-    )
-    quarantined = flagged.where(F.col("_reason").isNotNull()).select(
-        F.col(key), F.col(version), F.col("_reason").alias("reason")
-    )
+    reason = F.coalesce(*[F.when(flag, F.lit(f"{kind}:{c}")) for c, flag, kind in checks])
+    quarantined = bad.select(F.col(key), F.col(version), reason.alias("reason"))
     return scored, quarantined
 
 
