@@ -93,13 +93,15 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows preparation drops, with the first offending column; written aside."""
+    """Rows preparation drops, set aside with the first offending column.
+
+    The quarantined raw rows (every column, as exported) are written to their
+    own table; the result lists key, load time and the reason columns.
+    """
     raw, roles = stays_with_roles(spark, tables_dir)
-    projected = cleaning.project_roles(raw, roles, keep=["loaded_at"])
-    quarantined = cleaning.quarantine_incomplete(projected, roles.check_order, keep=[roles.key, "loaded_at"])
     path = f"{run_dir(spark, 'quarantine')}/quarantined_rows"
-    quarantined.write.parquet(path)
-    return read_back(spark, path)
+    cleaning.quarantine_raw(raw, roles).write.parquet(path)
+    return read_back(spark, path).select(roles.key, "loaded_at", "first_bad_column", "n_bad_columns")
 
 
 def numeric_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,12 +16,7 @@ def prepare_batch(batch: DataFrame, batch_id: int, prep: Preparation, prepared_d
     Output goes to ``batch=<id>`` folders written in overwrite mode, so a
     replayed batch replaces its own output.
     """
-    roles = prep.roles
-    keep = [c for c in ("loaded_at",) if c in batch.columns]
-    projected = cleaning.project_roles(batch, roles, nonnegative=prep.cleaner.getOrDefault(prep.cleaner.clampNegative), keep=keep)
-    cleaning.quarantine_incomplete(projected, roles.check_order, keep=[roles.key] + keep).write.mode("overwrite").parquet(
-        f"{quarantine_dir}/batch={batch_id}"
-    )
+    cleaning.quarantine_raw(batch, prep.roles).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
     assembled = prep.assemble(prep.transform(batch))
     vectors_as_arrays(assembled, ["features"]).withColumnRenamed(prep.label_column, "label").write.mode(
         "overwrite"
