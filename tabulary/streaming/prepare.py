@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,13 +15,20 @@ def prepare_batch(batch: DataFrame, batch_id: int, prep: Preparation, prepared_d
     """Append a batch's prepared rows and its quarantined rows.
 
     Output goes to ``batch=<id>`` folders written in overwrite mode, so a
-    replayed batch replaces its own output.
+    replayed batch replaces its own output. The batch is persisted while its
+    two outputs are written, so the source is read once.
     """
-    cleaning.quarantine_raw(batch, prep.roles).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-    assembled = prep.assemble(prep.transform(batch))
-    vectors_as_arrays(assembled, ["features"]).withColumnRenamed(prep.label_column, "label").write.mode(
-        "overwrite"
-    ).parquet(f"{prepared_dir}/batch={batch_id}")
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaning.quarantine_raw(batch, prep.roles).write.mode("overwrite").parquet(
+            f"{quarantine_dir}/batch={batch_id}"
+        )
+        assembled = prep.assemble(prep.transform(batch))
+        vectors_as_arrays(assembled, ["features"]).withColumnRenamed(prep.label_column, "label").write.mode(
+            "overwrite"
+        ).parquet(f"{prepared_dir}/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def start_prepare(
