@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulary.operators import metrics
+from tabulary.streaming import tables
 
 
 def confusion_stream(scores: DataFrame) -> DataFrame:
@@ -25,7 +26,11 @@ def confusion_stream(scores: DataFrame) -> DataFrame:
 
 
 def write_run_metrics(conf: DataFrame, batch_id: int, table: str) -> None:
-    """Rewrite the small per-run result table from the running confusion counts."""
+    """Write the small per-run result table of this batch from the running confusion counts.
+
+    Each batch writes a new version (nothing is overwritten); readers take
+    the newest committed one.
+    """
     runs = conf.select("run_id").distinct()
     usable = conf.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
     counts = metrics.binary_counts(usable)
@@ -34,7 +39,18 @@ def write_run_metrics(conf: DataFrame, batch_id: int, table: str) -> None:
         "run_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "accuracy",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tp", "fp", "tn", "fn")],
     )
-    result.write.mode("overwrite").parquet(table)
+    attempt = tables.new_attempt()
+    result.write.parquet(f"{table}/rows/batch={batch_id}/attempt={attempt}")
+    tables.commit(conf.sparkSession, table, batch_id, attempt)
+
+
+def read_run_metrics(spark, table: str) -> DataFrame | None:
+    """The per-run result table as of the newest committed batch."""
+    marks = tables.committed(spark, table)
+    if not marks:
+        return None
+    last = max(marks)
+    return spark.read.parquet(f"{table}/rows/batch={last}/attempt={marks[last][0]}")
 
 
 def start_run_metrics(scores: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

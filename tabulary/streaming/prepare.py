@@ -9,26 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 from tabulary.operators import cleaning
 from tabulary.operators.encoding import vectors_as_arrays
 from tabulary.operators.preparation import Preparation
+from tabulary.streaming import tables
 
 
 def prepare_batch(batch: DataFrame, batch_id: int, prep: Preparation, prepared_dir: str, quarantine_dir: str) -> None:
     """Append a batch's prepared rows and its quarantined rows.
 
-    Output goes to ``batch=<id>`` folders written in overwrite mode, so a
-    replayed batch replaces its own output. The batch is persisted while its
-    two outputs are written, so the source is read once.
+    Output goes to fresh ``batch=<id>/attempt=<a>`` folders made visible by a
+    commit marker, so a replayed batch never adds rows twice. The batch is
+    persisted while its two outputs are written, so the source is read once.
     """
+    attempt = tables.new_attempt()
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cleaning.quarantine_raw(batch, prep.roles).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/batch={batch_id}"
+        cleaning.quarantine_raw(batch, prep.roles).write.parquet(
+            f"{quarantine_dir}/rows/batch={batch_id}/attempt={attempt}"
         )
         assembled = prep.assemble(prep.transform(batch))
-        vectors_as_arrays(assembled, ["features"]).withColumnRenamed(prep.label_column, "label").write.mode(
-            "overwrite"
-        ).parquet(f"{prepared_dir}/batch={batch_id}")
+        vectors_as_arrays(assembled, ["features"]).withColumnRenamed(prep.label_column, "label").write.parquet(
+            f"{prepared_dir}/rows/batch={batch_id}/attempt={attempt}"
+        )
     finally:
         batch.unpersist()
+    tables.commit(batch.sparkSession, quarantine_dir, batch_id, attempt)
+    tables.commit(batch.sparkSession, prepared_dir, batch_id, attempt)
 
 
 def start_prepare(
@@ -44,6 +48,6 @@ def start_prepare(
     return writer.start()
 
 
-def read_appended(spark, folder: str) -> DataFrame:
-    """All batches appended under ``folder``, without the batch column."""
-    return spark.read.parquet(folder).drop("batch")
+def read_appended(spark, folder: str) -> DataFrame | None:
+    """All committed batches appended under ``folder`` (one attempt per batch)."""
+    return tables.read_committed(spark, folder, "rows")

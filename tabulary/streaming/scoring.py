@@ -44,10 +44,10 @@ def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, table: st
         quarantined.withColumns({"prediction": F.lit(None).cast("double"), "probability": F.lit(None).cast("double")})
     )
     schema = _state_schema(batch.schema["stay_id"].dataType)
-    # Score once and keep the batch's result, then merge from storage: the
-    # merge plan stays small and a replay rewrites the same folder.
-    staged = f"{table}/_incoming/batch={batch_id}"
-    incoming.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(staged)
+    # Score once and keep the batch's result, then merge from storage so the
+    # merge plan stays small.
+    staged = f"{table}/_incoming/batch={batch_id}/attempt={tables.new_attempt()}"
+    incoming.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(staged)
     incoming = spark.read.schema(schema).parquet(staged)
     tables.upsert_batch(incoming, batch_id, table, "stay_id", "loaded_at")
 

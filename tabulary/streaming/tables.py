@@ -1,25 +1,30 @@
-"""Current-state tables for streaming upserts: a change log plus snapshots.
+"""Append-only outputs for streaming jobs: attempts, commit markers, snapshots.
 
-Layout of a table folder:
+Nothing is ever overwritten or deleted. Every micro-batch attempt writes into
+fresh folders named by the batch id and a random attempt id, then writes a
+commit marker. Readers use exactly one committed attempt per batch, so a
+batch replayed after a restart adds an identical second attempt instead of
+double counting, and a crashed attempt without a marker is never read.
 
-* ``changes/batch=<id>`` - the newest row per key of micro-batch ``id``;
-* ``snapshot/v=<id>`` - the full state as of batch ``id`` (compacted);
-* ``_commits/batch=<id>`` - a marker written after batch ``id`` is complete.
+Current-state tables (newest version per key) are a change log plus
+snapshots:
+
+* ``changes/batch=<id>/attempt=<a>`` - the newest row per key of batch ``id``;
+* ``snapshot/v=<id>/attempt=<a>`` - the full state as of batch ``id``;
+* ``_commits/batch=<id>/attempt=<a>`` - the marker (records whether the
+  attempt also wrote a snapshot).
 
 A batch writes only its own changes (work proportional to the batch); every
-``compact_every`` batches the newest snapshot and the changes after it are
-merged into a new snapshot, so the rewrite of the whole state is amortised
-over that many batches. Readers take the newest committed snapshot and the
-committed changes after it, and keep the newest version of each key.
-
-Every write targets a folder named by the batch id and overwrites it, so a
-batch replayed after a restart rewrites the same output from the same input
-and nothing is counted twice. Merging newest-version-wins is idempotent and
-order-independent, so late or repeated rows change nothing they should not.
+``compact_every`` batches the newest snapshot and the later changes are
+merged into a new snapshot, so rewriting the whole state is amortised over
+that many batches. Readers merge the newest committed snapshot with the
+committed changes after it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -29,51 +34,70 @@ from tabulary.operators.versions import latest_versions
 DEFAULT_COMPACT_EVERY = 10
 
 
-def _ids(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Partition ids present under ``path`` (bounded by the number of batches)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in df.select(column).distinct().collect())
+def new_attempt() -> str:
+    """A fresh attempt id (starts with a letter so it is read back as text)."""
+    return "a" + uuid.uuid4().hex[:12]
 
 
-def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    return _ids(spark, f"{table}/_commits", "batch")
+def commit(spark: SparkSession, folder: str, batch_id: int, attempt: str, snapshot: bool = False) -> None:
+    """Write the marker that makes ``attempt`` of ``batch_id`` visible."""
+    spark.createDataFrame([(snapshot,)], "snapshot boolean").coalesce(1).write.parquet(
+        f"{folder}/_commits/batch={batch_id}/attempt={attempt}"
+    )
+
 
+def committed(spark: SparkSession, folder: str) -> dict[int, tuple[str, bool]]:
+    """Batch id -> (attempt, wrote a snapshot) for every committed batch.
 
-def _snapshot_versions(spark: SparkSession, table: str) -> list[int]:
+    When a batch was replayed, its attempts hold identical data; the smallest
+    attempt id is used so every reader picks the same one. The map has one
+    entry per batch.
+    """
     try:
-        return sorted(int(r[0]) for r in spark.read.parquet(f"{table}/snapshot").select("v").distinct().collect())
+        rows = spark.read.parquet(f"{folder}/_commits").select("batch", "attempt", "snapshot").collect()
     except AnalysisException:
-        return []
+        return {}
+    out: dict[int, tuple[str, bool]] = {}
+    for r in rows:
+        b, a = int(r["batch"]), str(r["attempt"])
+        if b not in out or a < out[b][0]:
+            out[b] = (a, bool(r["snapshot"]))
+    return out
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(committed(spark, folder))
+
+
+def read_committed(spark: SparkSession, folder: str, part: str, schema: StructType | None = None) -> DataFrame | None:
+    """Union of ``<folder>/<part>/batch=<id>/attempt=<a>`` over committed batches."""
+    paths = [f"{folder}/{part}/batch={b}/attempt={a}" for b, (a, _) in sorted(committed(spark, folder).items())]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def state_as_of(
     spark: SparkSession, table: str, key: str, version: str, schema: StructType, upto: int | None = None
 ) -> DataFrame | None:
-    """The table's state after the committed batches with id <= ``upto``.
-
-    None before the first commit.
-    """
-    committed = [b for b in committed_batches(spark, table) if upto is None or b <= upto]
-    if not committed:
+    """The table's state after the committed batches with id <= ``upto`` (None before any)."""
+    marks = {b: v for b, v in committed(spark, table).items() if upto is None or b <= upto}
+    if not marks:
         return None
-    last = committed[-1]
-    snaps = [v for v in _snapshot_versions(spark, table) if v <= last and v in committed]
-    base = snaps[-1] if snaps else None
+    snaps = [b for b, (_, snap) in marks.items() if snap]
+    base = max(snaps) if snaps else None
     parts = []
     if base is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{table}/snapshot/v={base}"))
-    pending = [b for b in committed if base is None or b > base]
+        parts.append(spark.read.schema(schema).parquet(f"{table}/snapshot/v={base}/attempt={marks[base][0]}"))
+    pending = sorted(b for b in marks if base is None or b > base)
     if pending:
-        parts.append(spark.read.schema(schema).parquet(*[f"{table}/changes/batch={b}" for b in pending]))
+        paths = [f"{table}/changes/batch={b}/attempt={marks[b][0]}" for b in pending]
+        parts.append(spark.read.schema(schema).parquet(*paths))
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
-    if not pending:
-        return combined
-    return latest_versions(combined, key, version)
+    return combined if not pending else latest_versions(combined, key, version)
 
 
 def read_current(spark: SparkSession, table: str, key: str, version: str, schema: StructType) -> DataFrame | None:
@@ -91,14 +115,13 @@ def upsert_batch(
 ) -> None:
     """Record one batch: write its newest row per key, compact when due, commit."""
     spark = rows.sparkSession
-    newest = latest_versions(rows, key, version)
-    newest.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
-    if (batch_id + 1) % compact_every == 0:
+    attempt = new_attempt()
+    changes_path = f"{table}/changes/batch={batch_id}/attempt={attempt}"
+    latest_versions(rows, key, version).write.parquet(changes_path)
+    snapshot = (batch_id + 1) % compact_every == 0
+    if snapshot:
         before = state_as_of(spark, table, key, version, rows.schema, upto=batch_id - 1)
-        changes = spark.read.schema(rows.schema).parquet(f"{table}/changes/batch={batch_id}")
+        changes = spark.read.schema(rows.schema).parquet(changes_path)
         merged = changes if before is None else latest_versions(before.unionByName(changes), key, version)
-        merged.write.mode("overwrite").parquet(f"{table}/snapshot/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "marker long").coalesce(1).write.mode("overwrite").parquet(
-        f"{table}/_commits/batch={batch_id}"
-    )
-
+        merged.write.parquet(f"{table}/snapshot/v={batch_id}/attempt={attempt}")
+    commit(spark, table, batch_id, attempt, snapshot)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulary.streaming import tables
 from tabulary.streaming.merge import start_upsert
-from tabulary.streaming.metrics import start_run_metrics
+from tabulary.streaming.metrics import read_run_metrics, start_run_metrics
 
 T0 = dt.datetime(2032, 1, 1)
 
@@ -55,9 +55,10 @@ def test_run_metrics_ignore_redelivered_scores(spark):
     out = tempfile.mkdtemp(prefix="metrics-")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/part=*")
     start_run_metrics(stream, f"{out}/table", f"{out}/cp", {"availableNow": True}).awaitTermination()
-    got = {r.run_id: r for r in spark.read.parquet(f"{out}/table").collect()}
+    table = read_run_metrics(spark, f"{out}/table")
+    got = {r.run_id: r for r in table.collect()}
     assert (got["a"].n, got["a"].tp, got["a"].fp, got["a"].tn, got["a"].fn) == (3, 1, 1, 1, 0)
     assert abs(got["a"].accuracy - 2 / 3) < 1e-12
     assert (got["b"].n, got["b"].fn) == (1, 1)
-    assert spark.read.parquet(f"{out}/table").where(F.col("run_id") == "b").first().accuracy == 0.0
+    assert table.where(F.col("run_id") == "b").first().accuracy == 0.0
     assert (got["c"].n, got["c"].accuracy, got["c"].tp) == (0, None, 0)
