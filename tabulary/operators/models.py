@@ -1,7 +1,7 @@
 """Model presets, fitting and scoring.
 
-The presets repeat the settings of the original workflow; every argument can
-be overridden. Training uses Spark ML, whose estimators aggregate gradients
+Each model has a fixed, documented preset; every argument can be
+overridden. Training uses Spark ML, whose estimators aggregate gradients
 or split statistics across executors; only coefficients and trees live on
 the driver.
 """

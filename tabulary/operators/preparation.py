@@ -1,7 +1,7 @@
 """Preparation: roles -> dictionaries -> cleaning -> encoding -> assembly.
 
-Dictionaries are fitted on all raw rows (before dropping and splitting), as
-the original workflow does; the rest is a chain of fitted pipeline stages, so
+Dictionaries are fitted on all raw rows (before dropping and splitting), so
+dropped and test rows count towards the order and width; the rest is a chain of fitted pipeline stages, so
 preparation and model form one ``PipelineModel`` that can score raw rows.
 """
 
