@@ -3,6 +3,7 @@
 Roles: key 0, categorical 1, numeric 2 and 3, label 4.
 """
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -83,3 +84,26 @@ def test_layout_validation(spark):
         except LayoutError:
             continue
         raise AssertionError(f"layout {bad} was accepted")
+
+
+def _layout(spark, rows):
+    return spark.createDataFrame(rows, "layout string, position int, column_name string, role string")
+
+
+def test_resolve_layout_checks_names_and_roles(spark):
+    from tabulary.operators.roles import resolve_layout
+
+    df, _ = _edge(spark)
+    good = [("t", 0, "id", "key"), ("t", 1, "colour", "categorical"), ("t", 2, "x", "numeric"),
+            ("t", 3, "z", "numeric"), ("t", 4, "label", "label"), ("t", 5, "unused", "unused")]
+    roles = resolve_layout(_layout(spark, good), "t", df)
+    assert (roles.key, roles.label, roles.numeric, roles.categorical) == ("id", "label", ["x", "z"], ["colour"])
+    assert roles.check_order == ["id", "colour", "x", "z", "label"]
+    renamed = [r if r[1] != 2 else ("t", 2, "y", "numeric") for r in good]
+    two_keys = [r if r[1] != 3 else ("t", 3, "z", "key") for r in good]
+    outside = good + [("t", 9, "extra", "numeric")]
+    for rows in (renamed, two_keys, outside):
+        with pytest.raises(LayoutError):
+            resolve_layout(_layout(spark, rows), "t", df)
+    with pytest.raises(LayoutError):
+        resolve_layout(_layout(spark, good), "missing", df)
