@@ -38,7 +38,9 @@ def parse_double(c: Column) -> Column:
     never pay for a failed conversion.
     """
     text = c.cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    # Lower case makes NaN / Infinity case-insensitive for the cast; a signed
+    # NaN has no meaning and stays null.
+    return F.when(text.rlike(NUMBER_PATTERN), F.lower(text).try_cast("double"))
 
 
 def parse_numeric(

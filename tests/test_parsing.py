@@ -40,3 +40,51 @@ def test_clamp_keeps_null_nan_and_positive_infinity(spark):
     got = [r[0] for r in df.select(clamp_negative(F.col("x"))).collect()]
     assert got[0] == 0.0 and got[1] is None and math.isnan(got[2])
     assert got[3] == math.inf and got[4] == 0.0 and got[5] == 2.5
+
+
+def _python_rule(text):
+    """The parsing rule written independently in Python (None for null)."""
+    import re
+
+    if text is None:
+        return None
+    if text == "?":
+        return 0.0
+    core = text.strip(" \t\n\r\f\v")
+    if re.fullmatch(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", core):
+        return float(core)
+    low = core.lower()
+    if low == "nan":
+        return math.nan
+    if low in ("infinity", "+infinity"):
+        return math.inf
+    if low == "-infinity":
+        return -math.inf
+    return None
+
+
+def test_parse_matches_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["1", "0", "9", ".", "e", "E", "+", "-", " ", "\t", "?", "n", "a", "N", "x",
+                              "d", "f", ",", "NaN", "Infinity", "inf", "INFINITY", "1e3", "_"])
+    texts = st.lists(pieces, max_size=6).map("".join)
+    seen = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(texts)
+    def collect(t):
+        seen.append(t)
+
+    collect()
+    seen += ["-NaN", "+nan", "-infinity", "+Infinity", "1.", ".5e-2", "  -0.0 "]
+    got = _parse(spark, seen)
+    for text, value in zip(seen, got):
+        want = _python_rule(text)
+        if want is None or value is None:
+            assert value is None and want is None, (text, value, want)
+        elif math.isnan(want):
+            assert math.isnan(value), text
+        else:
+            assert value == want, (text, value, want)
