@@ -125,6 +125,23 @@ def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_back(spark, path)
 
 
+def run_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of stored probabilities: per run and probability bin, the
+    number of rows, their mean predicted probability and the observed share of
+    label 1. Bins are equal-width on [0, 1] (the top bin includes 1.0); rows
+    without a label or probability (SVM runs) are left out.
+    """
+    rows = _stay_scores(spark, tables_dir, "probability").where(
+        F.col("label").isNotNull() & F.col("probability").isNotNull() & ~F.isnan("probability")
+    )
+    bin_id = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(RUN, bin_id.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == 1.0).cast("double")).alias("observed_rate"),
+    )
+
+
 def _regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["score_id", RUN, "actual_los", "predicted_los"]
     scores = metrics.distinct_scores(read_table(spark, tables_dir, LOS_SCORES).select(*cols))
@@ -262,3 +279,12 @@ FROM runs LEFT JOIN r ON runs.run_id = r.run_id
 RMSE_SQL = f"SELECT run_id, rmse, n FROM ({REGRESSION_METRICS_SQL})"
 R_SQUARED_SQL = f"SELECT run_id, r2 FROM ({REGRESSION_METRICS_SQL})"
 RUN_REGRESSION_REPORT_SQL = f"SELECT run_id, n, rmse, r2 FROM ({REGRESSION_METRICS_SQL})"
+
+RUN_CALIBRATION_SQL = """
+WITH s AS (SELECT DISTINCT score_id, run_id, label, prediction, probability FROM stay_scores)
+SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS n,
+       avg(probability) AS mean_probability, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM s
+WHERE label IS NOT NULL AND probability IS NOT NULL AND NOT isnan(probability)
+GROUP BY 1, 2
+"""
