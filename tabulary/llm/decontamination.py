@@ -19,7 +19,10 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _SMALL), _BREAK), "")
+    given = F.coalesce(text, F.lit(""))
+    # lower() also changes letters beyond ASCII, but is much faster where there are none.
+    small = F.when(F.octet_length(given) == F.length(given), F.lower(given)).otherwise(F.translate(given, _CAPITALS, _SMALL))
+    return F.array_remove(F.split(small, _BREAK), "")
 
 
 def _each(count: Column, f) -> Column:
@@ -31,33 +34,29 @@ def _grams(words: Column, size: int) -> Column:
     return _each(F.size(words) - size + 1, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
 
 
-def _lowest(grams: Column, start: Column, count: int) -> Column:
-    """Distance from ``start`` to the first smallest of ``count`` gram hashes."""
-    part = F.slice(grams, start + 1, count)
-    return F.array_position(part, F.array_min(part)).cast("int") - 1
+def _lowest(grams: Column, count: int) -> Column:
+    """Smallest of every ``count`` neighbouring gram hashes."""
+    return _each(F.size(grams) - count + 1, lambda i: F.least(*[F.get(grams, i + k) for k in range(count)]))
 
 
-def _runs(size: int) -> Column:
-    return _each(F.size("words") - size + 1, lambda s: F.struct(
-        s.alias("start"), F.xxhash64(F.concat_ws(" ", F.slice("words", s + 1, size))).alias("fingerprint")))
+def _whole(words: Column, size: int) -> Column:
+    """Place and hash of every run of ``size`` words."""
+    return F.transform(_grams(words, size), lambda h, i: F.struct(i.alias("start"), h.alias("whole"), F.lit(size).alias("length")))
 
 
 def _item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """A row per window: its fingerprint, the fingerprint's place in it, the whole window's hash and its length."""
+    """Each item's windows: fingerprint, hash of the whole window and length. A short item is one window."""
     words = items.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), _words("text").alias("words"))
-    grams = words.where(F.size("words") > 0).select("item_id", "words", _grams(F.col("words"), gram).alias("grams"))
-    count = window - gram + 1
-    starts = _each(F.size("words") - window + 1, lambda s: F.struct(s.alias("start"), _lowest(F.col("grams"), s, count).alias("place")))
-    long = grams.where(F.size("words") >= window).select("item_id", "grams", F.explode(starts).alias("w")).select(
-        "item_id", F.get("grams", F.col("w.start") + F.col("w.place")).alias("fingerprint"), F.col("w.place").alias("place"),
-        F.xxhash64(F.get("grams", F.col("w.start")), F.get("grams", F.col("w.start") + window - gram)).alias("whole"),
-        F.lit(window).alias("length"),
+    pairs = words.select("item_id", "words", _grams(F.col("words"), gram).alias("grams")).select(
+        "item_id", _lowest(F.col("grams"), window - gram + 1).alias("f"), _whole(F.col("words"), window).alias("w")
     )
-    short = grams.where(F.size("words") < window).select(
-        "item_id", F.xxhash64(F.concat_ws(" ", "words")).alias("fingerprint"), F.lit(0).alias("place"),
-        F.lit(0).cast("long").alias("whole"), F.size("words").alias("length"),
+    out = pairs.select("item_id", F.explode_outer(F.arrays_zip("f", "w")).alias("x")).select(
+        "item_id", F.col("x.f").alias("fingerprint"), "x.w.whole", "x.w.length"
     )
-    return long.union(short).distinct()
+    for size in range(1, window):
+        short = words.where(F.size("words") == size).select("item_id", F.explode_outer(_whole(F.col("words"), size)).alias("w"))
+        out = out.union(short.select("item_id", F.col("w.whole").alias("fingerprint"), "w.whole", "w.length"))
+    return out.where("whole is not null").distinct()
 
 
 def contaminated_words(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -69,42 +68,35 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     occurrence), items_sha256 (of their sorted ids, joined by commas) and
     contaminated. Null texts have no words. Rows without an id are left out.
 
-    Of every window, the smallest hash of its ``gram``-word sequences is its
-    fingerprint, and neighbouring windows mostly share it. Equal windows have
-    equal fingerprints at the same place, so documents look up only these, and
-    a hit extends to the whole window's hash. The items' table is written
-    first; Spark then broadcasts it only if its size is within the session's
-    limit and else joins by shuffle. ``window`` must lie between ``gram`` and twice that.
+    The smallest hash among a window's ``gram``-word sequences is its
+    fingerprint, which neighbouring windows mostly share. Equal windows have
+    equal fingerprints, so documents first look up only these. In documents
+    with a hit, the search extends to whole windows. The items' table is
+    written first; Spark then broadcasts it only if its size is within the
+    session's limit and else joins by shuffle.
     """
-    if not gram <= window <= 2 * gram:
-        raise ValueError("window must have between gram and 2 * gram words")
+    if not 1 <= gram <= window:
+        raise ValueError("a window needs at least as many words as a gram")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = stored(_item_windows(items, window, gram), "windows")
     short = sorted(r[0] for r in known.where(F.col("length") < window).select("length").distinct().collect())
 
     words = docs.select("doc_id", _words("text").alias("words"))
-    grams = words.select("doc_id", "words", _grams(F.col("words"), gram).alias("grams"))
-    count, reach = window - gram + 1, window - gram
-    chosen = grams.where(F.size("words") >= window).select(
-        "doc_id", "grams",
-        F.array_distinct(_each(F.size("words") - window + 1, lambda s: s + _lowest(F.col("grams"), s, count))).alias("places"),
+    prints = words.select("doc_id", "words", _grams(F.col("words"), gram).alias("grams")).select(
+        "doc_id", F.size("words").alias("n_words"),
+        F.array_distinct(F.concat(_lowest(F.col("grams"), window - gram + 1), *[_grams(F.col("words"), n) for n in short])).alias("prints"),
+    )
+    # The outer form keeps documents without windows, and Spark adds no filter that computes the arrays twice.
+    points = prints.select("doc_id", "n_words", F.explode_outer("prints").alias("fingerprint"))
+    held = stored(known.select("fingerprint").distinct().withColumn("held", F.lit(1)), "fingerprints")
+    sizes = stored(
+        points.join(held, "fingerprint", "left").groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.max("held").alias("held")),
+        "sizes",
     )
-    points = chosen.select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-        p.alias("at"), F.get("grams", p).alias("fingerprint"),
-        F.slice("grams", F.greatest(p - reach, F.lit(0)) + 1, 2 * reach + 1).alias("around"),
-    ))).alias("p")).select("doc_id", "p.*")
-    start = F.col("at") - F.col("place")
-    inner = start - F.greatest(F.col("at") - reach, F.lit(0))
-    hits = points.join(known.where(F.col("length") == window), "fingerprint").where(
-        (start >= 0) & (F.xxhash64(F.get("around", inner), F.get("around", inner + reach)) == F.col("whole"))
-    ).select("doc_id", "item_id", start.alias("start"), "length")
-    for size in short:
-        runs = _runs(size)
-        hits = hits.union(
-            words.select("doc_id", F.explode(runs).alias("p")).select("doc_id", "p.*")
-            .join(known.where(F.col("length") == size), "fingerprint").select("doc_id", "item_id", "start", "length")
-        )
 
+    suspects = docs.join(stored(sizes.where("held = 1").select("doc_id"), "suspects"), "doc_id").select("doc_id", _words("text").alias("words"))
+    runs = suspects.select("doc_id", F.explode_outer(F.concat(*[_whole(F.col("words"), n) for n in [*short, window]])).alias("w"))
+    hits = runs.select("doc_id", "w.*").join(known.select("whole", "length", "item_id").distinct(), ["whole", "length"])
     spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
     found = hits.groupBy("doc_id").agg(spans.alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))
     covered = F.aggregate(
@@ -114,11 +106,9 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = WINDOW,
             F.greatest(a["end"], s["end"]).alias("end"),
         ),
     )["n"]
-    found = stored(found.select("doc_id", covered.alias("n_hit"), "items"), "hits")
-    n_words = words.select("doc_id", F.size("words").cast("long").alias("n_words"))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return n_words.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return sizes.join(found.select("doc_id", covered.alias("n_hit"), "items"), "doc_id", "left").select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items_found), 256).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"),

@@ -5,6 +5,8 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,13 @@ PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 SECRET = r"(?<=\b(?:token|secret|password|api_key) ?= ?\")[^\"\n]{8,200}(?=\")"
-ANY = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, SOCIAL, CARD))
+NUMBERS = r"(?=[\d+(])(?:" + "|".join((DATE, ADDRESS, PHONE, SOCIAL, CARD)) + ")"
+ANY = "|".join((EMAIL, SECRET, NUMBERS))
+
+
+def _with(value: Column, f: Callable[[Column], Column]) -> Column:
+    """f(value), with ``value`` computed once however often f uses it."""
+    return F.get(F.transform(F.array(value), f), F.lit(0))
 
 
 def _letters(value: Column) -> Column:
@@ -50,10 +58,10 @@ def permuted(value: Column, key: Column) -> Column:
 
     def turn(state: Column, step: Column) -> Column:
         noise = F.sha2(F.concat_ws("|", key, step.cast("string"), state["b"]), 256)
-        shifted = F.when(F.length(state["a"]) > 0, F.concat_ws("", F.transform(
+        shifted = F.when(F.length(state["a"]) > 0, _with(noise, lambda hidden: F.concat_ws("", F.transform(
             _letters(state["a"]),
-            lambda c, i: _shift(c, F.conv(F.substring(noise, F.pmod(i, F.lit(31)) * 2 + 1, F.lit(3)), 16, 10).cast("int")),
-        ))).otherwise(F.lit(""))
+            lambda c, i: _shift(c, F.conv(F.substring(hidden, F.pmod(i, F.lit(31)) * 2 + 1, F.lit(3)), 16, 10).cast("int")),
+        )))).otherwise(F.lit(""))
         return F.struct(state["b"].alias("a"), shifted.alias("b"))
 
     # An even number of turns puts the halves back in their places.
@@ -74,30 +82,32 @@ def check_sum(digits: Column) -> Column:
 
 def _refill(pattern: Column, digits: Column) -> Column:
     """Put digits, in order, in the places that digits have in ``pattern``."""
-    return F.aggregate(
+    return _with(digits, lambda fresh: F.aggregate(
         _letters(pattern), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")),
         lambda s, c: F.when(
-            c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(digits, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
+            c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(fresh, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
         ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))),
         lambda s: s["out"],
-    )
+    ))
 
 
 def _card(value: Column, key: Column) -> Column:
     """A valid card number becomes another valid one; other long numbers are permuted whole."""
     digits = F.regexp_replace(value, "[ -]", "")
-    body = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-    check = F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return _refill(value, F.when(F.pmod(check_sum(digits), F.lit(10)) == 0, F.concat(body, check)).otherwise(permuted(digits, key)))
+    valid = _with(
+        permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key),
+        lambda body: F.concat(body, F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")),
+    )
+    return _refill(value, F.when(F.pmod(check_sum(digits), F.lit(10)) == 0, valid).otherwise(permuted(digits, key)))
 
 
 def _address(value: Column, key: Column) -> Column:
     """Each part of a network address stays within 0 to 255."""
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     state = F.struct((F.get(parts, F.lit(0)) * 256 + F.get(parts, F.lit(1))).alias("a"), (F.get(parts, F.lit(2)) * 256 + F.get(parts, F.lit(3))).alias("b"))
-    moved = _two_numbers(state, key, 65536, 65536)
-    return F.concat_ws(".", *[F.floor(x / 256).cast("string") if high else F.pmod(x, F.lit(256)).cast("string")
-                              for x in (moved["a"], moved["b"]) for high in (True, False)])
+    return _with(_two_numbers(state, key, 65536, 65536), lambda moved: F.concat_ws(
+        ".", *[F.floor(x / 256).cast("string") if high else F.pmod(x, F.lit(256)).cast("string")
+               for x in (moved["a"], moved["b"]) for high in (True, False)]))
 
 
 def _two_numbers(state: Column, key: Column, high: int, low: int) -> Column:
@@ -153,11 +163,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     secret = F.lit(key)
     names = docs.columns
     values, parts, fresh = ("_".join([x, *names]) for x in ("values", "parts", "fresh"))  # clash with no column
-    found = F.when(F.col("text").rlike('[0-9@"]'), F.regexp_extract_all("text", F.lit(ANY), 0))
+    # Most texts hold neither digits nor "@" or "=", and a search for these costs far less than the patterns.
+    named = F.col("text").contains("@") | F.col("text").contains("=")
+    found = F.when(named, F.regexp_extract_all("text", F.lit(ANY), 0)).when(
+        F.col("text").rlike("[0-9]"), F.regexp_extract_all("text", F.lit(NUMBERS), 0)
+    )
     whole = F.concat_ws("", F.zip_with(parts, fresh, lambda p, v: F.concat(p, F.coalesce(v, F.lit("")))))
     return (
         docs.withColumn(values, found)
-        .withColumn(parts, F.when(F.size(values) > 0, F.split("text", ANY, -1)))
+        .withColumn(parts, F.when(F.size(values) > 0, F.when(named, F.split("text", ANY, -1)).otherwise(F.split("text", NUMBERS, -1))))
         .withColumn(fresh, F.transform(values, lambda v: pseudonym(v, secret)))
         .withColumn("text", F.when(F.col(parts).isNull(), F.col("text")).otherwise(whole))
         .withColumn("values_replaced", F.coalesce(F.size(values), F.lit(0)).cast("long"))
