@@ -42,6 +42,16 @@ def _set_runs(size: int, bits: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _held_runs(bits: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            held = [np.frombuffer(x.as_buffer(), U64) for x in batch.column("hashes")]
+            if held:
+                yield pack(np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in held]), np.concatenate(held), bits)
+
+    return run
+
+
 def _set_sizes(size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for ids, sets in _shingle_sets(batches, size):
@@ -59,18 +69,19 @@ def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
     """Prefix tokens of each set under several orders, all of which put unshared shingles first."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], []]
             for doc, n, raw in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "hashes"))):
                 tokens = np.frombuffer(raw, U64)
                 length = n - -(-percent * n // 100) + 1 - (n - len(tokens))
                 for order in range(orders):
                     keys = mix(tokens & U64((1 << CLASS_SHIFT) - 1) ^ U64(order << 60)) >> U64(8)
                     chosen = tokens[np.argsort(keys | (tokens >> U64(CLASS_SHIFT) << U64(CLASS_SHIFT)))[:length]]
-                    for k, x in enumerate((doc, n, order, chosen.view(np.int64))):
-                        out[k].append(x if k == 3 else np.full(length, x, np.int64))
+                    for k, x in enumerate((doc, n, len(tokens), order)):
+                        out[k].append(np.full(length, x, np.int64))
+                    out[4].append(chosen.view(np.int64))
             if out[0]:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in out], ["doc_id", "n_shingles", "ordering", "token"]
+                    [pa.array(np.concatenate(x)) for x in out], ["doc_id", "n_shingles", "n_shared", "ordering", "token"]
                 )
 
     return run
@@ -111,11 +122,15 @@ def near_duplicate_groups(
     1. Shingles found in one document only come first in every global order,
        so a document in which they fill the prefix has no partner. What remains
        are documents that share nearly all of their shingles.
-    2. Equal sets are merged into one.
-    3. Each remaining set is compared with the smallest id under each of its
-       prefix tokens. That joins large groups of copies without their pairs.
+    2. Equal sets are merged into one, and the first step is repeated among
+       what remains.
+    3. Under each order, each remaining set is compared with two that share a
+       prefix token: the one with the fewest shingles of its own, which edited
+       copies have for a centre, and the one of smallest id. That joins large groups of copies without
+       their pairs.
     4. Sets still in different components become candidates if they share a
-       prefix token under every order; all candidates are compared.
+       prefix token under every order, and if their shared shingles could make
+       up the overlap that their sizes ask for; all candidates are compared.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bits = bucket_bits(docs)
@@ -124,18 +139,24 @@ def near_duplicate_groups(
     copies = sizes.join(same, ["n_shingles", "sum_a", "sum_b"]).where("doc_id <> first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")
     )
-    shared = shared_hashes(docs.mapInArrow(_set_runs(size, bits), RUNS), bits)
-    sets = stored(
-        shared.join(sizes.select("doc_id", "n_shingles"), "doc_id")
-        .where(F.octet_length("hashes") / 8 * 100 >= percent * F.col("n_shingles"))
-        .join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"),
-        "sets",
-    )
+    runs = docs.mapInArrow(_set_runs(size, bits), RUNS)
+    for name in ("likely", "sets"):
+        sets = stored(
+            shared_hashes(runs, bits).join(sizes.select("doc_id", "n_shingles"), "doc_id")
+            .where(F.octet_length("hashes") / 8 * 100 >= percent * F.col("n_shingles"))
+            .join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"),
+            name,
+        )
+        runs = sets.mapInArrow(_held_runs(bits), RUNS)
     prefixes = stored(
-        sets.mapInArrow(_prefixes(percent, orders), "doc_id long, n_shingles long, ordering long, token long"), "prefixes"
+        sets.mapInArrow(_prefixes(percent, orders), "doc_id long, n_shingles long, n_shared long, ordering long, token long"), "prefixes"
+    )
+    own = F.col("n_shingles") - F.col("n_shared")
+    heads = prefixes.groupBy("ordering", "token").agg(F.min_by("doc_id", own).alias("head"), F.min(own).alias("head_own"), F.min("doc_id").alias("first"))
+    stars = prefixes.join(heads, ["ordering", "token"]).groupBy(F.col("doc_id").alias("a"), "ordering").agg(
+        F.explode(F.array(F.min_by("head", "head_own"), F.min("first"))).alias("b")
     )
-    heads = prefixes.groupBy("ordering", "token").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b <> last")
-    stars = prefixes.join(heads, ["ordering", "token"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    stars = stars.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     near = stored(_verified(stars, sets, percent), "near")
     groups = components(near)
 
@@ -144,13 +165,13 @@ def near_duplicate_groups(
     ).drop("node", "component_id")
     mixed = placed.groupBy("ordering", "token").agg(F.min("grouped").alias("least"), F.max("grouped").alias("most")).where("least <> most")
     open_tokens = stored(placed.join(mixed.select("ordering", "token"), ["ordering", "token"]), "open")
-    left = open_tokens.select("ordering", "token", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "grouped")])
-    right = open_tokens.select("ordering", "token", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "grouped")])
+    about = ("doc_id", "n_shingles", "n_shared", "grouped")
+    left, right = (open_tokens.select("ordering", "token", *[F.col(c).alias(f"{c}_{x}") for c in about]) for x in "ab")
     candidates = (
         left.join(right, ["ordering", "token"])
         .where(
             (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("grouped_a") != F.col("grouped_b"))
-            & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+            & ((100 + percent) * F.least("n_shared_a", "n_shared_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
         )
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .agg(F.bit_or(F.expr("shiftleft(1, int(ordering))")).alias("seen"))
