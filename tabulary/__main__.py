@@ -32,6 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--report", choices=REPORTS, help="metric columns (default by model)")
     parser.add_argument("--nonnegative", action="store_true", help="clamp numerics at zero")
     parser.add_argument("--recode-label", action="store_true", help="recode a text label by frequency")
+    parser.add_argument("--no-header", action="store_true", help="the export has no header line; names come from the layout")
+    parser.add_argument("--unknown", default="?", help="text that stands for an unknown value (default '?')")
+    parser.add_argument("--train-weight", type=float, default=0.9, help="share of rows to train on (default 0.9)")
+    parser.add_argument("--seed", type=int, default=42, help="seed of the split (default 42)")
+    parser.add_argument("--keep-incomplete", action="store_true", help="fail on incomplete rows instead of dropping them")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -50,6 +55,11 @@ def main(argv: list[str] | None = None) -> None:
         nonnegative=args.nonnegative or args.model == "naive_bayes",
         recode_label=args.recode_label,
         binary_labels=not args.recode_label,
+        header=not args.no_header,
+        unknown=args.unknown,
+        train_weight=args.train_weight,
+        seed=args.seed,
+        drop_incomplete=not args.keep_incomplete,
     )
     result.report.show(truncate=False, vertical=True)
 

@@ -19,10 +19,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tabulary.operators.metrics import running_totals
+
 DEFAULT_CARDINALITY_LIMIT = 1000
 
 
@@ -46,9 +48,6 @@ class Dictionaries:
     def width(self) -> int:
         return sum(self.sizes())
 
-    def labels_of(self, column: str) -> list[str]:
-        return self.labels[self.columns.index(column)]
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """(column_position, column_name, category_index, value, n) rows."""
         rows = [
@@ -82,13 +81,33 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def ranked(counts: DataFrame) -> DataFrame:
-    """Dictionary order within each column: n descending, value ascending."""
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.where(F.col("value").isNotNull()).withColumn(
-        "category_index", (F.row_number().over(w) - 1).cast("int")
+    """Dictionary order within each column: n descending, value ascending.
+
+    Values are numbered by a distributed prefix sum, so a column may have any
+    number of them.
+    """
+    points = counts.where(F.col("value").isNotNull()).withColumns(
+        {"_order": F.struct((-F.col("n")).alias("n"), F.col("value")), "_one": F.lit(1)}
+    )
+    return running_totals(points, "column_name", "_order", ["_one"]).select(
+        "column_name", "value", "n", F.col("_one_before").cast("int").alias("category_index")
     )
 
 
+def list_categories(df: DataFrame, columns: list[str], positions: list[int]) -> DataFrame:
+    """Dictionaries of any size as a table: column_position, column_name, category_index, value, n."""
+    places = df.sparkSession.createDataFrame(list(zip(columns, positions)), "column_name string, column_position int")
+    return ranked(value_counts(df, columns)).join(places, "column_name").select(
+        "column_position", "column_name", "category_index", "value", F.col("n").cast("long").alias("n")
+    )
+
+
+def count_categories(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Number of distinct non-null values per column."""
+    found = value_counts(df, columns).groupBy("column_name").agg(F.count("value").alias("k")).collect()
+    return {c: 0 for c in columns} | {r["column_name"]: r["k"] for r in found}
+
+
 def cardinality(counts: DataFrame, limit: int = DEFAULT_CARDINALITY_LIMIT) -> DataFrame:
     """Per column: n_distinct, top_value, top_count, n_null, over_limit."""
     non_null = F.col("value").isNotNull()
@@ -130,12 +149,12 @@ def fit_dictionaries(
         over = {c: n for c, n in sizes.items() if n > limit}
         if over:
             raise CardinalityError(f"categorical columns over the limit of {limit} distinct values: {over}")
-        rows = ranked(counts).select("column_name", "category_index", "value", "n").collect()
+        rows = counts.where(F.col("value").isNotNull()).collect()
     finally:
         counts.unpersist()
     by_col: dict[str, list[tuple[int, str, int]]] = {c: [] for c in columns}
     for r in rows:
-        by_col[r["column_name"]].append((r["category_index"], r["value"], r["n"]))
+        by_col[r["column_name"]].append((-r["n"], r["value"], r["n"]))
     labels, ns = [], []
     for c in columns:
         entries = sorted(by_col[c])
@@ -181,4 +200,4 @@ def encoder_stage(indexed: DataFrame, dicts: Dictionaries) -> OneHotEncoderModel
 
 def vectors_as_arrays(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace vector columns by ARRAY<DOUBLE> columns of the same name."""
-    return df.withColumns({c: vector_to_array(F.col(f"`{c}`")) for c in columns})
+    return df.withColumns({c: F.when(F.col(f"`{c}`").isNotNull(), vector_to_array(F.col(f"`{c}`"))) for c in columns})

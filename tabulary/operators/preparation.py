@@ -14,6 +14,7 @@ from pyspark.ml.feature import OneHotEncoderModel, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.functions.parsing import DEFAULT_SENTINEL
 from tabulary.operators.cleaning import RoleCleaner
 from tabulary.operators.encoding import (
     DEFAULT_CARDINALITY_LIMIT,
@@ -81,11 +82,18 @@ class Preparation:
         """Prepared rows: key, category vectors, numerics, label, ``keep`` columns.
 
         With ``drop`` rows holding a null or NaN in any role column are removed
-        before encoding.
+        before encoding. Without it they stay, and a null category has a null vector.
         """
         df = self.cleaner_for(drop).transform(raw)
+        missing = {}
+        if not drop:
+            missing = {c: "_".join(["missing", str(i), *df.columns]) for i, c in enumerate(self.roles.categorical)}
+            df = df.withColumns({flag: F.col(f"`{c}`").isNull() for c, flag in missing.items()}).fillna(
+                {c: values[0] for c, values in zip(self.dictionaries.columns, self.dictionaries.labels) if values}
+            )
         for stage in self.stages()[1:]:
             df = stage.transform(df)
+        df = df.withColumns({vector_name(c): F.when(~F.col(f"`{flag}`"), F.col(f"`{vector_name(c)}`")) for c, flag in missing.items()})
         cols = [self.roles.key] + self.vector_columns + self.roles.numeric
         if self.label_column and self.label_column in df.columns:
             cols.append(self.label_column)
@@ -106,6 +114,7 @@ def fit_preparation(
     recode_label: bool = False,
     limit: int = DEFAULT_CARDINALITY_LIMIT,
     dictionaries: Dictionaries | None = None,
+    sentinel: str = DEFAULT_SENTINEL,
 ) -> Preparation:
     """Fit dictionaries on all rows of ``raw`` and build the preparation stages.
 
@@ -133,7 +142,7 @@ def fit_preparation(
         label_dict = fit_dictionaries(raw, [roles.label], [roles.positions.get(roles.label, -1)], limit)
     if label_dict is not None:
         label_indexer = indexer_stages(label_dict)[0]
-    cleaner = RoleCleaner.for_roles(roles, nonnegative=nonnegative, parse_label=not recode_label)
+    cleaner = RoleCleaner.for_roles(roles, nonnegative=nonnegative, parse_label=not recode_label, sentinel=sentinel)
     indexers = indexer_stages(dictionaries)
     encoder = None
     if roles.categorical:
@@ -154,8 +163,12 @@ def prepare_table(
     """Prepared rows with category vectors as ARRAY<DOUBLE>, and the dictionaries.
 
     Columns: key, ``Vector_<c>`` per categorical column in position order,
-    the numerics as doubles, the label as a double.
+    the numerics as doubles, the label as a double. Each array column's schema
+    metadata names its slots under ``values``. With ``drop`` off, rows with
+    nulls stay and a null category has a null array.
     """
     prep = fit_preparation(raw, roles, nonnegative=nonnegative, limit=limit)
-    prepared = prep.transform(raw, drop=drop)
-    return vectors_as_arrays(prepared, prep.vector_columns), prep.dictionaries
+    arrays = vectors_as_arrays(prep.transform(raw, drop=drop), prep.vector_columns)
+    slots = dict(zip(prep.vector_columns, prep.dictionaries.labels))
+    named = [F.col(f"`{c}`").alias(c, metadata={"values": slots[c]}) if c in slots else F.col(f"`{c}`") for c in arrays.columns]
+    return arrays.select(named), prep.dictionaries

@@ -70,36 +70,18 @@ def label_balance(projected: DataFrame, raw_label: str, parsed_label: str, compl
     )
 
 
-def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
-    """Two independent hashes of a whole row (64 + 32 bits), null-position aware.
-
-    Null cells are skipped by Spark's hashes, so the null pattern is hashed
-    too; two hash functions make accidental equality negligible.
-    """
-    cols = [_c(c) for c in df.columns]
-    nulls = [c.isNull() for c in cols]
-    return F.xxhash64(*cols, *nulls), F.hash(*cols, *nulls)
-
-
 def key_duplicates(df: DataFrame, key: str, version: str) -> DataFrame:
     """Keys on two or more rows: n_rows, n_versions, all_identical.
 
-    Only the key, the version and a row fingerprint are shuffled, not whole
-    rows; identical rows have equal fingerprints, so a key's rows are all
-    identical exactly when the smallest and largest value of each hash agree.
-    All aggregate buffers are fixed-width, so the plan is hash-based.
+    Rows equal in key and version must be copies of each other, as in exports
+    that stamp each load; a key's rows are then identical when it has one
+    version, and only these two columns are read.
     """
-    h1, h2 = row_fingerprint(df)
-    same = (F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))
     return (
-        df.select(_c(key).alias(key), _c(version).alias("_version"), h1.alias("_h1"), h2.alias("_h2"))
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("_version").alias("n_versions"),
-            same.alias("all_identical"),
-        )
+        df.groupBy(_c(key).alias(key))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(_c(version)).alias("n_versions"))
         .where(F.col("n_rows") > 1)
+        .withColumn("all_identical", F.col("n_versions") == 1)
     )
 
 

@@ -95,6 +95,12 @@ def layout_entries(layouts: DataFrame, layout: str) -> list[tuple[int, str, str]
     return [(int(r["position"]), r["column_name"], r["role"]) for r in rows]
 
 
+def names_by_position(layouts: DataFrame, layout: str, width: int) -> list[str]:
+    """Column names of a table without a header; positions that the layout lacks are numbered."""
+    known = {position: name for position, name, _ in layout_entries(layouts, layout)}
+    return [known.get(k, f"_c{k}") for k in range(width)]
+
+
 def resolve_layout(layouts: DataFrame, layout: str, table: DataFrame) -> Roles:
     """Roles of ``layout`` resolved against ``table``'s schema and validated.
 

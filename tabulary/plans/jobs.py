@@ -35,11 +35,10 @@ from tabulary.operators.models import (
     linear_regression,
 )
 from tabulary.operators.preparation import Preparation, fit_preparation
-from tabulary.operators.roles import Roles, resolve_layout
+from tabulary.operators.roles import Roles, names_by_position, resolve_layout
 from tabulary.operators.split import TEST, TRAIN, side_column
 from tabulary.sources.delimited import read_delimited
-from tabulary.sources.tables import spread
-from tabulary.functions.parsing import clamp_negative
+from tabulary.functions.parsing import DEFAULT_SENTINEL, clamp_negative
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +75,17 @@ class JobResult:
     out_dir: str
 
 
-def assembled_rows(prep: Preparation, raw: DataFrame, nonnegative_copy: bool = False) -> DataFrame:
+def assembled_rows(
+    prep: Preparation,
+    raw: DataFrame,
+    nonnegative_copy: bool = False,
+    train_weight: float = 0.9,
+    seed: int = 42,
+    drop: bool = True,
+) -> DataFrame:
     """key, features, label and side of every prepared row (optionally also
     ``features_nn`` built from numerics clamped at zero)."""
-    prepared = prep.transform(raw)
+    prepared = prep.transform(raw, drop=drop)
     df = assembler(prep.feature_inputs).transform(prepared)
     cols = [F.col(f"`{prep.roles.key}`"), F.col(FEATURES), F.col(f"`{prep.label_column}`")]
     if nonnegative_copy:
@@ -88,7 +94,7 @@ def assembled_rows(prep: Preparation, raw: DataFrame, nonnegative_copy: bool = F
         inputs = prep.vector_columns + list(clamped)
         df = assembler(inputs).setOutputCol("features_nn").transform(df)
         cols.append(F.col("features_nn"))
-    cols.append(side_column(F.col(f"`{prep.roles.key}`")).alias(SIDE))
+    cols.append(side_column(F.col(f"`{prep.roles.key}`"), seed, train_weight).alias(SIDE))
     return df.select(*cols)
 
 
@@ -160,25 +166,32 @@ def run_job(
     recode_label: bool = False,
     limit: int = DEFAULT_CARDINALITY_LIMIT,
     binary_labels: bool = True,
+    train_weight: float = 0.9,
+    seed: int = 42,
+    unknown: str = DEFAULT_SENTINEL,
+    drop_incomplete: bool = True,
 ) -> JobResult:
     """Prepare, split, train ``model_name``, score the test side and report.
 
     ``report`` selects the metric columns: ``weighted`` (AUC and weighted
     ratios), ``binary_auc`` / ``binary`` (class-0-positive confusion counts),
     ``multiclass`` or ``regression``. With ``binary_labels`` any prepared
-    label other than 0 and 1 fails the job.
+    label other than 0 and 1 fails the job. ``train_weight`` and ``seed`` set
+    the split, ``unknown`` is the text of an unknown value. Without
+    ``drop_incomplete`` incomplete rows stay, and the job fails if there are
+    any, as no model can train on them.
     """
     spark = raw.sparkSession
     regression = model_name == REGRESSION
     with _step("dictionaries"):
-        prep = fit_preparation(raw, roles, nonnegative=nonnegative, recode_label=recode_label, limit=limit)
+        prep = fit_preparation(raw, roles, nonnegative=nonnegative, recode_label=recode_label, limit=limit, sentinel=unknown)
         prep.dictionaries.to_frame(spark).write.parquet(f"{out_dir}/dictionaries")
     label_dict_frame = None
     if prep.label_dictionary is not None:
         prep.label_dictionary.to_frame(spark).write.parquet(f"{out_dir}/label_dictionary")
         label_dict_frame = spark.read.parquet(f"{out_dir}/label_dictionary")
     label = prep.label_column
-    assembled = assembled_rows(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assembled_rows(prep, raw, False, train_weight, seed, drop_incomplete).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with _step("prepare and count"):
             n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
@@ -218,9 +231,11 @@ def run_job(
     )
 
 
-def read_export(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
-    """A delimited export with a header, every column as text."""
-    return read_delimited(spark, path, sep=sep, header=True, multiline=multiline)
+def read_export(
+    spark: SparkSession, path: str, sep: str = ",", multiline: bool = False, header: bool = True
+) -> DataFrame:
+    """A delimited export, every column as text."""
+    return read_delimited(spark, path, sep=sep, header=header, multiline=multiline)
 
 
 def run_export_job(
@@ -232,15 +247,18 @@ def run_export_job(
     out_dir: str,
     sep: str = ",",
     multiline: bool = False,
+    header: bool = True,
     **kw,
 ) -> JobResult:
-    """Read a delimited export, resolve ``layout`` against its header and run a job."""
-    raw = spread(read_export(spark, export_path, sep, multiline))
-    roles = resolve_layout(layouts, layout, raw)
-    try:
-        return run_job(raw, roles, model_name, out_dir, **kw)
-    finally:
-        raw.unpersist()
+    """Read a delimited export, resolve ``layout`` against its columns and run a job.
+
+    An export without ``header`` takes its column names from the layout.
+    Further arguments go to :func:`run_job`.
+    """
+    raw = read_export(spark, export_path, sep, multiline, header)
+    if not header:
+        raw = raw.toDF(*names_by_position(layouts, layout, len(raw.columns)))
+    return run_job(raw, resolve_layout(layouts, layout, raw), model_name, out_dir, **kw)
 
 
 def compare_classifiers(

@@ -46,14 +46,17 @@ def _prepared(raw: DataFrame, roles: Roles, nonnegative: bool = False) -> tuple[
     return prep, jobs.assembled_rows(prep, raw)
 
 
+def _check_labels(assembled: DataFrame, label: str) -> None:
+    if assembled.where(~F.col(f"`{label}`").isin(0.0, 1.0)).limit(1).count():
+        raise jobs.LabelError("prepared labels must be 0 or 1")
+
+
 def _score_classifier(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     raw, roles = stays_with_roles(spark, tables_dir)
     prep, assembled = _prepared(raw, roles)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = assembled.where(~F.col(f"`{roles.label}`").isin(0.0, 1.0)).limit(1).count()
-        if bad:
-            raise jobs.LabelError("prepared labels must be 0 or 1")
+        _check_labels(assembled, roles.label)
         model = classifier(name, roles.label, prep.width(), 2).fit(assembled.where(F.col(SIDE) == TRAIN))
         predictions = model.transform(assembled.where(F.col(SIDE) == TEST))
         path = f"{run_dir(spark, name)}/scored"
@@ -91,6 +94,7 @@ def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _naive_bayes_model(spark: SparkSession, tables_dir: str):
     raw, roles = stays_with_roles(spark, tables_dir)
     prep, assembled = _prepared(raw, roles, nonnegative=True)
+    _check_labels(assembled, roles.label)
     model = naive_bayes_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
     return prep, assembled, model, roles
 

@@ -10,13 +10,15 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.operators import cleaning, encoding, quality, versions
+from tabulary.operators import cleaning, encoding, preparation, quality, versions
 from tabulary.operators.encoding import (
     DEFAULT_CARDINALITY_LIMIT,
     Dictionaries,
+    count_categories,
     fit_dictionaries,
     index_name,
     indexer_stages,
+    list_categories,
     value_counts,
     vectors_as_arrays,
 )
@@ -155,9 +157,9 @@ def _dictionaries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dict
 
 def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every categorical column's dictionary, written as a table and returned."""
-    _, dicts, _ = _dictionaries(spark, tables_dir)
+    raw, roles = stays_with_roles(spark, tables_dir)
     path = f"{run_dir(spark, 'dictionaries')}/category_dictionary"
-    dicts.to_frame(spark).write.parquet(path)
+    list_categories(raw, roles.categorical, [roles.positions[c] for c in roles.categorical]).write.parquet(path)
     return read_back(spark, path)
 
 
@@ -180,7 +182,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = raw.where(cleaning.complete_condition(raw, cats))
     for stage in indexer_stages(dicts):
         df = stage.transform(df)
-    key = raw.columns[0]
+    key = stays_with_roles(spark, tables_dir)[1].key
     return df.select(F.col(key), *[F.col(index_name(c)) for c in cats])
 
 
@@ -211,20 +213,18 @@ def recode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recoded disposition classes with their index and raw count."""
     raw = read_table(spark, tables_dir, STAYS)
-    dicts = _label_dictionary(raw)
-    return spark.createDataFrame(
-        [(i, v, n) for i, (v, n) in enumerate(zip(dicts.labels[0], dicts.counts[0]))],
-        "label_index int, value string, n bigint",
+    return list_categories(raw, [DISPOSITION], [raw.columns.index(DISPOSITION)]).select(
+        F.col("category_index").alias("label_index"), "value", "n"
     )
 
 
-def prepare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared stays: category arrays, parsed numerics and label; dictionaries written alongside."""
+def prepare_table(spark: SparkSession, tables_dir: str, drop: bool = True) -> DataFrame:
+    """Prepared stays: category arrays, parsed numerics and label.
+
+    Each array column's dictionary stands in its schema metadata, under ``values``.
+    """
     raw, roles = stays_with_roles(spark, tables_dir)
-    prep = fit_preparation(raw, roles)
-    path = f"{run_dir(spark, 'prepare')}/category_dictionary"
-    prep.dictionaries.to_frame(spark).write.parquet(path)
-    return vectors_as_arrays(prep.transform(raw), prep.vector_columns)
+    return preparation.prepare_table(raw, roles, drop=drop)[0]
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,32 +238,32 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical slots, numeric slots and total feature width."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    dicts = fit_dictionaries(raw, roles.categorical)
-    cat, num = dicts.width(), len(roles.numeric)
+    cat, num = sum(count_categories(raw, roles.categorical).values()), len(roles.numeric)
     return spark.createDataFrame([(cat, num, cat + num)], "categorical_slots int, numeric_slots int, width int")
 
 
 def feature_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source column and category value of every feature slot."""
+    """Source column and category value of every feature slot: categories by column, then numerics."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    dicts = fit_dictionaries(raw, roles.categorical)
-    return spark.createDataFrame(slot_rows(dicts, roles.numeric), "slot int, source_column string, value string")
-
-
-def slot_rows(dicts: Dictionaries, numeric: list[str]) -> list[tuple[int, str, str | None]]:
-    """(slot, source_column, value) for category slots, then numerics."""
-    rows = [(c, v) for c, values in zip(dicts.columns, dicts.labels) for v in values]
-    rows += [(c, None) for c in numeric]
-    return [(i, c, v) for i, (c, v) in enumerate(rows)]
+    sizes = count_categories(raw, roles.categorical)
+    firsts = [sum(sizes[c] for c in roles.categorical[:k]) for k in range(len(roles.categorical))]
+    # The place of a column is that of its first slot, so slots are place + index.
+    values = list_categories(raw, roles.categorical, firsts).select(
+        (F.col("column_position") + F.col("category_index")).alias("slot"), F.col("column_name").alias("source_column"), "value"
+    )
+    total = sum(sizes.values())
+    numeric = [(total + k, c, None) for k, c in enumerate(roles.numeric)]
+    return values.union(spark.createDataFrame(numeric, "slot int, source_column string, value string"))
 
 
 def mlp_layer_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layer sizes [w, (w + K) // 2, K] from feature width and label classes."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    prep = fit_preparation(raw, roles)
-    classes = prep.transform(raw).agg(F.count_distinct(F.col(f"`{roles.label}`")).alias("k")).first()["k"]
-    sizes = mlp_layers(prep.width(), int(classes))
-    return spark.createDataFrame(list(enumerate(sizes)), "layer int, size int")
+    width = sum(count_categories(raw, roles.categorical).values()) + len(roles.numeric)
+    projected = cleaning.project_roles(raw, roles)
+    complete = projected.where(cleaning.complete_condition(projected, roles.projected))
+    classes = complete.agg(F.count_distinct(F.col(f"`{roles.label}`")).alias("k")).first()["k"]
+    return spark.createDataFrame(list(enumerate(mlp_layers(width, int(classes)))), "layer int, size int")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,22 +286,22 @@ def stay_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.key_duplicates(raw, "stay_id", "loaded_at")
 
 
-def merge_stay_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-state table: per stay the most recently loaded version, written and returned."""
+def merge_stay_corrections(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge the export into ``current``, the state table of an earlier run; written and returned.
+
+    Per stay the most recently loaded version stays, so merging the same export again changes nothing.
+    """
     raw = read_table(spark, tables_dir, STAYS)
     path = f"{run_dir(spark, 'stays_current')}/current"
-    versions.merge_versions(None, raw, "stay_id", "loaded_at").write.parquet(path)
+    versions.merge_versions(current, raw, "stay_id", "loaded_at").write.parquet(path)
     return read_back(spark, path)
 
 
 def unseen_pending_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categorical values of pending stays that the fitted dictionaries lack."""
-    raw, dicts, cats = _dictionaries(spark, tables_dir)
-    pending = read_table(spark, tables_dir, PENDING)
-    known = F.broadcast(
-        dicts.to_frame(spark).select("column_name", "value")
-    )
-    counts = value_counts(pending, cats).where(F.col("value").isNotNull())
+    """Categorical values of pending stays that no known stay has."""
+    raw, roles = stays_with_roles(spark, tables_dir)
+    known = value_counts(raw, roles.categorical).select("column_name", "value")
+    counts = value_counts(read_table(spark, tables_dir, PENDING), roles.categorical).where(F.col("value").isNotNull())
     return counts.join(known, ["column_name", "value"], "left_anti").select("column_name", "value", F.col("n").cast("long"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulary.sources.tables import as_text
 
+FILE_RECORDS = 20_000
+
 
 def read_delimited(
     spark: SparkSession,
@@ -35,25 +37,27 @@ def read_delimited(
         .option("multiLine", str(multiline).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", "\u0001")  # no text holds it, so only an empty unquoted field is null
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .load(path)
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", file_records: int = FILE_RECORDS) -> None:
     """Write ``df`` as delimited text with a header line.
 
     Null becomes an empty unquoted field; an empty string is written quoted
     so it stays distinct from null. Fields holding the separator, quotes or
-    line breaks are quoted, with quotes doubled.
+    line breaks are quoted, with quotes doubled. A file gets at most
+    ``file_records`` rows, since a reader of multi-line records can't split it.
     """
     (
         as_text(df)
         .write.mode("errorifexists")
         .format("csv")
         .option("header", "true")
+        .option("maxRecordsPerFile", file_records)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')

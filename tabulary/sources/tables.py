@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -30,23 +29,3 @@ def as_text(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input over at least ``min_partitions`` partitions.
-
-    Parsing and model training are CPU-bound per row; an input read as one or
-    two splits (a small file with a single row group) would run them on one
-    core. Inputs that already have enough partitions, as any large table has,
-    are returned unchanged, so this costs nothing at scale.
-
-    A narrow input is repartitioned round-robin and persisted: the persisted
-    copy keeps later filters from being pushed below the repartition (back
-    onto the single input split) and serves every later pass from memory or
-    local disk. Lost blocks are recomputed from the source; the round-robin
-    order is deterministic for a given input order.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
