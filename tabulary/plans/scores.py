@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.operators import metrics
-from tabulary.plans.common import LOS_SCORES, STAY_SCORES, read_back
+from tabulary.plans.common import LOS_SCORES, STAY_SCORES, STAYS, read_back
 from tabulary.sources.tables import read_table
 from tabulary.workspace import run_dir
 
@@ -158,6 +158,20 @@ def r_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _regression(spark, tables_dir).select(RUN, "r2")
 
 
+def los_residuals_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean residual (actual minus predicted stay) and RMSE of each run and site.
+
+    A score's site is that of its stay's latest version; a stay without a site,
+    or without a row, counts under the null site.
+    """
+    sites = read_table(spark, tables_dir, STAYS).groupBy("stay_id").agg(F.max_by("site_code", "loaded_at").alias("site_code"))
+    scored = read_table(spark, tables_dir, LOS_SCORES).where("actual_los is not null and predicted_los is not null")
+    residual = F.col("actual_los") - F.col("predicted_los")
+    return scored.join(sites, "stay_id", "left").groupBy(RUN, "site_code").agg(
+        F.count("*").alias("n"), F.avg(residual).alias("residual_mean"), F.sqrt(F.avg(residual * residual)).alias("rmse")
+    )
+
+
 def run_regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per length-of-stay run: n, RMSE and R squared."""
     return _regression(spark, tables_dir).select(RUN, "n", "rmse", "r2")
@@ -280,6 +294,18 @@ RMSE_SQL = f"SELECT run_id, rmse, n FROM ({REGRESSION_METRICS_SQL})"
 R_SQUARED_SQL = f"SELECT run_id, r2 FROM ({REGRESSION_METRICS_SQL})"
 RUN_REGRESSION_REPORT_SQL = f"SELECT run_id, n, rmse, r2 FROM ({REGRESSION_METRICS_SQL})"
 
+LOS_RESIDUALS_BY_SITE_SQL = """
+WITH site AS (
+  SELECT stay_id, site_code FROM icu_stays
+  QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY loaded_at DESC) = 1
+)
+SELECT run_id, site_code, count(*) AS n, avg(actual_los - predicted_los) AS residual_mean,
+  sqrt(avg((actual_los - predicted_los) ** 2)) AS rmse
+FROM los_scores LEFT JOIN site USING (stay_id)
+WHERE actual_los IS NOT NULL AND predicted_los IS NOT NULL
+GROUP BY run_id, site_code
+"""
+
 RUN_CALIBRATION_SQL = """
 WITH s AS (SELECT DISTINCT score_id, run_id, label, prediction, probability FROM stay_scores)
 SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS n,

@@ -45,6 +45,7 @@ CASES = [
     (scores.rmse, scores.RMSE_SQL),
     (scores.r_squared, scores.R_SQUARED_SQL),
     (scores.run_regression_report, scores.RUN_REGRESSION_REPORT_SQL),
+    (scores.los_residuals_by_site, scores.LOS_RESIDUALS_BY_SITE_SQL),
     (scores.run_calibration, scores.RUN_CALIBRATION_SQL),
 ]
 
