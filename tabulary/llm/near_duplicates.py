@@ -18,6 +18,7 @@ from tabulary.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 ORDERS = 3
+PREFIXES = "doc_id long, n_shingles long, n_shared long, ordering long, token long, n_left long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,10 +67,13 @@ def _set_sizes(size: int) -> Callable[[Batches], Batches]:
 
 
 def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
-    """Prefix tokens of each set under several orders, all of which put unshared shingles first."""
+    """Prefix tokens of each set under several orders, all of which put unshared shingles first.
+
+    ``n_left`` counts the shared shingles from a token to the end of its order.
+    """
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], [], []]
             for doc, n, raw in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "hashes"))):
                 tokens = np.frombuffer(raw, U64)
                 length = n - -(-percent * n // 100) + 1 - (n - len(tokens))
@@ -79,10 +83,9 @@ def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
                     for k, x in enumerate((doc, n, len(tokens), order)):
                         out[k].append(np.full(length, x, np.int64))
                     out[4].append(chosen.view(np.int64))
+                    out[5].append(len(tokens) - np.arange(length))
             if out[0]:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in out], ["doc_id", "n_shingles", "n_shared", "ordering", "token"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], PREFIXES.replace(" long", "").split(", "))
 
     return run
 
@@ -126,11 +129,13 @@ def near_duplicate_groups(
        what remains.
     3. Under each order, each remaining set is compared with two that share a
        prefix token: the one with the fewest shingles of its own, which edited
-       copies have for a centre, and the one of smallest id. That joins large groups of copies without
-       their pairs.
-    4. Sets still in different components become candidates if they share a
-       prefix token under every order, and if their shared shingles could make
-       up the overlap that their sizes ask for; all candidates are compared.
+       copies have for a centre, and the one of smallest id. That joins large
+       groups of copies without their pairs.
+    4. Sets still in different components become candidates if, under every
+       order, they share a prefix token from which enough shared shingles are
+       left in both to make up the overlap that their sizes ask for (the first
+       token that similar sets share is always such a one); all candidates are
+       compared.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bits = bucket_bits(docs)
@@ -148,9 +153,7 @@ def near_duplicate_groups(
             name,
         )
         runs = sets.mapInArrow(_held_runs(bits), RUNS)
-    prefixes = stored(
-        sets.mapInArrow(_prefixes(percent, orders), "doc_id long, n_shingles long, n_shared long, ordering long, token long"), "prefixes"
-    )
+    prefixes = stored(sets.mapInArrow(_prefixes(percent, orders), PREFIXES), "prefixes")
     own = F.col("n_shingles") - F.col("n_shared")
     heads = prefixes.groupBy("ordering", "token").agg(F.min_by("doc_id", own).alias("head"), F.min(own).alias("head_own"), F.min("doc_id").alias("first"))
     stars = prefixes.join(heads, ["ordering", "token"]).groupBy(F.col("doc_id").alias("a"), "ordering").agg(
@@ -165,13 +168,13 @@ def near_duplicate_groups(
     ).drop("node", "component_id")
     mixed = placed.groupBy("ordering", "token").agg(F.min("grouped").alias("least"), F.max("grouped").alias("most")).where("least <> most")
     open_tokens = stored(placed.join(mixed.select("ordering", "token"), ["ordering", "token"]), "open")
-    about = ("doc_id", "n_shingles", "n_shared", "grouped")
+    about = ("doc_id", "n_shingles", "n_left", "grouped")
     left, right = (open_tokens.select("ordering", "token", *[F.col(c).alias(f"{c}_{x}") for c in about]) for x in "ab")
     candidates = (
         left.join(right, ["ordering", "token"])
         .where(
             (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("grouped_a") != F.col("grouped_b"))
-            & ((100 + percent) * F.least("n_shared_a", "n_shared_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+            & ((100 + percent) * F.least("n_left_a", "n_left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
         )
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .agg(F.bit_or(F.expr("shiftleft(1, int(ordering))")).alias("seen"))
