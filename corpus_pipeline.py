@@ -14,7 +14,7 @@ from tabulary.llm.line_chunks import remove_repeated_chunks
 from tabulary.llm.mixing import mix_sources
 from tabulary.llm.near_duplicates import near_duplicate_groups
 from tabulary.llm.quality import good_documents
-from tabulary.llm.storage import stored
+from tabulary.llm.storage import one_row_each, stored
 from tabulary.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each near-duplicate group."""
     firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return one_row_each(docs).join(firsts, "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,6 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring sources to their target weights: a row for each time that a document is taken."""
+    docs = one_row_each(docs)
     taken = mix_sources(docs).where("copies > 0").select(
         "doc_id", "size", "source_size", "target", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     )

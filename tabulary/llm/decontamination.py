@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.llm.storage import stored
+from tabulary.llm.storage import one_row_each, stored
 from tabulary.sources.tables import read_table
 
 WINDOW = 10
@@ -66,7 +66,8 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     ``window`` consecutive item words, or a whole item that has fewer. Returns
     doc_id, n_words, n_hit (words in any occurrence), n_items (items with an
     occurrence), items_sha256 (of their sorted ids, joined by commas) and
-    contaminated. Null texts have no words. Rows without an id are left out.
+    contaminated. Null texts have no words. Rows without an id are left out;
+    of documents that share one, that with the greatest text counts.
 
     The smallest hash among a window's ``gram``-word sequences is its
     fingerprint, which neighbouring windows mostly share. Equal windows have
@@ -77,7 +78,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """
     if not 1 <= gram <= window:
         raise ValueError("a window needs at least as many words as a gram")
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     known = stored(_item_windows(items, window, gram), "windows")
     short = sorted(r[0] for r in known.where(F.col("length") < window).select("length").distinct().collect())
 

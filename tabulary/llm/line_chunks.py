@@ -94,7 +94,8 @@ def remove_repeated_chunks(docs: DataFrame, mean: int = LINES) -> DataFrame:
     remaining text and ``lines_removed``. The occurrence in the smallest doc_id
     stays. Chunks are grouped by their bytes, so equal hashes alone remove
     nothing: where different chunks share a hash, all of them stay. Null texts
-    stay null. Documents without doc_id lose only their own repeats.
+    stay null. Documents without doc_id lose only their own repeats, and rows
+    that share one take nothing from each other.
     """
     free = "_".join(["gone", *docs.columns])  # longer than any column's name, so it clashes with none
     chunks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -88,7 +89,7 @@ def _land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _fly(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop(columns="part").sort_values(["draw", "doc_id"], kind="stable")
+        block = block.drop(columns="part").sort_values(["draw", "doc_id", "size"], kind="stable")
         chance, size = block["chance"].to_numpy(), block["size"].to_numpy()
         chance = cube_flight(chance, size)
         return block.assign(chance=_land(chance, size) if last else chance)
@@ -109,40 +110,37 @@ def mix_sources(
     about ``block`` documents are balanced in parallel; each leaves two
     documents at most, which are balanced again among themselves. The draw
     depends only on ``seed`` and the documents' ids. Rows without a doc_id are
-    left out; sources without words take no words.
+    left out, and rows that share one are drawn each for itself; sources without
+    words take no words.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text")
     sizes = stored(docs.mapInArrow(_count, "doc_id long, source string, size long"), "sizes")
-    targets = stored(source_targets(sizes, weights, most), "targets")
     rate = F.coalesce(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size")), F.lit(0.0))
-    known = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", sizes["source"], "size", "source_size", "target", rate.alias("rate"),
+    targets = stored(
+        source_targets(sizes, weights, most).withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + 1e-12).cast("int")),
+        "targets",
     )
-    known = known.withColumn("whole", F.floor(F.col("rate") + 1e-12).cast("int"))
-    draws = known.select(
+
+    def with_targets(rows: DataFrame) -> DataFrame:
+        return rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+
+    draws = with_targets(sizes).select(
         "doc_id", "source", "size", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")).alias("chance"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
     decided = []
-    schema = "doc_id long, source string, size long, chance double, draw long"
+    open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
     while True:
         largest = draws.groupBy("source").count().agg(F.max("count")).first()[0] or 0
         blocks = -(-largest // block)
         part = F.pmod(F.xxhash64(F.lit(len(decided)), "draw"), F.lit(max(1, blocks)))
-        flown = stored(
-            draws.withColumn("part", part).groupBy("source", "part").applyInPandas(_fly(blocks <= 1), schema),
-            "flown",
-        )
-        open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
-        decided.append(flown.where(F.col("chance") >= 1).select("doc_id"))
+        flown = stored(draws.withColumn("part", part).groupBy("source", "part").applyInPandas(_fly(blocks <= 1), draws.schema), "flown")
+        decided.append(flown.where(~open_))
         if blocks <= 1:
             break
         draws = flown.where(open_)
-    extra = decided[0]
-    for more in decided[1:]:
-        extra = extra.union(more)
-    return known.join(extra.withColumn("extra", F.lit(1)), "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).alias("copies")
+    return with_targets(reduce(DataFrame.union, decided)).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("chance") >= 1).cast("int")).alias("copies")
     )
 
 

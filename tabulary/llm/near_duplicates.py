@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulary.llm.components import components
 from tabulary.llm.packed import CLASS_SHIFT, RUNS, bucket_bits, pack, shared_hashes
-from tabulary.llm.storage import stored
+from tabulary.llm.storage import one_row_each, stored
 from tabulary.llm.words import U64, mix, slices, split_words, windows
 from tabulary.sources.tables import read_table
 
@@ -120,7 +120,8 @@ def near_duplicate_groups(
     their union; a text of fewer than ``size`` words is one n-gram, and a null
     or empty text has none and links with nothing. Returns doc_id, n_shingles
     and component_id, the smallest doc_id reachable by links. Rows without a
-    doc_id are left out; other columns are ignored.
+    doc_id are left out; of rows that share one, that with the greatest text
+    counts. Other columns are ignored.
 
     1. Shingles found in one document only come first in every global order,
        so a document in which they fill the prefix has no partner. What remains
@@ -137,7 +138,7 @@ def near_duplicate_groups(
        token that similar sets share is always such a one); all candidates are
        compared.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     bits = bucket_bits(docs)
     sizes = stored(docs.mapInArrow(_set_sizes(size), "doc_id long, n_shingles long, sum_a long, sum_b long"), "sizes")
     same = sizes.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first"))

@@ -106,7 +106,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     occurs in a document of smaller doc_id; windows are judged on the input.
     Returns doc_id, n_words, n_removed, kept_sha256 and kept_text (the kept
     words joined by one space). Null and empty texts have no words; repeats
-    within one document stay. Rows without a doc_id are left out.
+    within one document stay, also those between rows that share a doc_id. Rows
+    without a doc_id are left out.
 
     Documents first publish short anchors at positions of a difference cover
     only. Two equal windows always have an anchor at the same distance from

@@ -1,8 +1,9 @@
-"""Intermediate tables in the session's shared folder."""
+"""Intermediate tables in the session's shared folder, and one row for each document."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabulary.workspace import run_dir
 
@@ -17,3 +18,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a doc_id; of several with the same one, that with the greatest text.
+
+    Only ids are counted to find repeated ones, so texts are shuffled for these alone.
+    """
+    docs = docs.where("doc_id is not null")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    greatest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        greatest.select("doc_id", "row.*").select(docs.columns)
+    )

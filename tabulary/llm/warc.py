@@ -126,7 +126,8 @@ def resolve_revisits(records: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
     Of the responses with equal digest and length, the one with the smallest
     page_id stays. Payloads under ``least_bytes`` all stay. Revisits that were
     in the input are led to the response that is kept; one whose original is
-    not in the archives stays as it is. Only headers are shuffled by digest,
+    not in the archives stays as it is. Records that repeat both page_id and
+    payload stay alike. Only headers are shuffled by digest,
     and each digest's smallest id is found before the shuffle, so a payload
     that fills a third of the archives is no hot spot.
     """
@@ -134,8 +135,9 @@ def resolve_revisits(records: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
     originals = headers.where("record_type = 'response'").groupBy("payload_digest", "payload_bytes").agg(
         F.min("page_id").alias("original")
     ).where(F.col("payload_bytes") >= least_bytes)
-    repeats = headers.join(originals, ["payload_digest", "payload_bytes"]).where("page_id <> original").select("page_id", "original")
-    return records.join(repeats, "page_id", "left").withColumns({
+    repeats = headers.join(originals, ["payload_digest", "payload_bytes"]).where("page_id <> original")
+    keys = ["page_id", "payload_digest", "payload_bytes"]
+    return records.join(repeats.select(*keys, "original").distinct(), keys, "left").select(*records.columns, "original").withColumns({
         "record_type": F.when(F.col("original").isNotNull(), "revisit").otherwise(F.col("record_type")),
         "refers_to": F.coalesce("original", "refers_to"),
     }).drop("original")

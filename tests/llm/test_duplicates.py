@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulary.llm.components import components
 from tabulary.llm.near_duplicates import near_duplicate_groups
@@ -79,6 +80,15 @@ def test_repeats_match_window_search(spark, rows):
     assert all(r.kept_sha256 == hashlib.sha256(r.kept_text.encode()).hexdigest() for r in found)
 
 
+def test_rows_that_share_an_id(spark, rows):
+    """A repeated row changes no other result; of different texts under one id, the greatest counts."""
+    base = spark.createDataFrame(rows, SCHEMA)
+    again = base.union(base.where("doc_id % 2 = 0")).union(base.where("doc_id % 4 = 1").withColumn("text", F.lit("")))
+    assert set(near_duplicate_groups(again).collect()) == set(near_duplicate_groups(base).collect())
+    assert near_duplicate_groups(again).count() == len(rows)
+    assert set(remove_repeated_passages(again.where("text <> ''")).collect()) == set(remove_repeated_passages(base.where("text <> ''")).collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(none).count() == 0

@@ -46,6 +46,8 @@ def test_repeated_chunks(spark):
     assert found[8].text == "" and found[8].lines_removed == 41
     left = found[1].text.split("\n")
     assert left[:2] == ["first", "second"] and left[-1] == "last" and len(left) < 20
+    twice = remove_repeated_chunks(docs(spark, texts).union(docs(spark, texts))).collect()
+    assert len(twice) == 2 * len(texts) and {(r.doc_id, r.text) for r in twice} == {(k, r.text) for k, r in found.items()}
     assert remove_repeated_chunks(docs(spark, texts).where("false")).count() == 0
 
 

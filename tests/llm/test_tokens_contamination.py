@@ -42,6 +42,7 @@ def test_contamination_matches_window_search(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     bench = spark.createDataFrame(items, "item_id long, text string")
     assert {tuple(r) for r in contaminated_words(docs, bench).collect()} == expected
+    assert sorted(map(tuple, contaminated_words(docs.union(docs), bench.union(bench)).collect())) == sorted(expected)
     assert contaminated_words(docs.where("false"), bench).count() == 0
     assert not contaminated_words(docs, bench.where("false")).where("contaminated").count()
 

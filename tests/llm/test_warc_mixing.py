@@ -23,6 +23,8 @@ def test_archive_round_trip(spark, tmp_path):
         assert (found[p].payload_bytes, found[p].payload_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
         assert (found[p].record_type, found[p].refers_to) == (("revisit", 2) if p == 9 else ("response", None))
         assert bytes(found[p].payload) == (b"" if p == 9 else raw)
+    twice = resolve_revisits(first.union(first)).collect()
+    assert len(twice) == 2 * len(pages) and {r.page_id for r in twice if r.record_type == "revisit"} == {9}
     again = {r.page_id: (r.record_type, r.refers_to) for r in resolve_revisits(read_archive(spark, f"{tmp_path}/b")).collect()}
     assert again == {p: (r.record_type, r.refers_to) for p, r in found.items()}
 
@@ -59,4 +61,5 @@ def test_mix_meets_targets(spark):
     want |= {s: weight[s] * level for s in free}
     assert all(abs(target[s] - want[s]) < 1e-6 * max(1, want[s]) and abs(taken[s] - want[s]) <= 100 for s in size)
     assert set(found) == set(mix_sources(df.repartition(7), block=100).collect())
+    assert mix_sources(df.union(df), block=100).count() == 2 * len(rows)
     assert mix_sources(df.where("false")).count() == 0
