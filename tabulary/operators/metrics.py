@@ -204,7 +204,7 @@ def roc_auc_binned(
         "one", F.lit(1)
     )
     ordered = running_totals(points, group, "score", ["rows", "one"])
-    sizes = points.groupBy(group).agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    sizes = ordered.groupBy(group).agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_d"))
     bin_id = F.when(F.col("_d") <= bins, F.col("one_before")).otherwise(
         F.floor(F.col("rows_before") * F.lit(bins) / F.col("_n"))
     )

@@ -24,38 +24,34 @@ def numeric_quality(
     """Per column: n_rows, n_null, n_sentinel, n_malformed, n_nan, n_negative, n_valid.
 
     n_null + n_sentinel + n_malformed + n_nan + n_valid = n_rows; n_negative
-    counts the valid values below zero. One aggregate row is computed, then
-    turned into one row per column.
+    counts the valid values below zero. Each cell gets one class, and the
+    classes are counted by column, so few rows leave a task. Columns of a table
+    without rows have zeros.
     """
-    parsed = []
+    parsed, classes = [], []
     for i, c in enumerate(columns):
-        text = _c(c).cast("string")
-        parsed += [text.alias(f"t{i}"), F.when(text != F.lit(sentinel), parse_double(text)).alias(f"v{i}")]
-    # Parse once per cell in a projection; the aggregate then only compares.
-    cells = df.select(*parsed)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i in range(len(columns)):
         text, value = F.col(f"t{i}"), F.col(f"v{i}")
-        is_sentinel = text == F.lit(sentinel)
-        aggs += [
-            F.count_if(text.isNull()).alias(f"null_{i}"),
-            F.count_if(is_sentinel).alias(f"sentinel_{i}"),
-            F.count_if(text.isNotNull() & ~is_sentinel & value.isNull()).alias(f"malformed_{i}"),
-            F.count_if(F.isnan(value)).alias(f"nan_{i}"),
-            F.count_if(value < 0).alias(f"negative_{i}"),
-            F.count_if(value.isNotNull() & ~F.isnan(value)).alias(f"valid_{i}"),
-        ]
-    row = cells.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(p).cast("int").alias("position"),
-            F.lit(c).alias("column_name"),
-            F.col("n_rows").cast("long").alias("n_rows"),
-            *[F.col(f"{k}_{i}").cast("long").alias(f"n_{k}") for k in ("null", "sentinel", "malformed", "nan", "negative", "valid")],
+        raw = _c(c).cast("string")
+        parsed += [raw.alias(f"t{i}"), F.when(raw != F.lit(sentinel), parse_double(raw)).alias(f"v{i}")]
+        classes.append(
+            F.when(text.isNull(), "null").when(text == F.lit(sentinel), "sentinel").when(value.isNull(), "malformed")
+            .when(F.isnan(value), "nan").when(value < 0, "negative").otherwise("positive").alias(f"c{i}")
         )
-        for i, (c, p) in enumerate(zip(columns, positions))
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    # Parse once per cell in a projection; the classes then only compare.
+    cells = df.select(*parsed).select(*classes)
+    counts = cells.unpivot([], cells.columns, "cell", "class").groupBy("cell", "class").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(*names: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("class").isin(*names), F.col("n"))), F.lit(0)).cast("long")
+
+    listed = df.sparkSession.createDataFrame(
+        [(f"c{i}", p, c) for i, (c, p) in enumerate(zip(columns, positions))], "cell string, position int, column_name string"
+    )
+    return listed.join(counts, "cell", "left").groupBy("position", "column_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+        *[total(c).alias(f"n_{c}") for c in ("null", "sentinel", "malformed", "nan", "negative")],
+        total("negative", "positive").alias("n_valid"),
+    )
 
 
 def label_balance(projected: DataFrame, raw_label: str, parsed_label: str, complete: Column) -> DataFrame:

@@ -249,10 +249,13 @@ def score_pending_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "score_pending")
     fit_stays_model(spark, tables_dir, f"{out}/job")
     model = PipelineModel.load(f"{out}/job/model")
-    pending = versions.latest_versions(read_table(spark, tables_dir, PENDING), "stay_id", "loaded_at")
+    pending = versions.latest_versions(read_table(spark, tables_dir, PENDING), "stay_id", "loaded_at").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     scored, quarantined = score_rows(model, pending)
     quarantined.write.parquet(f"{out}/quarantine")
     scored.write.parquet(f"{out}/predictions")
+    pending.unpersist()
     return read_back(spark, f"{out}/predictions")
 
 

@@ -9,6 +9,7 @@ usable rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation row per scoring run, written as a table and returned."""
-    scores = _stay_scores(spark, tables_dir, "raw_score", "model")
+    scores = _stay_scores(spark, tables_dir, "raw_score", "model").persist(StorageLevel.MEMORY_AND_DISK)
     usable = metrics.classified(scores)
     conf = metrics.confusion(scores)
     models = scores.groupBy(RUN).agg(F.first("model").alias("model"))
@@ -122,6 +123,7 @@ def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame
         RUN, "model", "n", "auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
         "tp", "fp", "tn", "fn",
     ).write.parquet(path)
+    scores.unpersist()
     return read_back(spark, path)
 
 

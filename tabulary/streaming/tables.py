@@ -46,15 +46,19 @@ def commit(spark: SparkSession, folder: str, batch_id: int, attempt: str, snapsh
     )
 
 
-def committed(spark: SparkSession, folder: str) -> dict[int, tuple[str, bool]]:
-    """Batch id -> (attempt, wrote a snapshot) for every committed batch.
+def committed(spark: SparkSession, folder: str, batches: range | None = None) -> dict[int, tuple[str, bool]]:
+    """Batch id -> (attempt, wrote a snapshot) for every committed batch, or for those of ``batches``.
 
     When a batch was replayed, its attempts hold identical data; the smallest
     attempt id is used so every reader picks the same one. The map has one
     entry per batch.
     """
+    log = f"{folder}/_commits"
+    paths = [log] if batches is None else [f"{log}/batch={b}" for b in batches]
+    if not paths:
+        return {}
     try:
-        rows = spark.read.parquet(f"{folder}/_commits").select("batch", "attempt", "snapshot").collect()
+        rows = spark.read.option("basePath", log).parquet(*paths).select("batch", "attempt", "snapshot").collect()
     except AnalysisException:
         return {}
     out: dict[int, tuple[str, bool]] = {}
@@ -79,10 +83,16 @@ def read_committed(spark: SparkSession, folder: str, part: str, schema: StructTy
 
 
 def state_as_of(
-    spark: SparkSession, table: str, key: str, version: str, schema: StructType, upto: int | None = None
+    spark: SparkSession, table: str, key: str, version: str, schema: StructType, batches: range | None = None
 ) -> DataFrame | None:
-    """The table's state after the committed batches with id <= ``upto`` (None before any)."""
-    marks = {b: v for b, v in committed(spark, table).items() if upto is None or b <= upto}
+    """The table's state after all committed batches, or after the last of ``batches`` (None before any).
+
+    If the first of ``batches`` wrote a snapshot or is batch 0, only their
+    markers are read; otherwise the whole log is searched for a snapshot.
+    """
+    marks = committed(spark, table, batches)
+    if batches and batches[0] > 0 and not marks.get(batches[0], ("", False))[1]:
+        marks = {b: v for b, v in committed(spark, table).items() if b <= batches[-1]}
     if not marks:
         return None
     snaps = [b for b, (_, snap) in marks.items() if snap]
@@ -120,7 +130,7 @@ def upsert_batch(
     latest_versions(rows, key, version).write.parquet(changes_path)
     snapshot = (batch_id + 1) % compact_every == 0
     if snapshot:
-        before = state_as_of(spark, table, key, version, rows.schema, upto=batch_id - 1)
+        before = state_as_of(spark, table, key, version, rows.schema, range(max(0, batch_id - compact_every), batch_id))
         changes = spark.read.schema(rows.schema).parquet(changes_path)
         merged = changes if before is None else latest_versions(before.unionByName(changes), key, version)
         merged.write.parquet(f"{table}/snapshot/v={batch_id}/attempt={attempt}")

@@ -44,6 +44,22 @@ def test_upsert_keeps_newest_version_despite_late_rows(spark):
     assert sorted(tables.committed_batches(spark, f"{out}/table")) == [0, 1, 2]
 
 
+def test_snapshots_build_on_each_other(spark):
+    """Also when the number of batches between snapshots changes."""
+    schema, newest = "k long, loaded_at timestamp, x string", {}
+    table = tempfile.mkdtemp(prefix="snapshots-") + "/table"
+    for batch, every in enumerate([2, 2, 2, 2, 5, 3, 3, 1, 1]):
+        rows = [(k, T0 + dt.timedelta(days=batch * k % 5), f"{k}-{batch * k % 5}") for k in range(1 + batch % 3, 7 + batch)]
+        for k, at, x in rows:
+            newest[k] = max(newest.get(k, (at, x)), (at, x))
+        df = spark.createDataFrame(rows, schema)
+        tables.upsert_batch(df, batch, table, "k", "loaded_at", every)
+        current = tables.read_current(spark, table, "k", "loaded_at", df.schema)
+        assert {r.k: (r.loaded_at, r.x) for r in current.collect()} == newest
+    assert [b for b, (_, snapshot) in sorted(tables.committed(spark, table).items()) if snapshot] == [1, 3, 4, 5, 7, 8]
+    assert list(tables.committed(spark, table, range(3, 5))) == [3, 4]
+
+
 def test_run_metrics_ignore_redelivered_scores(spark):
     schema = "score_id long, run_id string, label double, prediction double"
     batches = [
