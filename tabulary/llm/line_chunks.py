@@ -1,4 +1,4 @@
-"""Removal of multi-line passages that several documents share."""
+"""Removal of passages of lines that several documents share."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from tabulary.llm.words import slices
 from tabulary.sources.tables import read_table
 
 LINES = 4
+#: From this size in bytes on, a single line is a passage of its own.
+LONG = 100
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,26 +41,39 @@ def chunk_lines(lines: list[bytes], mean: int = LINES) -> list[bytes]:
     return chunks
 
 
-def _key(chunk: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(chunk, digest_size=8).digest(), "little", signed=True)
+def _passages(text: bytes, mean: int) -> tuple[list[bytes], list[tuple[int, int, bytes]]]:
+    """The lines of a text, and what is compared of them: first line, line after the last, and a 128-bit hash.
 
-
-def _counts(chunk: bytes) -> bool:
-    """Only chunks of several lines that hold some text are compared."""
-    return b"\n" in chunk and not chunk.isspace()
+    These are chunks of several lines, each two neighbouring lines and long
+    single lines. All lines of a shared run are in shared pairs, wherever the
+    run begins and ends. Blank lines belong to the line before them and are
+    not compared in pairs.
+    """
+    lines = text.split(b"\n")
+    found, at = [], 0
+    for chunk in chunk_lines(lines, mean):
+        end = at + chunk.count(b"\n") + 1
+        if end > at + 1 and not chunk.isspace():
+            found.append((at, end, chunk))
+        at = end
+    filled = [k for k, line in enumerate(lines) if line and not line.isspace()]
+    ends = [*filled[1:], len(lines)]
+    found += [(k, end, lines[k]) for k, end in zip(filled, ends) if len(lines[k]) >= LONG]
+    found += [(k, end, lines[k] + b"\n" + lines[after]) for k, after, end in zip(filled, filled[1:], ends[1:])]
+    return lines, [(k, end, hashlib.blake2b(body, digest_size=16).digest()) for k, end, body in sorted(found)]
 
 
 def _publish(mean: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            ids, keys, bodies = [], [], []
+            ids, hashes = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").cast(pa.binary())):
-                own = {c for c in chunk_lines(text.as_py().split(b"\n"), mean) if _counts(c)}
+                own = {digest for _, _, digest in _passages(text.as_py(), mean)[1]}
                 ids += [doc] * len(own)
-                keys += map(_key, own)
-                bodies += own
+                hashes += own
+            halves = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(bodies, pa.binary())], ["doc_id", "key", "body"]
+                [pa.array(ids, pa.int64()), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], ["doc_id", "key", "rest"]
             )
 
     return run
@@ -69,17 +84,14 @@ def _cut(mean: int, at: int) -> Callable[[Batches], Batches]:
         for batch in slices(batches, "text"):
             texts, removed = [], []
             for text, gone in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.columns[-1].to_pylist()):
-                seen, kept, lost = set(gone or ()), [], 0
-                for chunk in chunk_lines((text or b"").split(b"\n"), mean):
-                    key = _key(chunk) if _counts(chunk) else None
-                    if key in seen:
-                        lost += chunk.count(b"\n") + 1
-                    else:
-                        kept.append(chunk)
-                        if key is not None:
-                            seen.add(key)
-                texts.append(None if text is None else b"\n".join(kept))
-                removed.append(lost)
+                lines, passages = _passages(text or b"", mean)
+                held, seen, lost = set(gone or ()), {}, set()
+                for begin, end, digest in passages:
+                    # A repeat within the text starts after the first occurrence has ended.
+                    if seen.setdefault(digest, end) <= begin or int.from_bytes(digest[:8], "little", signed=True) in held:
+                        lost.update(range(begin, end))
+                texts.append(None if text is None else b"\n".join([line for k, line in enumerate(lines) if k not in lost]))
+                removed.append(len(lost))
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*batch.schema.names[:-1], "lines_removed"])
@@ -88,27 +100,29 @@ def _cut(mean: int, at: int) -> Callable[[Batches], Batches]:
 
 
 def remove_repeated_chunks(docs: DataFrame, mean: int = LINES) -> DataFrame:
-    """Cut multi-line chunks that an earlier document, or the same one before, holds as well.
+    """Cut passages of lines that an earlier document, or the same one before, holds as well.
 
+    A passage is any run of two or more lines with text, or a single line of at
+    least ``LONG`` bytes; chunks of about ``mean`` lines may hold blank ones.
     ``docs`` has doc_id, text and any other columns; all come back, with the
-    remaining text and ``lines_removed``. The occurrence in the smallest doc_id
-    stays. Chunks are grouped by their bytes, so equal hashes alone remove
-    nothing: where different chunks share a hash, all of them stay. Null texts
+    remaining text and ``lines_removed``. Whatever goes stays in the document of
+    smallest doc_id that holds it. Passages are compared by 128-bit hashes, and
+    where different ones share the first half, all of them stay. Null texts
     stay null. Documents without doc_id lose only their own repeats, and rows
     that share one take nothing from each other.
     """
     free = "_".join(["gone", *docs.columns])  # longer than any column's name, so it clashes with none
-    chunks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
-        _publish(mean), "doc_id long, key long, body binary"
+    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
+        _publish(mean), "doc_id long, key long, rest long"
     )
-    bodies = chunks.groupBy("key", "body").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     repeated = stored(
-        bodies.groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count("*").alias("bodies"))
-        .where("n > 1 and bodies = 1").select("key", "first"),
+        passages.groupBy("key")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("rest").alias("low"), F.max("rest").alias("high"))
+        .where("last > first and low = high").select("key", "first"),
         "repeated",
     )
     gone = stored(
-        chunks.select("doc_id", "key").join(repeated, "key").where("doc_id > first")
+        passages.select("doc_id", "key").join(repeated, "key").where("doc_id > first")
         .groupBy("doc_id").agg(F.collect_list("key").alias(free)),
         "gone",
     )

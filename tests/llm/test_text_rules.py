@@ -51,6 +51,18 @@ def test_repeated_chunks(spark):
     assert remove_repeated_chunks(docs(spark, texts).where("false")).count() == 0
 
 
+def test_short_shared_runs(spark):
+    """Shared runs go whole wherever they begin and end; short single lines stay."""
+    long = "a single line that is long enough to be a passage of its own, " * 2
+    texts, expected = [], []
+    for k in range(30):
+        texts += [f"a{k}\nfirst {k}\n\nsecond {k}\nb{k}\nshort", f"c{k}\nfirst {k}\n\nsecond {k}\nd{k}\n{long}{k}", f"e{k}\n{long}{k}\nshort"]
+        expected += [texts[-3], f"c{k}\nd{k}\n{long}{k}", f"e{k}\nshort"]
+    found = {r.doc_id: r for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    assert [found[k].text for k in range(len(texts))] == expected
+    assert [found[k].lines_removed for k in range(3)] == [0, 3, 1]
+
+
 def test_licences(spark):
     mit = "MIT License\n\n" + SENTENCES["mit-grant"].replace(", ", ",\n# ") + ":\n\n" + SENTENCES["mit-condition"] + "."
     bsd = ":\n 1. ".join([SENTENCES["bsd-grant"], SENTENCES["bsd-source"]]) + ".\n 2. " + SENTENCES["bsd-binary"] + "."
