@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,15 +53,51 @@ RULES = [
     (("cc-by-notice",), "CC-BY-4.0"),
 ]
 
-_END = re.compile(r"[.;:!?](?=\s|$)|\n\s*\n")
+#: Lines without a word, such as lone comment marks, end a sentence like blank ones.
+_END = re.compile(r"[.;:!?](?=\s|$)|\n(?:[^\w\n]*\n)+")
 _WORDS = re.compile(r"[a-z0-9]+")
-#: Comment marks and list numbers that stand before a sentence's first word.
-_LEAD = re.compile(r"^(?:(?:\d+|[a-z]) )(?=redistributions|neither)")
-
-
-def normalise(sentence: str) -> str:
-    """Lower-case words and numbers with single spaces, without comment marks, punctuation and list numbers."""
-    return _LEAD.sub("", " ".join(_WORDS.findall(sentence.lower())))
+_GAP = r"[^a-z0-9]+"
+#: A statement ends with its line or its sentence.
+_STOP = r"(?![a-z0-9])(?=[^a-z0-9\n]*+(?:\n|$)|[^a-z0-9\s]*[.;:!?](?:\s|$))"
+#: What may stand between the start of a line or sentence and a statement: comment marks and list numbers.
+_LEAD = re.compile(r"(?:^|\n|[.;:!?]\s)[^a-z0-9]*(?:(?:\d{1,2}|[a-z]|rem|dnl)[^a-z0-9]+)?$")
+#: Every known sentence holds one of these, and most texts hold none.
+MARKS = ("licen", "permi", "redistribut", "warrant")
+
+
+def _pattern(sentence: str) -> str:
+    """Matches the words of a sentence in lower case, whatever stands between them."""
+    return _GAP.join(_WORDS.findall(sentence.lower()))
+
+
+def _starts(text: str, at: int) -> bool:
+    """Whether a line or a sentence starts at this place, comment marks and list numbers aside."""
+    before = text[max(0, at - 100) : at]
+    words = list(_WORDS.finditer(before))
+    # Only the last word can be a list number, so the search begins after the one before it.
+    return not words or bool(_LEAD.search(before, words[-2].end() if len(words) > 1 else 0))
+
+
+def _known() -> tuple[re.Pattern, dict[str, list[tuple[str, re.Pattern]]]]:
+    """First words of all known sentences, and by first word the sentences, longest first."""
+    by_word: dict[str, list[tuple[str, re.Pattern]]] = {}
+    for name, text in sorted(SENTENCES.items(), key=lambda x: -len(x[1])):
+        by_word.setdefault(_WORDS.search(text.lower())[0], []).append((name, re.compile(_pattern(text) + _STOP)))
+    return re.compile(f"(?<![a-z0-9])(?:{'|'.join(by_word)})(?![a-z0-9])"), by_word
+
+
+def find_sentences(text: str, opening: re.Pattern, by_word: dict[str, list[tuple[str, re.Pattern]]]) -> list[tuple[str, int]]:
+    """Known sentences in a text in lower case, in order, with their places."""
+    found, at = [], 0
+    while first := opening.search(text, at):
+        at = first.end()
+        if _starts(text, first.start()):
+            for name, pattern in by_word[first[0]]:
+                if whole := pattern.match(text, first.start()):
+                    found.append((name, first.start()))
+                    at = whole.end()
+                    break
+    return found
 
 
 def match_rules(found: list[str]) -> list[tuple[int, int, str]]:
@@ -79,20 +116,16 @@ def match_rules(found: list[str]) -> list[tuple[int, int, str]]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = {normalise(text): name for name, text in SENTENCES.items()}
-    openings = {text.split()[0] for text in known} | {"1", "2", "3", "a", "b", "c"}
+    known = _known()
     for batch in slices(batches, "text"):
         rows = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            names, places = [], []
-            for k, sentence in enumerate(_END.split(text or "")):
-                first = _WORDS.search(sentence[:200].lower())
-                if first and first[0] not in openings:
-                    continue
-                if name := known.get(normalise(sentence)):
-                    names.append(name)
-                    places.append(k)
-            rows += [(doc, name, places[at], size) for at, size, name in match_rules(names)]
+            text = (text or "").lower()
+            if not any(mark in text for mark in MARKS):
+                continue
+            if found := find_sentences(text, *known):
+                ends = [end.end() for end in _END.finditer(text)]
+                rows += [(doc, name, bisect_right(ends, found[at][1]), size) for at, size, name in match_rules([x for x, _ in found])]
         columns = list(zip(*rows)) or [[], [], [], []]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
@@ -104,8 +137,9 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     """Licences stated in documents (doc_id, text).
 
     Returns a row per statement: doc_id, licence, the number of its first
-    sentence in the text and how many known sentences it has. Line wraps,
-    case, punctuation and comment marks don't matter. Null texts state nothing.
+    sentence in the text and how many known sentences it has. A statement starts
+    and ends with a line or a sentence. Line wraps, case, punctuation and comment
+    marks don't matter. Null texts state nothing.
     """
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
         _scan, "doc_id long, licence string, sentence long, n_sentences long"

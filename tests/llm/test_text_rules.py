@@ -69,3 +69,14 @@ def test_licences(spark):
     texts = [None, "", mit, bsd, "Prose. Licensed under the Apache License, Version 2.0. More.", "They were licensed under the Apache License, Version 2.0."]
     found = {(r.doc_id, r.licence, r.n_sentences) for r in licence_statements(docs(spark, texts)).collect()}
     assert found == {(2, "MIT", 2), (3, "BSD-2-Clause", 3), (4, "Apache-2.0", 1)}
+
+
+def test_licences_at_line_starts(spark):
+    """A statement needs no sentence end before it, only a new line; comment marks don't hide it."""
+    header = ("# Copyright 2020 Foo\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+              "# you may not use this file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n"
+              "#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# " + SENTENCES["as-is-distribution"].replace("software", "software\n#") + ".\n\nimport os\n")
+    texts = [header, "a | b | c |\nLicensed under CC BY-NC 4.0.", "// Released under the MIT License\n// Author: Foo", "It was\nnot licensed under CC BY 4.0.",
+             "One. Two.\nThree\nReleased under the MIT License."]
+    found = {(r.doc_id, r.licence, r.sentence, r.n_sentences) for r in licence_statements(docs(spark, texts)).collect()}
+    assert found == {(0, "Apache-2.0", 1, 4), (1, "CC-BY-NC-4.0", 0, 1), (2, "MIT", 0, 1), (4, "MIT", 2, 1)}
