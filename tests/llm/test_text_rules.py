@@ -80,3 +80,30 @@ def test_licences_at_line_starts(spark):
              "One. Two.\nThree\nReleased under the MIT License."]
     found = {(r.doc_id, r.licence, r.sentence, r.n_sentences) for r in licence_statements(docs(spark, texts)).collect()}
     assert found == {(0, "Apache-2.0", 1, 4), (1, "CC-BY-NC-4.0", 0, 1), (2, "MIT", 0, 1), (4, "MIT", 2, 1)}
+
+
+def test_common_licences(spark):
+    bsd = ".\n * ".join([SENTENCES["bsd-grant"], SENTENCES["bsd-source"], SENTENCES["bsd-binary"], SENTENCES["bsd-names"].replace("<name>", "Google Inc.")])
+    free = "{} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; {}version {} of the License{}."
+    later = ", or\n# (at your option) any later version"
+    cases = {
+        bsd + ".": "BSD-3-Clause",
+        free.format("# Foo", "General Public License", "either ", "2", later): "GPL-2.0-or-later",
+        free.format("# This program", "General Public License", "", "2", ""): "GPL-2.0-only",
+        free.format("# This program", "General Public License", "either ", "3", later): "GPL-3.0-or-later",
+        free.format("# This library", "Lesser General Public License", "either ", "2.1", later): "LGPL-2.1-or-later",
+        free.format("# This program", "Affero General Public License", "either ", "3", later): "AGPL-3.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright": "GPL-2.0-only",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich": "EPL-2.0",
+        "Released under CC0 1.0.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": "GPL-2.0-or-later",
+        "Licensed to the Apache Software Foundation (ASF) under one\n# or more contributor license agreements.  See the NOTICE file\n"
+        "# distributed with this work for additional information.\n# The ASF licenses this file to you under the Apache License, Version 2.0\n"
+        '# (the "License"); you may not use this file except in compliance\n# with the License.': "Apache-2.0",
+        "This project is licensed under the MIT License.": "MIT",
+    }
+    found = [(r.doc_id, r.licence) for r in licence_statements(docs(spark, list(cases))).collect()]
+    assert sorted(found) == list(enumerate(cases.values()))
