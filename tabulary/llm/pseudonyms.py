@@ -22,7 +22,7 @@ ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) \d{3}-\d{4}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-SECRET = r"(?<=\b(?:token|secret|password|api_key) ?= ?\")[^\"\n]{8,200}(?=\")"
+SECRET = r"(?<=\")(?<=\b(?i:token|secret|password|api_key) ?= ?\")[^\"\n]{8,}+(?=\")"
 NUMBERS = r"(?=[\d+(])(?:" + "|".join((DATE, ADDRESS, PHONE, SOCIAL, CARD)) + ")"
 ANY = "|".join((EMAIL, SECRET, NUMBERS))
 
@@ -125,13 +125,22 @@ def _two_numbers(state: Column, key: Column, high: int, low: int) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """A valid date becomes another day of 1900 to 2099; no other text changes. Equal days stay equal in every notation."""
+    """A valid date becomes another day of 1900 to 2099; no other text changes. Equal days stay equal in every notation.
+
+    With slashes the day comes first, or the month where that gives no date. Results
+    read the same way, so that different days never look equal.
+    """
     out = value
-    for shape, layout in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
+    for shape, layout in (
+        (r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d/(?:1[3-9]|[23]\d)/", "MM/dd/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")
+    ):
         day = F.date_diff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         state = F.struct(F.floor(day / LOW).cast("int").alias("a"), F.pmod(day, F.lit(LOW)).alias("b"))
         moved = _two_numbers(state, key, HIGH, LOW)
-        fresh = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved["a"] * LOW + moved["b"]), layout)
+        later = F.date_add(F.lit(FIRST_DAY).cast("date"), moved["a"] * LOW + moved["b"])
+        fresh = F.date_format(later, layout)
+        if layout == "MM/dd/yyyy":
+            fresh = F.when(F.dayofmonth(later) > 12, fresh).otherwise(F.date_format(later, "dd/MM/yyyy"))
         out = F.when(value.rlike(shape), F.coalesce(fresh, value)).otherwise(out)
     return out
 

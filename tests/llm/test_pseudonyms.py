@@ -41,3 +41,21 @@ def test_dates_are_permuted(spark):
     days = [(date(1999, 1, 1) + timedelta(days=k)).isoformat() for k in range(1500)]
     fresh = run(spark, [" ".join(days)])[0].text.split()
     assert len(set(fresh)) == len(days) and all(date(1900, 1, 1) <= date.fromisoformat(x) <= date(2099, 12, 31) for x in fresh)
+
+
+def test_month_first_dates(spark):
+    days = [date(1999, 1, 1) + timedelta(days=k) for k in range(365)]
+    both = run(spark, [" ".join(d.strftime(f) for d in days) for f in ("%d/%m/%Y", "%m/%d/%Y")])
+    first, second = both[0].text.split(), both[1].text.split()
+    for day, a, b in zip(days, first, second):
+        if day.day > 12:
+            assert b in (a, a[3:6] + a[:3] + a[6:]) and b != day.strftime("%m/%d/%Y")
+    assert len({b for day, b in zip(days, second)}) == 365
+
+
+def test_secrets_in_any_case_and_length(spark):
+    long = "eyJhbGci." + "aB3-_x" * 100
+    found = run(spark, ['TOKEN = "9A8B7C6D5E"!!', f'Secret="{long}"', f'token = "{long}" and more'])
+    assert all(r.values_replaced == 1 for r in found.values())
+    assert "9A8B7C6D5E" not in found[0].text and re.fullmatch(r'TOKEN = "\d[A-Z]\d[A-Z]\d[A-Z]\d[A-Z]\d[A-Z]"!!', found[0].text)
+    assert long not in found[1].text and found[1].text[8:-1] == found[2].text[9:-10] and len(found[1].text) == len(long) + 9
