@@ -14,3 +14,11 @@ def test_stages_keep_columns_and_decide(spark, small):
     assert counts[0] > counts[1] >= counts[2] >= counts[3] >= counts[4] > 0
     rows = docs.groupBy("source").agg(F.sum("size").alias("taken"), F.first("target").alias("target")).collect()
     assert sum(r.taken for r in rows) > 0
+
+
+def test_exact_copies_go_whole(spark):
+    """No last line of a copy goes on as a document of its own."""
+    texts = ["\n".join(f"text {k} line {n}" for n in range(2 + k % 9)) + "\n" * (k % 3) for k in range(60)]
+    rows = [(k, text, len(text)) for k, text in enumerate(texts + texts)]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert sorted(tuple(r) for r in left.collect()) == rows[: len(texts)]
