@@ -14,9 +14,16 @@ from tabulary.llm.line_chunks import remove_repeated_chunks
 from tabulary.llm.mixing import mix_sources
 from tabulary.llm.near_duplicates import near_duplicate_groups
 from tabulary.llm.quality import good_documents
-from tabulary.llm.storage import one_row_each, stored
+from tabulary.llm.storage import stored, with_keys
 from tabulary.sources.tables import read_table
 
+KEY = "document_key"
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The same documents with their keys for ids."""
+    return keyed.drop("doc_id").withColumnRenamed(KEY, "doc_id")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
@@ -32,23 +39,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each near-duplicate group."""
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return one_row_each(docs).join(firsts, "doc_id", "left_semi").select(docs.columns)
+    keyed = with_keys(docs, KEY)
+    firsts = near_duplicate_groups(_by_key(keyed)).where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
+    return keyed.join(firsts, KEY, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = contaminated_words(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    keyed = with_keys(docs, KEY)
+    found = contaminated_words(_by_key(keyed), read_table(spark, tables_dir, "benchmark")).where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring sources to their target weights: a row for each time that a document is taken."""
-    docs = one_row_each(docs)
-    taken = mix_sources(docs).where("copies > 0").select(
-        "doc_id", "size", "source_size", "target", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    keyed = with_keys(docs, KEY)
+    taken = mix_sources(_by_key(keyed)).where("copies > 0").select(
+        F.col("doc_id").alias(KEY), "size", "source_size", "target", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     )
-    return docs.join(taken, "doc_id")
+    return keyed.join(taken, KEY).drop(KEY)
 
 
 STAGES = [

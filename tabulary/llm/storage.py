@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder, and one row for each document."""
+"""Intermediate tables in the session's shared folder, and keys for documents."""
 
 from __future__ import annotations
 
@@ -34,3 +34,22 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
         greatest.select("doc_id", "row.*").select(docs.columns)
     )
+
+
+def with_keys(docs: DataFrame, key: str) -> DataFrame:
+    """All rows of ``docs`` that differ in doc_id or text, each with a number of its own in the new column ``key``.
+
+    This is the doc_id, or a hash of doc_id and text from 2**62 on where the
+    doc_id is missing or several rows share it. Of rows equal in both, the one
+    with the greatest other columns stays.
+    """
+    own = F.col("doc_id").cast("long").alias(key)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
+    if repeated.isEmpty():
+        return docs.select("*", own)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    shared = docs.where("doc_id is null").union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    greatest = shared.groupBy("doc_id", "text").agg(F.max(F.struct(F.lit(0), *others)).alias("row")).select("doc_id", "text", "row.*")
+    made = F.xxhash64("doc_id", F.col("text").isNull(), "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)).alias(key)
+    alone = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti")
+    return alone.select(*docs.columns, own).union(greatest.select(*docs.columns, made))
