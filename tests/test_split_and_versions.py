@@ -51,9 +51,9 @@ def test_key_duplicates(spark):
 
 
 def test_null_positions_are_not_confused(spark):
-    # Two rows whose non-null values are equal but sit in different columns.
-    df = spark.createDataFrame([(1, "a", None), (1, None, "a")], "k long, x string, y string")
-    assert key_duplicates(df.withColumn("v", F.lit(1)), "k", "v").first().all_identical is False
+    # Two versions whose non-null values are equal but sit in different columns.
+    df = spark.createDataFrame([(1, 1, "a", None), (1, 2, None, "a")], "k long, v long, x string, y string")
+    assert key_duplicates(df, "k", "v").first().all_identical is False
 
 
 def test_approx_cardinality_exact_for_small_columns(spark):
