@@ -181,6 +181,15 @@ def _search(block: Block, ids: np.ndarray, queries: np.ndarray, bound: np.ndarra
     return found.best(k)
 
 
+def _points(space: Space) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            points = space.project(_dense(batch.column("vector"), len(space.directions) - 1))
+            yield pa.RecordBatch.from_arrays([_packed(points)], ["point"])
+
+    return run
+
+
 def _locate(space: Space, tree: Tree, first: np.ndarray | None) -> Callable[[Batches], Batches]:
     """Cell of each vector; with ``first``, its block: a cell of many vectors has several."""
     width = len(space.directions) - 1
@@ -311,8 +320,8 @@ def nearest_vectors(
 
     space = Space(np.random.default_rng(seed).standard_normal((width + 1, directions)), longest, chi_square_quantile(confidence, directions))
     every = max(1, n // SAMPLE)
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0).select("vector").toArrow()
-    points = space.project(_dense(sample["vector"].combine_chunks(), width)) if sample.num_rows else np.zeros((0, directions))
+    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0).mapInArrow(_points(space), "point binary")
+    points = _unpacked(sample.toArrow()["point"], directions)
     tree = _tree(points, math.ceil(math.log2(min(MAX_CELLS, max(1, n / block_rows)))))
     sizes = np.zeros(len(tree.axis) + 1, np.int64)
     for cell, size in rows.mapInArrow(_locate(space, tree, None), "cell long").groupBy("cell").count().collect():
