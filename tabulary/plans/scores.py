@@ -21,7 +21,7 @@ from tabulary.workspace import run_dir
 RUN = "run_id"
 
 
-def _stay_scores(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+def stay_scores(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Deduplicated stored scores with label, prediction and ``extra`` columns."""
     cols = ["score_id", RUN, "label", "prediction", *extra]
     return metrics.distinct_scores(read_table(spark, tables_dir, STAY_SCORES).select(*cols))
@@ -40,13 +40,13 @@ def _per_run(runs: DataFrame, result: DataFrame, zeros: tuple[str, ...] = ()) ->
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(run_id, actual, predicted, n) for every non-empty cell."""
-    return metrics.confusion(_stay_scores(spark, tables_dir)).select(
+    return metrics.confusion(stay_scores(spark, tables_dir)).select(
         RUN, "actual", "predicted", F.col("n").cast("long")
     )
 
 
 def _class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = _stay_scores(spark, tables_dir)
+    scores = stay_scores(spark, tables_dir)
     return _per_run(_runs(spark, tables_dir), metrics.class_metrics(metrics.confusion(scores)), zeros=("n",))
 
 
@@ -78,18 +78,18 @@ def _binary_counts(runs: DataFrame, scores: DataFrame) -> DataFrame:
 
 def binary_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tp, fp, tn, fn per run with class 0 as the positive class."""
-    counts = _binary_counts(_runs(spark, tables_dir), _stay_scores(spark, tables_dir))
+    counts = _binary_counts(_runs(spark, tables_dir), stay_scores(spark, tables_dir))
     return counts.select(RUN, "positive_label", "tp", "fp", "tn", "fn")
 
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 per run with class 0 positive."""
-    counts = _binary_counts(_runs(spark, tables_dir), _stay_scores(spark, tables_dir))
+    counts = _binary_counts(_runs(spark, tables_dir), stay_scores(spark, tables_dir))
     return metrics.binary_ratios(counts).select(RUN, "positive_label", "accuracy", "precision", "recall", "f1")
 
 
 def _auc(spark: SparkSession, tables_dir: str, binned: bool) -> DataFrame:
-    scores = metrics.classified(_stay_scores(spark, tables_dir, "raw_score"))
+    scores = metrics.classified(stay_scores(spark, tables_dir, "raw_score"))
     result = metrics.roc_auc_binned(scores) if binned else metrics.roc_auc(scores)
     return _per_run(_runs(spark, tables_dir), result, zeros=("n_pos", "n_neg")).select(
         RUN, "auc", "n_pos", "n_neg"
@@ -108,7 +108,7 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation row per scoring run, written as a table and returned."""
-    scores = _stay_scores(spark, tables_dir, "raw_score", "model").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = stay_scores(spark, tables_dir, "raw_score", "model").persist(StorageLevel.MEMORY_AND_DISK)
     usable = metrics.classified(scores)
     conf = metrics.confusion(scores)
     models = scores.groupBy(RUN).agg(F.first("model").alias("model"))
@@ -133,7 +133,7 @@ def run_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
     label 1. Bins are equal-width on [0, 1] (the top bin includes 1.0); rows
     without a label or probability (SVM runs) are left out.
     """
-    rows = _stay_scores(spark, tables_dir, "probability").where(
+    rows = stay_scores(spark, tables_dir, "probability").where(
         F.col("label").isNotNull() & F.col("probability").isNotNull() & ~F.isnan("probability")
     )
     bin_id = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tabulary.plans import learning, scores, stays
+from tabulary.plans import learning, runs, scores, stays
 
 CASES = [
     (stays.row_count, stays.ROW_COUNT_SQL),
@@ -47,6 +47,10 @@ CASES = [
     (scores.run_regression_report, scores.RUN_REGRESSION_REPORT_SQL),
     (scores.los_residuals_by_site, scores.LOS_RESIDUALS_BY_SITE_SQL),
     (scores.run_calibration, scores.RUN_CALIBRATION_SQL),
+    (runs.run_best_threshold, runs.RUN_BEST_THRESHOLD_SQL),
+    (runs.run_subgroup_report, runs.RUN_SUBGROUP_REPORT_SQL),
+    (runs.reconcile_run_labels, runs.RECONCILE_RUN_LABELS_SQL),
+    (runs.paired_run_comparison, runs.PAIRED_RUN_COMPARISON_SQL),
 ]
 
 
