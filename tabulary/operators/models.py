@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +132,15 @@ def class_score(column: str, index: int = 1):
     return vector_to_array(F.col(column))[index]
 
 
+def column_importance(importances: Vector, slots: dict[str, int]) -> dict[str, float]:
+    """Importance of each source column: the sum over its feature slots, which follow in the order of ``slots``."""
+    values, out, first = importances.toArray(), {}, 0
+    for column, n in slots.items():
+        out[column] = float(values[first : first + n].sum())
+        first += n
+    return out
+
+
 def scored_rows(predictions: DataFrame, key: str, label: str, has_probability: bool = True) -> DataFrame:
     """key, label, prediction, raw_score (class 1) and probability (class 1)."""
     probability = class_score("probability") if has_probability else F.lit(None).cast("double")

@@ -18,6 +18,14 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def value_class(text: Column, value: Column, sentinel: str) -> Column:
+    """null, sentinel, malformed, nan, negative or positive, from a cell's text and parsed value."""
+    return (
+        F.when(text.isNull(), "null").when(text == F.lit(sentinel), "sentinel").when(value.isNull(), "malformed")
+        .when(F.isnan(value), "nan").when(value < 0, "negative").otherwise("positive")
+    )
+
+
 def numeric_quality(
     df: DataFrame, columns: list[str], positions: list[int], sentinel: str = DEFAULT_SENTINEL
 ) -> DataFrame:
@@ -33,10 +41,7 @@ def numeric_quality(
         text, value = F.col(f"t{i}"), F.col(f"v{i}")
         raw = _c(c).cast("string")
         parsed += [raw.alias(f"t{i}"), F.when(raw != F.lit(sentinel), parse_double(raw)).alias(f"v{i}")]
-        classes.append(
-            F.when(text.isNull(), "null").when(text == F.lit(sentinel), "sentinel").when(value.isNull(), "malformed")
-            .when(F.isnan(value), "nan").when(value < 0, "negative").otherwise("positive").alias(f"c{i}")
-        )
+        classes.append(value_class(text, value, sentinel).alias(f"c{i}"))
     # Parse once per cell in a projection; the classes then only compare.
     cells = df.select(*parsed).select(*classes)
     counts = cells.unpivot([], cells.columns, "cell", "class").groupBy("cell", "class").agg(F.count(F.lit(1)).alias("n"))

@@ -98,7 +98,8 @@ def assembled_rows(
     return df.select(*cols)
 
 
-def _counts(assembled: DataFrame, label: str, n_raw: int) -> dict[str, int]:
+def side_counts(assembled: DataFrame, label: str, n_raw: int) -> dict[str, int]:
+    """Prepared, training and test rows, rows with a label other than 0 and 1, and different labels."""
     lab = F.col(f"`{label}`")
     row = assembled.agg(
         F.count(F.lit(1)).alias("n_prepared"),
@@ -195,7 +196,7 @@ def run_job(
     try:
         with _step("prepare and count"):
             n_raw = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
-            counts = _counts(assembled, label, n_raw)
+            counts = side_counts(assembled, label, n_raw)
         if binary_labels and not regression and counts["n_other_labels"] > 0:
             raise LabelError(f"{counts['n_other_labels']} prepared rows have a label other than 0 and 1")
         classes = len(prep.label_dictionary.labels[0]) if prep.label_dictionary is not None else 2
@@ -278,7 +279,7 @@ def compare_classifiers(
     label = prep.label_column
     assembled = assembled_rows(prep, raw, nonnegative_copy=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = _counts(assembled, label, 0)
+        counts = side_counts(assembled, label, 0)
         if counts["n_other_labels"] > 0:
             raise LabelError(f"{counts['n_other_labels']} prepared rows have a label other than 0 and 1")
         train = assembled.where(F.col(SIDE) == TRAIN)

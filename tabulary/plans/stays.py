@@ -475,6 +475,8 @@ GROUP BY b.hospital_expire_flag
 STAY_CATEGORY_COLUMNS = _STAY_CATEGORIES
 STAY_NUMERIC_COLUMNS = _STAY_NUMERICS
 STAY_PARSED_COLUMNS = _STAY_PARSED
+STAY_SIDE = _SIDE_SQL
+STAY_NUMBER_PATTERN = _NUMBER
 
 FEATURE_SLOT_NAMES_SQL = f"""
 WITH d AS ({CATEGORY_DICTIONARY_SQL}),

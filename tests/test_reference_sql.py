@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tabulary.plans import learning, runs, scores, stays
+from tabulary.plans import learning, runs, scores, stays, validation
 
 CASES = [
     (stays.row_count, stays.ROW_COUNT_SQL),
@@ -51,6 +51,8 @@ CASES = [
     (runs.run_subgroup_report, runs.RUN_SUBGROUP_REPORT_SQL),
     (runs.reconcile_run_labels, runs.RECONCILE_RUN_LABELS_SQL),
     (runs.paired_run_comparison, runs.PAIRED_RUN_COMPARISON_SQL),
+    (validation.split_subject_overlap, validation.SPLIT_SUBJECT_OVERLAP_SQL),
+    (validation.stays_feature_drift, validation.STAYS_FEATURE_DRIFT_SQL),
 ]
 
 
