@@ -39,12 +39,12 @@ def classified(df: DataFrame, label: str = "label", prediction: str = "predictio
 
 
 def confusion(df: DataFrame, group: str = "run_id", label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """(group, actual, predicted, n) for every non-empty cell."""
-    return (
-        classified(df, label, prediction)
-        .groupBy(_c(group), _c(label).alias("actual"), _c(prediction).alias("predicted"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """(group, actual, predicted, n) for every cell.
+
+    Rows without a label or prediction count 0, so that every group has a cell.
+    """
+    usable = _c(label).isNotNull() & _c(prediction).isNotNull()
+    return df.groupBy(_c(group), _c(label).alias("actual"), _c(prediction).alias("predicted")).agg(F.count_if(usable).alias("n"))
 
 
 def class_metrics(conf: DataFrame, group: str = "run_id") -> DataFrame:
@@ -121,14 +121,14 @@ def binary_ratios(counts: DataFrame, group: str = "run_id") -> DataFrame:
 def score_points(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
     """(group, score, pos, neg): label-1 and label-0 rows per distinct score.
 
-    Rows with a null label, or a null or NaN score, are left out.
+    Rows with another label, or a null or NaN score, count 0 at the score null,
+    so that every group has a point.
     """
     s = _c(score)
-    rows = df.where(_c(label).isNotNull() & s.isNotNull() & ~F.isnan(s))
-    return rows.groupBy(_c(group).alias(group), s.alias("score")).agg(
-        F.count_if(_c(label) == 1.0).cast("long").alias("pos"),
-        F.count_if(_c(label) == 0.0).cast("long").alias("neg"),
-    ).where((F.col("pos") + F.col("neg")) > 0)
+    usable = _c(label).isin(0.0, 1.0) & s.isNotNull() & ~F.isnan(s)
+    return df.groupBy(_c(group).alias(group), F.when(usable, s).alias("score")).agg(
+        F.count_if(usable & (_c(label) == 1.0)).alias("pos"), F.count_if(usable & (_c(label) == 0.0)).alias("neg")
+    )
 
 
 def running_totals(points: DataFrame, group: str, order: str, sums: list[str], partitions: int | None = None) -> DataFrame:
@@ -200,11 +200,10 @@ def roc_auc_binned(
     and each bin counts as one tied score. A group with ``bins`` or fewer
     distinct scores keeps one bin per score, so its result is exact.
     """
-    points = score_points(df, group, score, label).withColumn("rows", F.col("pos") + F.col("neg")).withColumn(
-        "one", F.lit(1)
-    )
+    rows = F.col("pos") + F.col("neg")
+    points = score_points(df, group, score, label).withColumns({"rows": rows, "one": (rows > 0).cast("int")})
     ordered = running_totals(points, group, "score", ["rows", "one"])
-    sizes = ordered.groupBy(group).agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    sizes = ordered.groupBy(group).agg(F.sum("rows").alias("_n"), F.sum("one").alias("_d"))
     bin_id = F.when(F.col("_d") <= bins, F.col("one_before")).otherwise(
         F.floor(F.col("rows_before") * F.lit(bins) / F.col("_n"))
     )
@@ -224,12 +223,11 @@ def regression_metrics(df: DataFrame, group: str = "run_id", actual: str = "actu
     r2 = 1 - sum(e^2) / sum((y - mean y)^2), null for a constant actual or
     no rows. The variance uses Spark's numerically stable central moments.
     """
-    rows = df.where(_c(actual).isNotNull() & _c(predicted).isNotNull())
     e = _c(actual) - _c(predicted)
-    agg = rows.groupBy(_c(group).alias(group)).agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = df.groupBy(_c(group).alias(group)).agg(
+        F.count(e).alias("n"),
         F.avg(e * e).alias("_mse"),
-        F.var_pop(_c(actual)).alias("_var"),
+        F.var_pop(F.when(e.isNotNull(), _c(actual))).alias("_var"),
     )
     return agg.select(
         group,

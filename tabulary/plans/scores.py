@@ -27,27 +27,13 @@ def stay_scores(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return metrics.distinct_scores(read_table(spark, tables_dir, STAY_SCORES).select(*cols))
 
 
-def _runs(spark: SparkSession, tables_dir: str, table: str = STAY_SCORES) -> DataFrame:
-    """Run ids present in a table (copies do not change the set, so no deduplication)."""
-    return read_table(spark, tables_dir, table).select(RUN).distinct()
-
-
-def _per_run(runs: DataFrame, result: DataFrame, zeros: tuple[str, ...] = ()) -> DataFrame:
-    """Every run of ``runs`` with its ``result`` row; ``zeros`` default to 0."""
-    out = runs.join(result, RUN, "left")
-    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zeros})
-
-
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(run_id, actual, predicted, n) for every non-empty cell."""
-    return metrics.confusion(stay_scores(spark, tables_dir)).select(
-        RUN, "actual", "predicted", F.col("n").cast("long")
-    )
+    return metrics.confusion(stay_scores(spark, tables_dir)).where("n > 0")
 
 
 def _class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = stay_scores(spark, tables_dir)
-    return _per_run(_runs(spark, tables_dir), metrics.class_metrics(metrics.confusion(scores)), zeros=("n",))
+    return metrics.class_metrics(metrics.confusion(stay_scores(spark, tables_dir)))
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,40 +56,30 @@ def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _class_metrics(spark, tables_dir).select(RUN, "weighted_f1")
 
 
-def _binary_counts(runs: DataFrame, scores: DataFrame) -> DataFrame:
-    counts = metrics.binary_counts(metrics.confusion(scores))
-    out = _per_run(runs, counts, zeros=("tp", "fp", "tn", "fn"))
-    return out.withColumn("positive_label", F.lit(0.0))
-
-
 def binary_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tp, fp, tn, fn per run with class 0 as the positive class."""
-    counts = _binary_counts(_runs(spark, tables_dir), stay_scores(spark, tables_dir))
-    return counts.select(RUN, "positive_label", "tp", "fp", "tn", "fn")
+    return metrics.binary_counts(metrics.confusion(stay_scores(spark, tables_dir)))
 
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1 per run with class 0 positive."""
-    counts = _binary_counts(_runs(spark, tables_dir), stay_scores(spark, tables_dir))
-    return metrics.binary_ratios(counts).select(RUN, "positive_label", "accuracy", "precision", "recall", "f1")
-
-
-def _auc(spark: SparkSession, tables_dir: str, binned: bool) -> DataFrame:
-    scores = metrics.classified(stay_scores(spark, tables_dir, "raw_score"))
-    result = metrics.roc_auc_binned(scores) if binned else metrics.roc_auc(scores)
-    return _per_run(_runs(spark, tables_dir), result, zeros=("n_pos", "n_neg")).select(
-        RUN, "auc", "n_pos", "n_neg"
-    )
+    return metrics.binary_ratios(binary_counts(spark, tables_dir))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC AUC per run by raw score, class 1 positive, ties counting half."""
-    return _auc(spark, tables_dir, binned=False)
+    return metrics.roc_auc(_ranked(spark, tables_dir))
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC per run with at most 1000 score bins."""
-    return _auc(spark, tables_dir, binned=True)
+    return metrics.roc_auc_binned(_ranked(spark, tables_dir))
+
+
+def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores with raw_score; one without a prediction keeps its run but no label."""
+    scores = stay_scores(spark, tables_dir, "raw_score")
+    return scores.withColumn("label", F.when(F.col("prediction").isNotNull(), F.col("label")))
 
 
 def run_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +123,7 @@ def run_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 def _regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["score_id", RUN, "actual_los", "predicted_los"]
     scores = metrics.distinct_scores(read_table(spark, tables_dir, LOS_SCORES).select(*cols))
-    return _per_run(_runs(spark, tables_dir, LOS_SCORES), metrics.regression_metrics(scores), zeros=("n",))
+    return metrics.regression_metrics(scores)
 
 
 def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
