@@ -138,26 +138,6 @@ def drop_incomplete(projected: DataFrame, columns: list[str] | None = None) -> D
     return projected.where(complete_condition(projected, columns or projected.columns))
 
 
-def incomplete_details(projected: DataFrame, columns: list[str]) -> tuple[Column, Column]:
-    """(first offending column name, number of offending columns) expressions."""
-    flags = bad_flags(projected, columns)
-    first = F.coalesce(*[F.when(f, F.lit(c)) for f, c in zip(flags, columns)], F.lit(None).cast("string"))
-    count = reduce(lambda a, b: a + b, [f.cast("int") for f in flags])
-    return first, count
-
-
-def quarantine_incomplete(projected: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Rows that dropping would remove, with ``first_bad_column`` and ``n_bad_columns``.
-
-    ``columns`` are checked in order; ``keep`` are pass-through columns placed
-    first. Together with :func:`drop_incomplete` this partitions the input.
-    """
-    first, count = incomplete_details(projected, columns)
-    return projected.where(first.isNotNull()).select(
-        *[_c(c) for c in keep], first.alias("first_bad_column"), count.alias("n_bad_columns")
-    )
-
-
 def quarantine_raw(raw: DataFrame, roles: Roles, sentinel: str = DEFAULT_SENTINEL, fill: str = DEFAULT_FILL) -> DataFrame:
     """Raw rows that preparation drops, unchanged, plus ``first_bad_column`` and ``n_bad_columns``.
 

@@ -140,14 +140,3 @@ def column_importance(importances: Vector, slots: dict[str, int]) -> dict[str, f
         first += n
     return out
 
-
-def scored_rows(predictions: DataFrame, key: str, label: str, has_probability: bool = True) -> DataFrame:
-    """key, label, prediction, raw_score (class 1) and probability (class 1)."""
-    probability = class_score("probability") if has_probability else F.lit(None).cast("double")
-    return predictions.select(
-        F.col(f"`{key}`"),
-        F.col(f"`{label}`").cast("double").alias("label"),
-        F.col("prediction").cast("double").alias("prediction"),
-        class_score("rawPrediction").alias("raw_score"),
-        probability.alias("probability"),
-    )

@@ -6,6 +6,9 @@ returned DataFrame does not re-run training when it is consumed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -41,28 +44,26 @@ from tabulary.workspace import run_dir
 SIDE = jobs.SIDE
 
 
-def _prepared(raw: DataFrame, roles: Roles, nonnegative: bool = False) -> tuple[Preparation, DataFrame]:
+@contextmanager
+def _prepared(raw: DataFrame, roles: Roles, nonnegative: bool = False, binary: bool = True) -> Iterator[tuple[Preparation, DataFrame]]:
+    """The fitted preparation and its assembled rows, kept while a model is trained on and applied to them."""
     prep = fit_preparation(raw, roles, nonnegative=nonnegative)
-    return prep, jobs.assembled_rows(prep, raw)
-
-
-def _check_labels(assembled: DataFrame, label: str) -> None:
-    if assembled.where(~F.col(f"`{label}`").isin(0.0, 1.0)).limit(1).count():
-        raise jobs.LabelError("prepared labels must be 0 or 1")
+    assembled = jobs.assembled_rows(prep, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if binary and assembled.where(~F.col(f"`{roles.label}`").isin(0.0, 1.0)).limit(1).count():
+            raise jobs.LabelError("prepared labels must be 0 or 1")
+        yield prep, assembled
+    finally:
+        assembled.unpersist()
 
 
 def _score_classifier(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     raw, roles = stays_with_roles(spark, tables_dir)
-    prep, assembled = _prepared(raw, roles)
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _check_labels(assembled, roles.label)
+    path = f"{run_dir(spark, name)}/scored"
+    with _prepared(raw, roles) as (prep, assembled):
         model = classifier(name, roles.label, prep.width(), 2).fit(assembled.where(F.col(SIDE) == TRAIN))
         predictions = model.transform(assembled.where(F.col(SIDE) == TEST))
-        path = f"{run_dir(spark, name)}/scored"
         jobs.scored_test_rows(predictions, roles.key, roles.label, name, False).drop("model").write.parquet(path)
-    finally:
-        assembled.unpersist()
     return read_back(spark, path)
 
 
@@ -91,33 +92,28 @@ def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_classifier(spark, tables_dir, "mlp_classifier")
 
 
-def _naive_bayes_model(spark: SparkSession, tables_dir: str):
-    raw, roles = stays_with_roles(spark, tables_dir)
-    prep, assembled = _prepared(raw, roles, nonnegative=True)
-    _check_labels(assembled, roles.label)
-    model = naive_bayes_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
-    return prep, assembled, model, roles
-
-
 def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes on the non-negative prepared stays; joint log-likelihoods per class."""
-    prep, assembled, model, roles = _naive_bayes_model(spark, tables_dir)
-    predictions = model.transform(assembled.where(F.col(SIDE) == TEST))
+    raw, roles = stays_with_roles(spark, tables_dir)
     raw_scores = vector_to_array(F.col("rawPrediction"))
     path = f"{run_dir(spark, 'naive_bayes')}/scored"
-    predictions.select(
-        F.col(roles.key),
-        F.col(f"`{roles.label}`").alias("label"),
-        raw_scores[0].alias("raw_0"),
-        raw_scores[1].alias("raw_1"),
-        F.col("prediction"),
-    ).write.parquet(path)
+    with _prepared(raw, roles, nonnegative=True) as (_, assembled):
+        model = naive_bayes_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
+        model.transform(assembled.where(F.col(SIDE) == TEST)).select(
+            F.col(roles.key),
+            F.col(f"`{roles.label}`").alias("label"),
+            raw_scores[0].alias("raw_0"),
+            raw_scores[1].alias("raw_1"),
+            F.col("prediction"),
+        ).write.parquet(path)
     return read_back(spark, path)
 
 
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted log priors and log feature likelihoods per class and slot."""
-    prep, _, model, _ = _naive_bayes_model(spark, tables_dir)
+    raw, roles = stays_with_roles(spark, tables_dir)
+    with _prepared(raw, roles, nonnegative=True) as (_, assembled):
+        model = naive_bayes_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
     pi = model.pi.toArray()
     theta = model.theta.toArray()
     rows = [
@@ -131,8 +127,8 @@ def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logistic_regression_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient per feature slot and the intercept (slot -1)."""
     raw, roles = stays_with_roles(spark, tables_dir)
-    prep, assembled = _prepared(raw, roles)
-    model = logistic_regression_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
+    with _prepared(raw, roles) as (_, assembled):
+        model = logistic_regression_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
     rows = [(-1, float(model.intercept))] + [(j, float(v)) for j, v in enumerate(model.coefficients.toArray())]
     return spark.createDataFrame(rows, "slot int, coefficient double")
 
@@ -152,33 +148,36 @@ def fit_assembler_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out stays with features, prediction and scores of the fitted model."""
+    """Held-out stays with features, prediction and scores of the fitted model, which is saved beside them."""
     raw, roles = stays_with_roles(spark, tables_dir)
     prep = fit_preparation(raw, roles)
-    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key)))
-    fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
-    predictions = fitted.transform(prepared.where(F.col(SIDE) == TEST))
-    path = f"{run_dir(spark, 'score_table')}/scored"
-    predictions.select(
-        F.col(roles.key),
-        F.col(f"`{roles.label}`").alias("label"),
-        vector_to_array(F.col(FEATURES)).alias("features"),
-        F.col("prediction"),
-        class_score("rawPrediction").alias("raw_score"),
-        class_score("probability").alias("probability"),
-    ).write.parquet(path)
-    return read_back(spark, path)
+    out = run_dir(spark, "score_table")
+    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
+        fitted.transform(prepared.where(F.col(SIDE) == TEST)).select(
+            F.col(roles.key),
+            F.col(f"`{roles.label}`").alias("label"),
+            vector_to_array(F.col(FEATURES)).alias("features"),
+            F.col("prediction"),
+            class_score("rawPrediction").alias("raw_score"),
+            class_score("probability").alias("probability"),
+        ).write.parquet(f"{out}/scored")
+    finally:
+        prepared.unpersist()
+    chain(prep.model(), fitted).write().save(f"{out}/model")
+    return read_back(spark, f"{out}/scored")
 
 
 def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net regression of page word counts; scored held-out pages."""
     raw, roles = pages_with_roles(spark, tables_dir, PAGES_REGRESSION)
-    prep, assembled = _prepared(raw, roles)
-    model = linear_regression_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
     path = f"{run_dir(spark, 'linear_regression')}/scored"
-    model.transform(assembled.where(F.col(SIDE) == TEST)).select(
-        F.col(roles.key), F.col(f"`{roles.label}`").alias("label"), F.col("prediction")
-    ).write.parquet(path)
+    with _prepared(raw, roles, binary=False) as (_, assembled):
+        model = linear_regression_preset(roles.label).fit(assembled.where(F.col(SIDE) == TRAIN))
+        model.transform(assembled.where(F.col(SIDE) == TEST)).select(
+            F.col(roles.key), F.col(f"`{roles.label}`").alias("label"), F.col("prediction")
+        ).write.parquet(path)
     return read_back(spark, path)
 
 
@@ -189,7 +188,11 @@ def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disposition_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random forest predicting the recoded discharge disposition; report row."""
+    """Random forest predicting the recoded discharge disposition; report row.
+
+    The label dictionary, in the order of the recoded classes, stands in the
+    metadata of ``n_classes`` under ``values``.
+    """
     raw, roles = stays_with_roles(spark, tables_dir)
     text = as_text(raw)
     disposition_roles = roles.with_label(DISPOSITION, text.columns.index(DISPOSITION))
@@ -197,7 +200,8 @@ def disposition_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         text, disposition_roles, "random_forest", run_dir(spark, "disposition_forest"),
         report="multiclass", recode_label=True, binary_labels=False,
     )
-    return result.report
+    classes = [r.value for r in result.label_dictionary.orderBy("category_index").collect()]
+    return result.report.withMetadata("n_classes", {"values": classes})
 
 
 def fit_stays_model(spark: SparkSession, tables_dir: str, out_dir: str) -> jobs.JobResult:

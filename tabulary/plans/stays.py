@@ -218,13 +218,13 @@ def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def prepare_table(spark: SparkSession, tables_dir: str, drop: bool = True) -> DataFrame:
-    """Prepared stays: category arrays, parsed numerics and label.
+def prepare_table(spark: SparkSession, tables_dir: str, drop: bool = True, nonnegative: bool = False) -> DataFrame:
+    """Prepared stays: category arrays, parsed numerics and label; with ``nonnegative`` numerics below zero become 0.
 
     Each array column's dictionary stands in its schema metadata, under ``values``.
     """
     raw, roles = stays_with_roles(spark, tables_dir)
-    return preparation.prepare_table(raw, roles, drop=drop)[0]
+    return preparation.prepare_table(raw, roles, nonnegative, drop)[0]
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:

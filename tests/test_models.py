@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from tabulary.operators import models
+from tabulary.plans.jobs import scored_test_rows
 
 
 def test_naive_bayes_closed_form(spark):
@@ -36,8 +37,8 @@ def test_presets():
 def test_logistic_prediction_laws(spark):
     rows = [(float(i % 2), Vectors.dense([float(i % 2) + 0.1 * (i % 5), float(i % 3)])) for i in range(60)]
     df = spark.createDataFrame(rows, ["label", "features"])
-    pred = models.scored_rows(models.logistic_regression("label").fit(df).transform(df.withColumn("k", df.label)),
-                              "k", "label")
+    pred = scored_test_rows(models.logistic_regression("label").fit(df).transform(df.withColumn("k", df.label)),
+                            "k", "label", "lr", False)
     for r in pred.collect():
         assert (r.prediction == 1.0) == (r.probability > 0.5)
         assert r.raw_score == pytest.approx(math.log(r.probability / (1 - r.probability)), abs=1e-6)

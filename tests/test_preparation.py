@@ -67,9 +67,9 @@ def test_prepare_table_arrays_sum_to_one(spark):
 
 def test_quarantine_and_drop_partition_the_rows(spark):
     df, roles = _edge(spark)
-    projected = cleaning.project_roles(df, roles)
-    kept = cleaning.drop_incomplete(projected, roles.projected).count()
-    q = cleaning.quarantine_incomplete(projected, roles.projected, keep=["id"]).collect()
+    kept = cleaning.drop_incomplete_raw(df, roles).count()
+    assert kept == cleaning.drop_incomplete(cleaning.project_roles(df, roles)).count()
+    q = cleaning.quarantine_raw(df, roles).collect()
     assert kept + len(q) == len(ROWS)
     assert {r.id: r.first_bad_column for r in q} == {"4": "x", "5": "x", "7": "x"}
 
