@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -51,16 +52,50 @@ def test_repeated_chunks(spark):
     assert remove_repeated_chunks(docs(spark, texts).where("false")).count() == 0
 
 
-def test_short_shared_runs(spark):
-    """Shared runs go whole wherever they begin and end; short single lines stay."""
+def test_common_short_lines_stay(spark):
+    """Closing brackets and the like are no passage; a long line is one wherever it stands, and so is a whole text."""
     long = "a single line that is long enough to be a passage of its own, " * 2
-    texts, expected = [], []
-    for k in range(30):
-        texts += [f"a{k}\nfirst {k}\n\nsecond {k}\nb{k}\nshort", f"c{k}\nfirst {k}\n\nsecond {k}\nd{k}\n{long}{k}", f"e{k}\n{long}{k}\nshort"]
-        expected += [texts[-3], f"c{k}\nd{k}\n{long}{k}", f"e{k}\nshort"]
+    code = [f"def f{k}():\n    if x:\n        return {{{k}:\n    }}\n}}\n" for k in range(40)]
+    texts = code + [f"a\n{long}\nb", f"}}\n}}\n{long}", "short\ntext", "short\ntext", "lone", "lone"]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    expected = {k: (t, 0) for k, t in enumerate(texts)} | {41: ("}\n}", 1), 43: ("", 2)}
+    assert found == expected
+
+
+def test_random_lines_match_a_plain_search(spark):
+    """Made-up texts of shared paragraphs; what goes from one text stays whole in an earlier one."""
+    pick = random.Random(6)
+    lines = ["".join(pick.choices("abc é", k=pick.choice([0, 1, 8, 30, 30, 120]))) for _ in range(400)]
+    shared = [pick.sample(lines, k=pick.randint(5, 30)) for _ in range(15)]
+    texts = []
+    for k in range(150):
+        parts = [pick.choice([pick.choice(shared), [f"{k} {x}" for x in pick.sample(lines, k=5)]]) for _ in range(pick.randint(1, 5))]
+        texts.append("\n".join(line for part in parts for line in part))
+    texts += ["\n".join(["once more " * 9] * 300), "x" * 400_000 + "\n" + texts[0]]
     found = {r.doc_id: r for r in remove_repeated_chunks(docs(spark, texts)).collect()}
-    assert [found[k].text for k in range(len(texts))] == expected
-    assert [found[k].lines_removed for k in range(3)] == [0, 3, 1]
+
+    seen, held_by = {}, {}
+    for k, text in enumerate(texts):
+        chunks, kept = chunk_lines(text.encode().split(b"\n")), []
+        for c, chunk in enumerate(chunks):
+            first = stop = c
+            size = len(chunk.strip())
+            while size < 100 and first:
+                first -= 1
+                size += len(chunks[first].strip())
+            while size < 100 and stop + 1 < len(chunks):
+                stop += 1
+                size += len(chunks[stop].strip())
+            around = (c - first, *chunks[first : stop + 1])
+            if around not in seen:
+                seen[around] = k
+                kept.append(chunk)
+                held_by.setdefault(chunk, []).append(k)
+            else:
+                assert seen[around] in held_by[chunk]
+        assert found[k].text == b"\n".join(kept).decode()
+        assert found[k].lines_removed == sum(c.count(b"\n") + 1 for c in chunks) - sum(c.count(b"\n") + 1 for c in kept)
+    assert sum(r.lines_removed for r in found.values()) > 1000
 
 
 def test_licences(spark):
