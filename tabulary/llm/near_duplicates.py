@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm.components import components
@@ -69,6 +69,8 @@ def _set_sizes(size: int) -> Callable[[Batches], Batches]:
 def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
     """Prefix tokens of each set under several orders, all of which put unshared shingles first.
 
+    The first order follows frequency closely, each further one in steps four
+    times as wide, with shingles of one step in an order of its own.
     ``n_left`` counts the shared shingles from a token to the end of its order.
     """
     def run(batches: Batches) -> Batches:
@@ -79,7 +81,8 @@ def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
                 length = n - -(-percent * n // 100) + 1 - (n - len(tokens))
                 for order in range(orders):
                     keys = mix(tokens & U64((1 << CLASS_SHIFT) - 1) ^ U64(order << 60)) >> U64(8)
-                    chosen = tokens[np.argsort(keys | (tokens >> U64(CLASS_SHIFT) << U64(CLASS_SHIFT)))[:length]]
+                    step = tokens >> U64(CLASS_SHIFT + 2 * order) << U64(CLASS_SHIFT)
+                    chosen = tokens[np.argsort(keys | step)[:length]]
                     for k, x in enumerate((doc, n, len(tokens), order)):
                         out[k].append(np.full(length, x, np.int64))
                     out[4].append(chosen.view(np.int64))
@@ -111,6 +114,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long")
 
 
+def _sharing(pairs: DataFrame, prefixes: DataFrame, orders: int) -> DataFrame:
+    """The pairs that share a prefix token under every order."""
+    def side(x: str) -> DataFrame:
+        return prefixes.select(F.col("doc_id").alias(x), "ordering", "token")
+
+    seen = pairs.join(side("a"), "a").join(side("b"), ["b", "ordering", "token"]).groupBy("a", "b").agg(_orders().alias("seen"))
+    return seen.where(F.col("seen") == (1 << orders) - 1).select("a", "b")
+
+
+def _orders() -> Column:
+    return F.bit_or(F.expr("shiftleft(1, int(ordering))"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, orders: int = ORDERS
 ) -> DataFrame:
@@ -131,7 +147,8 @@ def near_duplicate_groups(
     3. Under each order, each remaining set is compared with two that share a
        prefix token: the one with the fewest shingles of its own, which edited
        copies have for a centre, and the one of smallest id. That joins large
-       groups of copies without their pairs.
+       groups of copies without their pairs. Only pairs that share a prefix
+       token under every order are compared, as all similar ones do.
     4. Sets still in different components become candidates if, under every
        order, they share a prefix token from which enough shared shingles are
        left in both to make up the overlap that their sizes ask for (the first
@@ -161,7 +178,7 @@ def near_duplicate_groups(
         F.explode(F.array(F.min_by("head", "head_own"), F.min("first"))).alias("b")
     )
     stars = stars.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    near = stored(_verified(stars, sets, percent), "near")
+    near = stored(_verified(_sharing(stars, prefixes, orders), sets, percent), "near")
     groups = components(near)
 
     placed = prefixes.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
@@ -178,7 +195,7 @@ def near_duplicate_groups(
             & ((100 + percent) * F.least("n_left_a", "n_left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
         )
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .agg(F.bit_or(F.expr("shiftleft(1, int(ordering))")).alias("seen"))
+        .agg(_orders().alias("seen"))
         .where(F.col("seen") == (1 << orders) - 1)
         .select("a", "b")
     )
