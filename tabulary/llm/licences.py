@@ -139,7 +139,11 @@ for _short, _full, _n, _day in (
         RULES += [((f"{_full} {_n} {_key}", "gpl-warranty"), _licence), ((f"{_full} {_n} {_key}",), _licence)]
 SENTENCES |= {f"title {text}": text for text in TITLES}
 RULES += [((f"title {text}",), licence) for text, licence in TITLES.items()]
-RULES += [((f"notice {licence}",), licence) for licence in NAMES]
+#: What may follow WITH in a licence expression.
+EXCEPTIONS = (
+    "Autoconf-exception-3.0", "Bison-exception-2.2", "Classpath-exception-2.0", "Font-exception-2.0", "GCC-exception-3.1",
+    "Linux-syscall-note", "LLVM-exception", "OpenSSL-exception",
+)
 
 #: Lines without a word, such as lone comment marks, end a sentence like blank ones.
 _END = re.compile(r"[.;:!?](?=\s|$)|\n(?:[^\w\n]*\n)+")
@@ -163,6 +167,10 @@ _NOTICE = re.compile(
     r"(?:spdx license identifier |(?:(?:this|the) (?:[a-z0-9]+ ){1,3}?(?:is|are) )?(?:dual )?(?:licen[sc]ed|released|distributed|published|(?:made )?available)"
     r" under (?:the terms (?:and conditions )?of )?(?:(?:the|an?) )?)".replace(" ", _GAP)
 )
+#: A notice also ends where its sentence goes on with something else.
+_ONWARD = re.compile(rf"{_STOP}|(?![a-z0-9])(?=[^a-z0-9\n]*?(?:,\s|\(|\s-+\s|\sat your option|\sas follows))")
+_EITHER = re.compile(r"either(?: one)?(?: of)?(?: the)? ".replace(" ", _GAP))
+_JOINED = re.compile(r" (or|and|with)(?: (?:the|an?))? ".replace(" ", _GAP))
 _NOTICE_WORDS = ("spdx", "this", "the", "dual", "licensed", "licenced", "released", "distributed", "published", "made", "available")
 
 
@@ -184,17 +192,38 @@ class Catalogue:
             first = _WORDS.search(rest.lower())[0]
             self.by_word.setdefault(first, []).append((name, re.compile(_pattern(rest) + _STOP), rest != text))
         self.names = [
-            (f"notice {licence}", re.compile(f"(?:{'|'.join(sorted(map(_pattern, known), key=len, reverse=True))})(?:{_GAP}licen[sc]e)?{_STOP}"))
+            (licence, re.compile(f"(?:{'|'.join(sorted(map(_pattern, known), key=len, reverse=True))})(?:{_GAP}licen[sc]e)?(?![a-z0-9])"))
             for licence, known in NAMES.items()
         ]
+        self.exceptions = [(name, re.compile(f"{_pattern(name)}(?![a-z0-9])")) for name in EXCEPTIONS]
         self.opening = re.compile(f"(?<![a-z0-9])(?:{'|'.join(self.by_word)})(?![a-z0-9])")
 
+    def expression(self, text: str, at: int) -> tuple[int, str]:
+        """End and text of the longest licence expression here, such as "MIT OR Apache-2.0"; (0, "") if there is none.
+
+        Names joined by "or", "and" or "with" count from left to right; brackets are not told apart.
+        """
+        best, said, known = (0, ""), "", self.names
+        if either := _EITHER.match(text, at):
+            at = either.end()
+        while fits := [(m.end(), name) for name, pattern in known if (m := pattern.match(text, at))]:
+            end, name = max(fits)
+            said += name
+            if _ONWARD.match(text, end):
+                best = end, said
+            if not (joined := _JOINED.match(text, end)):
+                break
+            at, known = joined.end(), self.exceptions if joined[1] == "with" else self.names
+            said += f" {joined[1].upper()} "
+        return best
+
     def longest(self, text: str, word: str, at: int) -> tuple[int, str]:
         """End and name of the longest sentence that begins at this place with this word; (0, "") if there is none."""
         starts = _starts(text, at)
         found = [(m.end(), name) for name, pattern, anywhere in self.by_word[word] if (starts or anywhere) and (m := pattern.match(text, at))]
         if starts and word in _NOTICE_WORDS and (notice := _NOTICE.match(text, at)):
-            found += [(m.end(), name) for name, pattern in self.names if (m := pattern.match(text, notice.end()))]
+            end, licences = self.expression(text, notice.end())
+            found += [(end, f"notice {licences}")] if licences else []
         return max(found, key=lambda x: x[0], default=(0, ""))
 
     def find(self, text: str) -> list[tuple[str, int]]:
@@ -211,12 +240,13 @@ class Catalogue:
 def match_rules(found: list[str]) -> list[tuple[int, int, str]]:
     """Licences stated by a sequence of sentence identifiers: begin, length and licence.
 
-    At each place the longest rule wins, and its sentences belong to no other match.
+    At each place the longest rule wins, and its sentences belong to no other
+    match. A notice names its licences itself.
     """
     out, at = [], 0
     while at < len(found):
         fits = [(len(s), name) for s, name in RULES if tuple(found[at : at + len(s)]) == s]
-        size, name = max(fits, default=(0, ""))
+        size, name = max(fits, default=(1, found[at][7:]) if found[at].startswith("notice ") else (0, ""))
         if size:
             out.append((at, size, name))
         at += max(1, size)
@@ -246,8 +276,13 @@ def licence_statements(docs: DataFrame) -> DataFrame:
 
     Returns a row per statement: doc_id, licence, the number of its first
     sentence in the text and how many known sentences it has. A statement starts
-    and ends with a line or a sentence. Line wraps, case, punctuation and comment
-    marks don't matter. Null texts state nothing.
+    with a line or a sentence. Line wraps, case, punctuation and comment marks
+    don't matter. A notice of several licences gives one row, with an expression
+    such as "MIT OR Apache-2.0" for licence.
+
+    Null and empty texts state nothing. Each row is read on its own, also if its
+    id is missing or repeated, and an empty table gives no rows. Texts are
+    searched whole.
     """
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
         _scan, "doc_id long, licence string, sentence long, n_sentences long"

@@ -142,3 +142,24 @@ def test_common_licences(spark):
     }
     found = [(r.doc_id, r.licence) for r in licence_statements(docs(spark, list(cases))).collect()]
     assert sorted(found) == list(enumerate(cases.values()))
+
+
+def test_licence_expressions(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": "MIT OR Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0-only WITH Linux-syscall-note",
+        "# SPDX-License-Identifier: (GPL-2.0-or-later AND BSD-3-Clause)": "GPL-2.0-or-later AND BSD-3-Clause",
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": "Apache-2.0 OR MIT",
+        "Licensed under the MIT License, see the file LICENSE.": "MIT",
+        "Released under the MIT License (a copy is enclosed) by its authors": "MIT",
+        "Licensed under the MIT License and the terms of the store.": None,
+        "We like the MIT License, and code licensed under Apache 2.0.": None,
+        "Licensed under the MITRE agreement.": None,
+    }
+    texts = docs(spark, list(cases))
+    found = {r.doc_id: r.licence for r in licence_statements(texts).collect()}
+    assert [found.get(k) for k in range(len(cases))] == list(cases.values())
+    assert licence_statements(texts.union(texts)).count() == 2 * len(found)
+    assert licence_statements(texts.where("false")).count() == 0
+    long = docs(spark, ["word and or licensed under " * 40_000 + "\nLicensed under MIT OR ISC."])
+    assert [r.licence for r in licence_statements(long).collect()] == ["MIT OR ISC"]
