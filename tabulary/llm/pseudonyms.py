@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,18 @@ FIRST_DAY, HIGH, LOW = "1900-01-01", 319, 229
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]++(?:\.[\w-]++)+"
 DATE = r"(?<![\w.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?!\w|[.-]\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) \d{3}-\d{4}(?!\w)"
-SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+PHONE = (
+    r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+    r"|(?<![\w.-])[2-9]\d\d([.-])\d{3}\1\d{4}(?!\w|[.-]\d)"
+)
+SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-SECRET = r"(?<=\")(?<=\b(?i:token|secret|password|api_key) ?= ?\")[^\"\n]{8,}+(?=\")"
+#: Secrets stand in quotes after their name, or hold a digit.
+SECRET_NAME = r"(?i:token|secret|passwd|password|pwd|api[_-]?key|(?:access|secret|private)[_-]?key)"
+SECRET = (
+    rf"(?<=\b{SECRET_NAME}[\"']? ?[=:] ?\")[^\"\n]{{8,}}+(?=\")|(?<=\b{SECRET_NAME}[\"']? ?[=:] ?')[^'\n]{{8,}}+(?=')"
+    rf"|(?<=\b{SECRET_NAME} ?[=:] ?)(?![\"' ])(?=[^\s\"',;]*\d)[^\s\"',;]{{8,}}+"
+)
 NUMBERS = r"(?=[\d+(])(?:" + "|".join((DATE, ADDRESS, PHONE, SOCIAL, CARD)) + ")"
 ANY = "|".join((EMAIL, SECRET, NUMBERS))
 
@@ -92,13 +101,17 @@ def _refill(pattern: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
-    """A valid card number becomes another valid one; other long numbers are permuted whole."""
+    """A valid card number becomes another valid one; other long numbers stay.
+
+    Numbers of 13 digits are cards only if they begin with 4, and keep that;
+    most others of this length are book numbers or times.
+    """
     digits = F.regexp_replace(value, "[ -]", "")
-    valid = _with(
-        permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key),
-        lambda body: F.concat(body, F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")),
-    )
-    return _refill(value, F.when(F.pmod(check_sum(digits), F.lit(10)) == 0, valid).otherwise(permuted(digits, key)))
+    kept = F.when(F.length(digits) == 13, 1).otherwise(0)
+    body = F.concat(F.substring(digits, F.lit(1), kept), permuted(F.substring(digits, kept + 1, F.length(digits) - kept - 1), key))
+    valid = _with(body, lambda x: F.concat(x, F.pmod(-check_sum(F.concat(x, F.lit("0"))), F.lit(10)).cast("string")))
+    card = (F.pmod(check_sum(digits), F.lit(10)) == 0) & ((F.length(digits) > 13) | digits.startswith("4"))
+    return F.when(card, _refill(value, valid)).otherwise(value)
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -154,7 +167,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.rlike(whole["date"]), _date(value, key))
         .when(value.rlike(whole["address"]), F.when(octets, _address(value, key)).otherwise(value))
         .when(value.rlike(r"^\d[\d -]{12,}$"), _card(value, key))
-        .when(value.rlike(r"^[+(\d][\d() -]+$"), _refill(value, permuted(F.regexp_replace(value, r"\D", ""), key)))
+        .when(value.rlike(r"^[+(\d][\d() .-]+$"), _refill(value, permuted(F.regexp_replace(value, r"\D", ""), key)))
         .otherwise(permuted(value, key))
     )
 
@@ -163,17 +176,20 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text``; other columns stay, and ``values_replaced`` is added.
 
     E-mail names, network addresses, phone, social security and card numbers,
-    dates and quoted secrets become others of the same format. Card numbers
-    keep a valid check digit, dates stay dates, addresses stay addresses.
-    The replacement is a permutation under ``key``, so equal values stay equal
-    in all documents and different ones differ. Text around them is untouched;
-    null texts stay null with no replacements.
+    dates and named secrets become others of the same format. Only valid ones
+    do: card numbers have and keep a right check digit, dates stay dates,
+    addresses stay addresses. The replacement is a permutation under ``key``,
+    so equal values stay equal in all documents and different ones differ.
+    Text around them is untouched, whatever its length.
+
+    Null texts stay null with no replacements. Each row is treated alone, also
+    if its id is missing or repeated, and an empty table stays empty.
     """
     secret = F.lit(key)
     names = docs.columns
     values, parts, fresh = ("_".join([x, *names]) for x in ("values", "parts", "fresh"))  # clash with no column
-    # Most texts hold neither digits nor "@" or "=", and a search for these costs far less than the patterns.
-    named = F.col("text").contains("@") | F.col("text").contains("=")
+    # Most texts hold neither digits nor "@" or a secret's name, and a search for these costs far less than the patterns.
+    named = F.col("text").contains("@") | F.col("text").rlike(SECRET_NAME)
     found = F.when(named, F.regexp_extract_all("text", F.lit(ANY), 0)).when(
         F.col("text").rlike("[0-9]"), F.regexp_extract_all("text", F.lit(NUMBERS), 0)
     )
@@ -183,12 +199,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         .withColumn(parts, F.when(F.size(values) > 0, F.when(named, F.split("text", ANY, -1)).otherwise(F.split("text", NUMBERS, -1))))
         .withColumn(fresh, F.transform(values, lambda v: pseudonym(v, secret)))
         .withColumn("text", F.when(F.col(parts).isNull(), F.col("text")).otherwise(whole))
-        .withColumn("values_replaced", F.coalesce(F.size(values), F.lit(0)).cast("long"))
+        .withColumn("values_replaced", F.coalesce(F.size(F.filter(F.zip_with(values, fresh, lambda v, f: v != f), lambda x: x)), F.lit(0)).cast("long"))
         .drop(values, parts, fresh)
     )
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """All documents with pseudonyms for personal data, under the session's key or a fixed one for trials."""
-    key = key or spark.conf.get("spark.tabulary.pseudonymKey", "trial key")
+    """All documents with pseudonyms for personal data.
+
+    The key is the session's ``spark.tabulary.pseudonymKey``. Without one, each
+    run makes a random key of its own, so its pseudonyms match no other run's
+    and nobody can undo them.
+    """
+    key = key or spark.conf.get("spark.tabulary.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, tables_dir, "documents"), key).select("doc_id", "text", "values_replaced")
