@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,19 +43,32 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary({model.id_to_piece(k).encode(): int(s) for k, s in zip(plain, scores)}, 2 * int(scores[-1]))
 
 
-def count_one(word: bytes, vocabulary: Vocabulary) -> int:
-    """Tokens on the best path through one word."""
-    longest = max(map(len, vocabulary.pieces), default=1)
-    best = [(0, 0)]
-    for end in range(1, len(word) + 1):
-        score, count = best[end - 1]
-        options = [(score + vocabulary.unknown, -(1 - count))]
-        for begin in range(max(0, end - longest), end):
-            piece = vocabulary.pieces.get(word[begin:end])
-            if piece is not None:
-                options.append((best[begin][0] + piece, best[begin][1] - 1))
-        best.append(max(options))
-    return -best[-1][1]
+class LongWords:
+    """Best paths through single words of any length.
+
+    An automaton lists the pieces that end at each byte, so the work grows with
+    the pieces that a word holds and not with the longest one there is.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.unknown = vocabulary.unknown
+        self.pieces = ahocorasick.Automaton()
+        for piece, score in vocabulary.pieces.items():
+            self.pieces.add_word(piece.decode("latin-1"), (len(piece), score))
+        self.pieces.make_automaton()
+
+    def tokens(self, word: bytes) -> int:
+        """Tokens on the path of the highest score; of equal ones, that with the fewest."""
+        scores, counts = [0], [0]
+        for last, (size, score) in chain(self.pieces.iter(word.decode("latin-1")) if len(self.pieces) else (), [(len(word) - 1, (0, None))]):
+            while len(scores) <= last + 1:
+                scores.append(scores[-1] + self.unknown)
+                counts.append(counts[-1] + 1)
+            if size:
+                total, steps = scores[last + 1 - size] + score, counts[last + 1 - size] + 1
+                if total > scores[last + 1] or total == scores[last + 1] and steps < counts[last + 1]:
+                    scores[last + 1], counts[last + 1] = total, steps
+        return counts[-1]
 
 
 class Trie:
@@ -117,7 +132,7 @@ class Trie:
 def _count(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        trie = Trie(vocabulary)
+        trie, long_words = Trie(vocabulary), None
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -133,7 +148,8 @@ def _count(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
             counts = np.zeros(len(first), np.int64)
             counts[short] = trie.counts(marked, begin, length)
             for k in np.flatnonzero(size > TRIE_BYTES):
-                counts[k] = count_one(WORD_START + words.data[start[k] : start[k] + size[k]].tobytes(), vocabulary)
+                long_words = long_words or LongWords(vocabulary)
+                counts[k] = long_words.tokens(WORD_START + words.data[start[k] : start[k] + size[k]].tobytes())
             total = np.append(0, np.cumsum(counts[same]))[words.offsets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts(), pa.int64()), pa.array(np.diff(total), pa.int64())],

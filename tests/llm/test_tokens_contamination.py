@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabulary.llm.decontamination import contaminated_words
-from tabulary.llm.token_counts import Vocabulary, count_one, count_tokens, document_tokens
+from tabulary.llm.token_counts import Vocabulary, count_tokens, document_tokens
 
 SCHEMA = "doc_id long, text string, items string, start int"
 
@@ -62,18 +62,31 @@ def split_all(word, vocabulary):
     return max(options)
 
 
+def tokens_by_bytes(word, vocabulary):
+    """The same for words of any length, trying every piece at every byte."""
+    best = [(0, 0)]
+    for end in range(1, len(word) + 1):
+        score, count = best[-1]
+        options = [(score + vocabulary.unknown, count - 1)]
+        options += [(best[k][0] + vocabulary.pieces[word[k:end]], best[k][1] - 1) for k in range(max(0, end - 20), end) if word[k:end] in vocabulary.pieces]
+        best.append(max(options))
+    return -best[-1][1]
+
+
 def test_counts_match_all_splits(spark):
     pick = random.Random(9)
     pieces = {"".join(pick.choices("abé▁", k=pick.randint(1, 4))).encode(): -pick.randint(5, 60) for _ in range(40)}
     vocabulary = Vocabulary(pieces, -90)
     texts = [" ".join("".join(pick.choices("abéc", k=pick.randint(1, 7))) for _ in range(30)) for _ in range(10)]
-    texts += [None, "", " ", "ab" * 200 + " ab"]
+    texts += [None, "", " ", "ab" * 200 + " ab", "".join(pick.choices("abéc▁", k=30_000))]
     docs = spark.createDataFrame([(k, t, "clash", 0) for k, t in enumerate(texts)], "doc_id long, text string, n_tokens string, size int")
     found = {r.doc_id: (r.n_words, r.n_tokens) for r in count_tokens(docs, vocabulary).collect()}
     for k, text in enumerate(texts):
         marked = [("▁" + w).encode() for w in (text or "").split()]
-        counts = [-split_all(w, vocabulary)[1] if len(w) < 30 else count_one(w, vocabulary) for w in marked]
+        counts = [-split_all(w, vocabulary)[1] if len(w) < 30 else tokens_by_bytes(w, vocabulary) for w in marked]
         assert found[k] == (len(marked), sum(counts)), k
+    assert count_tokens(docs.where("false"), vocabulary).count() == 0
+    assert count_tokens(docs, Vocabulary({}, -90)).where("doc_id = 0").first().n_tokens == sum(len("▁".encode() + w.encode()) for w in texts[0].split())
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
