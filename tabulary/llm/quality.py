@@ -117,9 +117,9 @@ def _trial(batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         rows = []
         for name, rule in RULES.items():
-            texts = Texts(batch.column("text"))
+            # Splitting the words counts too, as each rule does it anew for the texts that reach it.
             began = time.perf_counter()
-            rejected = int(rule(texts).sum())
+            rejected = int(rule(Texts(batch.column("text"))).sum())
             rows.append((name, time.perf_counter() - began, rejected))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["rule", "seconds", "rejected"])
 
@@ -190,9 +190,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts that are too short or repetitive; those counts
     are reported for every text anyway. Only texts that pass go through the
-    other rules, cheapest rejections first. A null text has no words.
+    other rules, cheapest rejections first. A null text has no words. Each row
+    is judged on its own, also if its id is missing or repeated, and an empty
+    table gives no rows.
     """
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _measure(cascade_order(docs)),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, kept boolean",

@@ -30,6 +30,8 @@ def test_quality_counts(spark):
     assert [k for k, r in sorted(found.items()) if r.kept] == [3, 4, 10]
     assert sorted(r.doc_id for r in good_documents(docs(spark, texts)).collect()) == [3, 4, 10]
     assert quality_report(docs(spark, texts).where("false")).count() == 0
+    again = docs(spark, [texts[3], texts[3], prose * 3000]).selectExpr("int(doc_id / 2) doc_id", "text")
+    assert sorted((r.doc_id, r.n_words, r.kept) for r in quality_report(again).collect()) == [(0, 80, True)] * 2 + [(1, 79 * 3000 + 1, False)]
 
 
 def test_chunks_resist_shifts():
