@@ -13,7 +13,7 @@ from tabulary.llm.decontamination import contaminated_words
 from tabulary.llm.line_chunks import remove_repeated_chunks
 from tabulary.llm.mixing import mix_sources
 from tabulary.llm.near_duplicates import near_duplicate_groups
-from tabulary.llm.quality import good_documents
+from tabulary.llm.quality import LEAST_WORDS, good_documents
 from tabulary.llm.storage import stored, with_keys
 from tabulary.sources.tables import read_table
 
@@ -31,9 +31,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut line passages that earlier documents hold; documents of which nothing is left go."""
+    """Cut line passages that earlier documents hold; documents of which too few words are left go."""
     cut = remove_repeated_chunks(docs)
-    left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    left = cut.where((F.col("lines_removed") == 0) | (words >= LEAST_WORDS))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
