@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm.components import components
@@ -18,7 +19,9 @@ from tabulary.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 ORDERS = 3
-PREFIXES = "doc_id long, n_shingles long, n_shared long, ordering long, token long, n_left long"
+PREFIXES = "doc_id long, n_shingles long, n_shared long, ordering long, token long, n_left long, before array<long>"
+#: Tokens before each prefix token by which repeated finds of a pair are told.
+BEFORE = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,65 +69,76 @@ def _set_sizes(size: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _prefix(tokens: np.ndarray, n: int, percent: int, order: int) -> np.ndarray:
+    """The shared shingles of a set of ``n`` in its prefix under one order.
+
+    All orders put unshared shingles first. The first order follows frequency
+    closely, each further one in steps four times as wide, with shingles of one
+    step in an order of its own.
+    """
+    length = n - -(-percent * n // 100) + 1 - (n - len(tokens))
+    keys = mix(tokens & U64((1 << CLASS_SHIFT) - 1) ^ U64(order << 60)) >> U64(8)
+    step = tokens >> U64(CLASS_SHIFT + 2 * order) << U64(CLASS_SHIFT)
+    return tokens[np.argsort(keys | step)[:length]]
+
+
 def _prefixes(percent: int, orders: int) -> Callable[[Batches], Batches]:
-    """Prefix tokens of each set under several orders, all of which put unshared shingles first.
+    """Prefix tokens of each set under several orders.
 
-    The first order follows frequency closely, each further one in steps four
-    times as wide, with shingles of one step in an order of its own.
-    ``n_left`` counts the shared shingles from a token to the end of its order.
+    ``n_left`` counts the shared shingles from a token to the end of its order,
+    ``before`` lists the last tokens ahead of it under the first order.
     """
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], [], [], [], []]
             for doc, n, raw in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "hashes"))):
                 tokens = np.frombuffer(raw, U64)
-                length = n - -(-percent * n // 100) + 1 - (n - len(tokens))
                 for order in range(orders):
-                    keys = mix(tokens & U64((1 << CLASS_SHIFT) - 1) ^ U64(order << 60)) >> U64(8)
-                    step = tokens >> U64(CLASS_SHIFT + 2 * order) << U64(CLASS_SHIFT)
-                    chosen = tokens[np.argsort(keys | step)[:length]]
+                    chosen = _prefix(tokens, n, percent, order).view(np.int64)
+                    place = np.arange(len(chosen))
+                    size = np.minimum(place, 0 if order else BEFORE)
                     for k, x in enumerate((doc, n, len(tokens), order)):
-                        out[k].append(np.full(length, x, np.int64))
-                    out[4].append(chosen.view(np.int64))
-                    out[5].append(len(tokens) - np.arange(length))
+                        out[k].append(np.full(len(chosen), x, np.int64))
+                    out[4].append(chosen)
+                    out[5].append(len(tokens) - place)
+                    out[6].append(size)
+                    out[7].append(chosen[np.arange(size.sum()) - np.repeat(np.cumsum(size) - place, size)])
             if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], PREFIXES.replace(" long", "").split(", "))
+                *columns, sizes, before = map(np.concatenate, out)
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(before))
+                names = ["doc_id", "n_shingles", "n_shared", "ordering", "token", "n_left", "before"]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], names)
 
     return run
 
 
-def _similar(percent: int) -> Callable[[Batches], Batches]:
+@lru_cache(maxsize=1000)
+def _prefix_sets(raw: bytes, n: int, percent: int, orders: int) -> list[frozenset[int]]:
+    return [frozenset(_prefix(np.frombuffer(raw, U64), n, percent, order).tolist()) for order in range(orders)]
+
+
+def _similar(percent: int, orders: int) -> Callable[[Batches], Batches]:
+    """Compares the pairs that share a prefix token under every order, as all similar ones do."""
+    def similar(left: bytes, right: bytes, n_a: int, n_b: int) -> bool:
+        if any(a.isdisjoint(b) for a, b in zip(_prefix_sets(left, n_a, percent, orders), _prefix_sets(right, n_b, percent, orders))):
+            return False
+        common = len(np.intersect1d(np.frombuffer(left, U64), np.frombuffer(right, U64), assume_unique=True))
+        return 100 * common >= percent * (n_a + n_b - common)
+
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            a, b, n_a, n_b, left, right = (batch.column(c).to_pylist() for c in ("a", "b", "n_a", "n_b", "set_a", "set_b"))
-            keep = []
-            for k in range(len(a)):
-                common = len(np.intersect1d(np.frombuffer(left[k], U64), np.frombuffer(right[k], U64), assume_unique=True))
-                keep.append(100 * common >= percent * (n_a[k] + n_b[k] - common))
+            keep = [similar(*pair) for pair in zip(*(batch.column(c).to_pylist() for c in ("set_a", "set_b", "n_a", "n_b")))]
             chosen = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"])
             yield chosen.filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
     def side(x: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("hashes").alias(f"set_{x}"))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long")
-
-
-def _sharing(pairs: DataFrame, prefixes: DataFrame, orders: int) -> DataFrame:
-    """The pairs that share a prefix token under every order."""
-    def side(x: str) -> DataFrame:
-        return prefixes.select(F.col("doc_id").alias(x), "ordering", "token")
-
-    seen = pairs.join(side("a"), "a").join(side("b"), ["b", "ordering", "token"]).groupBy("a", "b").agg(_orders().alias("seen"))
-    return seen.where(F.col("seen") == (1 << orders) - 1).select("a", "b")
-
-
-def _orders() -> Column:
-    return F.bit_or(F.expr("shiftleft(1, int(ordering))"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent, orders), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -149,11 +163,11 @@ def near_duplicate_groups(
        copies have for a centre, and the one of smallest id. That joins large
        groups of copies without their pairs. Only pairs that share a prefix
        token under every order are compared, as all similar ones do.
-    4. Sets still in different components become candidates if, under every
-       order, they share a prefix token from which enough shared shingles are
+    4. Sets still in different components become candidates if they share a
+       prefix token under the first order from which enough shared shingles are
        left in both to make up the overlap that their sizes ask for (the first
-       token that similar sets share is always such a one); all candidates are
-       compared.
+       token that similar sets share is always such a one). Those that also
+       share a prefix token under all other orders are compared.
     """
     docs = one_row_each(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     bits = bucket_bits(docs)
@@ -178,29 +192,28 @@ def near_duplicate_groups(
         F.explode(F.array(F.min_by("head", "head_own"), F.min("first"))).alias("b")
     )
     stars = stars.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    near = stored(_verified(_sharing(stars, prefixes, orders), sets, percent), "near")
+    near = stored(_verified(stars, sets, percent, orders), "near")
     groups = components(near)
 
-    placed = prefixes.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
+    placed = prefixes.where("ordering = 0").join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
         "grouped", F.coalesce("component_id", "doc_id")
     ).drop("node", "component_id")
-    mixed = placed.groupBy("ordering", "token").agg(F.min("grouped").alias("least"), F.max("grouped").alias("most")).where("least <> most")
-    open_tokens = stored(placed.join(mixed.select("ordering", "token"), ["ordering", "token"]), "open")
-    about = ("doc_id", "n_shingles", "n_left", "grouped")
-    left, right = (open_tokens.select("ordering", "token", *[F.col(c).alias(f"{c}_{x}") for c in about]) for x in "ab")
+    mixed = placed.groupBy("token").agg(F.min("grouped").alias("least"), F.max("grouped").alias("most")).where("least <> most")
+    open_tokens = stored(placed.join(mixed.select("token"), "token"), "open")
+    about = ("doc_id", "n_shingles", "n_left", "grouped", "before")
+    left, right = (open_tokens.select("token", *[F.col(c).alias(f"{c}_{x}") for c in about]) for x in "ab")
     candidates = (
-        left.join(right, ["ordering", "token"])
+        left.join(right, "token")
         .where(
             (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("grouped_a") != F.col("grouped_b"))
             & ((100 + percent) * F.least("n_left_a", "n_left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+            # With a common token before this one, the pair is found there.
+            & ~F.arrays_overlap("before_a", "before_b")
         )
-        .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .agg(_orders().alias("seen"))
-        .where(F.col("seen") == (1 << orders) - 1)
-        .select("a", "b")
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     )
     links = groups.select(F.col("node").alias("a"), F.col("component_id").alias("b"))
-    final = components(links.union(_verified(candidates, sets, percent)).union(copies))
+    final = components(links.union(_verified(candidates, sets, percent, orders)).union(copies))
     return sizes.join(final, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
