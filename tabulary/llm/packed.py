@@ -86,7 +86,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray,
     return np.repeat(np.concatenate(owners), np.concatenate(counts)), np.concatenate(values), bucket
 
 
-def _judge(bits: int, earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _judge(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def of_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, hashes, bucket = _unpack(batches, WIDTH // 8)
         if not len(owners):
@@ -96,12 +96,8 @@ def _judge(bits: int, earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         size = np.diff(np.append(first, len(hashes)))
         least = np.minimum.reduceat(owners, first)
-        if earlier:
-            chosen = owners > np.repeat(least, size)
-            rank = np.zeros(len(first), U64)
-        else:
-            chosen = np.repeat(np.maximum.reduceat(owners, first) != least, size)
-            rank = np.minimum(np.floor(4 * np.log2(size)), 255).astype(U64)
+        chosen = np.repeat(np.maximum.reduceat(owners, first) != least, size)
+        rank = np.minimum(np.floor(4 * np.log2(size)), 255).astype(U64)
         hashes = (hashes << U64(bits)) | U64(bucket) | np.repeat(rank << U64(CLASS_SHIFT), size)
         owners, hashes = owners[chosen], hashes[chosen]
         order = np.argsort(owners, kind="stable")
@@ -132,16 +128,14 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def shared_hashes(runs: DataFrame, bits: int, earlier: bool = False) -> DataFrame:
+def shared_hashes(runs: DataFrame, bits: int) -> DataFrame:
     """Per document, which of its hashes occur in another document too.
 
     ``runs`` holds rows made by ``pack``. Returns doc_id and hashes, packed
     64-bit values: the hash's ``identity`` and, in the top byte, a class that
     rises with the number of occurrences, so that sorting puts rare hashes
-    first. With ``earlier``, only hashes that also occur in a document of
-    smaller id are returned, and the top byte is zero. Documents without any
-    such hash have no row.
+    first. Documents without any such hash have no row.
     """
     buckets = 1 << bits
-    judged = runs.repartitionById(buckets, F.col("bucket")).mapInArrow(_judge(bits, earlier), RUNS)
+    judged = runs.repartitionById(buckets, F.col("bucket")).mapInArrow(_judge(bits), RUNS)
     return judged.repartitionById(buckets, F.col("bucket")).mapInArrow(_gather, "doc_id long, hashes binary")

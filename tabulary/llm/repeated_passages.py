@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulary.llm.packed import CLASS_SHIFT, RUNS, bucket_bits, identity, pack, shared_hashes
 from tabulary.llm.storage import stored
-from tabulary.llm.words import U64, Words, covered, slices, split_words, windows
+from tabulary.llm.words import U64, Words, covered, mix, slices, split_words, windows
 from tabulary.sources.tables import read_table
 
 WINDOW = 13
@@ -48,42 +48,45 @@ def _anchor_runs(window: int, bits: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _held(batch: pa.RecordBatch, text: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values are among the packed hashes that came with their text."""
+def _held(known: list[np.ndarray | None], text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are among the hashes known for their text."""
     out = np.zeros(len(values), bool)
-    edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
-    for row, raw in enumerate(batch.column("hashes")):
-        if raw.is_valid:
-            known = np.frombuffer(raw.as_buffer(), U64) & U64((1 << CLASS_SHIFT) - 1)
+    edges = np.searchsorted(text, np.arange(len(known) + 1))
+    for row, hashes in enumerate(known):
+        if hashes is not None:
             part = slice(edges[row], edges[row + 1])
-            out[part] = np.isin(values[part], known)
+            out[part] = np.isin(values[part], hashes)
     return out
 
 
-def _window_runs(window: int, bits: int) -> Callable[[Batches], Batches]:
-    """Windows that hold a shared anchor: only these can occur in another document."""
+def _open_windows(window: int, bits: int) -> Callable[[Batches], Batches]:
+    """Windows that hold a shared anchor, under two hashes: only these can occur in another document."""
     def run(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             at, text, hashes = _anchors(words, window)
-            hit = at[_held(batch, text, identity(hashes, bits))]
+            shared = [np.frombuffer(x.as_buffer(), U64) & U64((1 << CLASS_SHIFT) - 1) for x in batch.column("hashes")]
+            hit = at[_held(shared, text, identity(hashes, bits))]
             near = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(near, np.maximum(hit - PERIOD + 1, 0), 1)
             np.add.at(near, hit + 1, -1)
             start, text, _ = _places(words, window)
             open_ = np.cumsum(near)[start] > 0
-            if open_.any():
-                yield pack(batch.column("doc_id").to_numpy()[text[open_]], windows(words.hashes, window)[start[open_]], bits)
+            both = [windows(h, window)[start[open_]].view(np.int64) for h in (words.hashes, mix(words.hashes ^ U64(1)))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column("doc_id").to_numpy()[text[open_]]), *map(pa.array, both)], ["doc_id", "hash", "second"]
+            )
 
     return run
 
 
-def _clean(window: int, bits: int) -> Callable[[Batches], Batches]:
+def _clean(window: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             start, text, _ = _places(words, window)
-            repeated = _held(batch, text, identity(windows(words.hashes, window)[start], bits))
+            known = [x.values.to_numpy().view(U64) if x.is_valid else None for x in batch.column("hashes")]
+            repeated = _held(known, text, windows(words.hashes, window)[start])
             gone = covered(start[repeated], window, len(words.hashes))
             data, texts = words.data.tobytes(), []
             for a, b in zip(words.offsets[:-1], words.offsets[1:]):
@@ -112,17 +115,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Documents first publish short anchors at positions of a difference cover
     only. Two equal windows always have an anchor at the same distance from
     their starts, whatever their positions, so a window without a shared anchor
-    is unique. The others are then compared whole.
+    is unique. The others are compared whole, by 128 bits of hash: the smallest
+    doc_id of each is found before rows are shuffled, so that a passage in very
+    many documents costs no task more than others.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bits = bucket_bits(docs)
     anchors = stored(shared_hashes(docs.mapInArrow(_anchor_runs(window, bits), RUNS), bits), "anchors")
-    runs = docs.join(anchors, "doc_id").mapInArrow(_window_runs(window, bits), RUNS)
-    repeated = stored(shared_hashes(runs, bits, earlier=True), "repeated")
+    found = docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second long")
+    first = found.groupBy("hash", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = found.join(first, ["hash", "second"]).where("doc_id > first")
+    repeated = stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "repeated")
     return docs.join(repeated, "doc_id", "left").mapInArrow(
-        _clean(window, bits), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
+        _clean(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
 
 
