@@ -72,9 +72,11 @@ def _open_windows(window: int, bits: int) -> Callable[[Batches], Batches]:
             np.add.at(near, hit + 1, -1)
             start, text, _ = _places(words, window)
             open_ = np.cumsum(near)[start] > 0
-            both = [windows(h, window)[start[open_]].view(np.int64) for h in (words.hashes, mix(words.hashes ^ U64(1)))]
+            first, second = (windows(h, window)[start[open_]] for h in (words.hashes, mix(words.hashes ^ U64(1))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc_id").to_numpy()[text[open_]]), *map(pa.array, both)], ["doc_id", "hash", "second"]
+                [pa.array(batch.column("doc_id").to_numpy()[text[open_]]), pa.array(first.view(np.int64)),
+                 pa.array((second >> U64(32)).astype(np.uint32).view(np.int32))],
+                ["doc_id", "hash", "second"],
             )
 
     return run
@@ -115,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Documents first publish short anchors at positions of a difference cover
     only. Two equal windows always have an anchor at the same distance from
     their starts, whatever their positions, so a window without a shared anchor
-    is unique. The others are compared whole, by 128 bits of hash: the smallest
+    is unique. The others are compared whole, by 96 bits of hash: the smallest
     doc_id of each is found before rows are shuffled, so that a passage in very
     many documents costs no task more than others.
     """
@@ -124,7 +126,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bits = bucket_bits(docs)
     anchors = stored(shared_hashes(docs.mapInArrow(_anchor_runs(window, bits), RUNS), bits), "anchors")
-    found = docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second long")
+    found = docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second int")
     first = found.groupBy("hash", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(first, ["hash", "second"]).where("doc_id > first")
     repeated = stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "repeated")
