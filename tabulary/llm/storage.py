@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from tabulary.workspace import run_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the reading task, and
-    Spark plans later joins with the table's real size.
+    Spark plans later joins with the table's real size. Shuffle files of the
+    write are removed as soon as it ends, since later steps read the table.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
