@@ -126,7 +126,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bits = bucket_bits(docs)
     anchors = stored(shared_hashes(docs.mapInArrow(_anchor_runs(window, bits), RUNS), bits), "anchors")
-    found = docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second int")
+    found = stored(
+        docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second int"), "windows"
+    )
     first = found.groupBy("hash", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(first, ["hash", "second"]).where("doc_id > first")
     repeated = stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "repeated")
