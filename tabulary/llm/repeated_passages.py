@@ -129,7 +129,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     found = stored(
         docs.join(anchors, "doc_id").mapInArrow(_open_windows(window, bits), "doc_id long, hash long, second int"), "windows"
     )
-    first = found.groupBy("hash", "second").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = found.groupBy("hash", "second").agg(F.min("doc_id").alias("first"))
     later = found.join(first, ["hash", "second"]).where("doc_id > first")
     repeated = stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "repeated")
     return docs.join(repeated, "doc_id", "left").mapInArrow(
