@@ -191,6 +191,35 @@ def roc_auc(df: DataFrame, group: str = "run_id", score: str = "raw_score", labe
     return _auc_from_ordered(ordered, group)
 
 
+def auc_intervals(
+    df: DataFrame, group: str = "run_id", score: str = "raw_score", label: str = "label", width: float = 1.96
+) -> DataFrame:
+    """AUC per group with its standard error (DeLong) and an interval of ``width`` errors to either side.
+
+    A label-1 row is placed by the share of label-0 rows below it, a label-0
+    row by the share of label-1 rows above it, ties counting one half. The
+    error follows from the sample variances of both. It is null if a class has
+    fewer than two rows. Groups without a usable row are left out. Returns
+    (group, n_pos, n_neg, auc, std_error, lower, upper).
+    """
+    ordered = running_totals(score_points(df, group, score, label), group, "score", ["pos", "neg"])
+    placed = ordered.join(_auc_from_ordered(ordered, group).where("n_pos + n_neg > 0"), group)
+    below = F.try_divide(F.col("neg_before") + F.col("neg") / 2.0, F.col("n_neg").cast("double"))
+    above = F.try_divide(F.col("n_pos") - F.col("pos_before") - F.col("pos") / 2.0, F.col("n_pos").cast("double"))
+
+    def mean_error(rows: str, place: Column, n: str) -> Column:
+        squares = F.sum(F.col(rows) * (place - F.col("auc")) ** 2)
+        return F.try_divide(squares, (F.col(n) * (F.col(n) - 1)).cast("double"))
+
+    error, auc = F.col("std_error"), F.col("auc")
+    return placed.groupBy(group, "n_pos", "n_neg", "auc").agg(
+        F.sqrt(mean_error("pos", below, "n_pos") + mean_error("neg", above, "n_neg")).alias("std_error")
+    ).select(
+        "*", F.when(error.isNotNull(), F.greatest(auc - width * error, F.lit(0.0))).alias("lower"),
+        F.when(error.isNotNull(), F.least(auc + width * error, F.lit(1.0))).alias("upper"),
+    )
+
+
 def roc_auc_binned(
     df: DataFrame, group: str = "run_id", score: str = "raw_score", label: str = "label", bins: int = 1000
 ) -> DataFrame:

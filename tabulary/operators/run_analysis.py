@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.operators import metrics
+from tabulary.operators.split import TEST, TRAIN
+
+SIDES = (TRAIN, TEST)
 
 
 def _f1(hits: Column, flagged: Column, positives: Column) -> Column:
@@ -99,6 +102,28 @@ def label_changes(df: DataFrame, group: str = "run_id") -> DataFrame:
     )
 
 
+def side_quality(df: DataFrame, group: str = "run_id") -> DataFrame:
+    """Quality of each group on its training and its held-out rows.
+
+    ``side`` is ``train`` or ``test``; rows with any other or none are only
+    counted, as n_unlogged. Rows without a label are left out. Accuracy is null
+    without rows on a side, AUC without both classes there. Returns (group,
+    model, n_train, n_test, n_unlogged, accuracy_train, accuracy_test,
+    auc_train, auc_test).
+    """
+    df = df.where("label is not null")
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    known = F.coalesce(F.col("side").isin(*SIDES), F.lit(False))
+    counts = df.groupBy(group).agg(
+        F.max("model").alias("model"),
+        *[F.count_if(F.col("side") == s).alias(f"n_{s}") for s in SIDES], F.count_if(~known).alias("n_unlogged"),
+        *[F.avg(F.when(F.col("side") == s, right)).alias(f"accuracy_{s}") for s in SIDES],
+    )
+    cells = df.where(known).select(F.struct(group, "side").alias("cell"), "raw_score", "label")
+    auc = metrics.roc_auc(cells, "cell").groupBy(f"cell.{group}").pivot("cell.side", list(SIDES)).agg(F.first("auc"))
+    return counts.join(auc.withColumnsRenamed({s: f"auc_{s}" for s in SIDES}), group, "left")
+
+
 def paired_outcomes(df: DataFrame, unit: str, group: str = "run_id") -> DataFrame:
     """Right and wrong answers of every two groups on the units that both have answered.
 

@@ -27,3 +27,20 @@ def merge_versions(current: DataFrame | None, updates: DataFrame, key: str, vers
     """Upsert ``updates`` into ``current``: the newer version of each key wins."""
     combined = updates if current is None else current.unionByName(updates)
     return latest_versions(combined, key, version)
+
+
+def version_changes(df: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
+    """What each version of a key changed against the one before it.
+
+    Returns (key, version, column_name, old_value, new_value), a row for each
+    of ``columns`` whose values differ; a change from or to null counts.
+    Repeated copies of a row are equal to their neighbour and change nothing.
+    """
+    w = Window.partitionBy(F.col(f"`{key}`")).orderBy(F.col(f"`{version}`"))
+    now = F.struct(*[F.col(f"`{c}`") for c in columns])
+    pairs = df.select(F.col(f"`{key}`"), F.col(f"`{version}`"), now.alias("_new"), F.lag(now).over(w).alias("_old"))
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_old")[c].alias("old_value"), F.col("_new")[c].alias("new_value")) for c in columns
+    ])
+    changed = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
+    return pairs.where(F.col("_old").isNotNull()).select(F.col(f"`{key}`"), F.col(f"`{version}`"), F.inline(changed))

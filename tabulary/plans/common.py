@@ -11,6 +11,7 @@ STAYS = "icu_stays"
 PENDING = "pending_stays"
 PAGES = "web_pages"
 STAY_SCORES = "stay_scores"
+RUN_SPLITS = "run_splits"
 LOS_SCORES = "los_scores"
 LAYOUTS = "layouts"
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions.parsing import parse_numeric
-from tabulary.operators import run_analysis
+from tabulary.operators import metrics, run_analysis
 from tabulary.operators.versions import latest_versions
-from tabulary.plans.common import STAY_SCORES, STAYS, read_back, stays_with_roles
+from tabulary.plans.common import RUN_SPLITS, STAY_SCORES, STAYS, read_back, stays_with_roles
 from tabulary.plans.scores import RUN, stay_scores
 from tabulary.plans.stays import CAST_NUMERIC_SQL, STAY_CATEGORY_COLUMNS
 from tabulary.sources.tables import read_table
@@ -59,6 +59,17 @@ def paired_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_analysis.paired_outcomes(scores.groupBy(RUN, "stay_id").agg(right.alias("right")), "stay_id")
 
 
+def run_auc_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of each run with its 95% confidence interval, to tell real differences from chance."""
+    return metrics.auc_intervals(stay_scores(spark, tables_dir, "raw_score"))
+
+
+def run_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each run on the stays that it was trained on and on the others, to expose overfitting."""
+    sides = read_table(spark, tables_dir, RUN_SPLITS).select(RUN, "stay_id", "side").distinct()
+    return run_analysis.side_quality(stay_scores(spark, tables_dir, "stay_id", "model", "raw_score").join(sides, [RUN, "stay_id"], "left"))
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, over
 # the tables registered as views under their own names.
 
@@ -152,3 +163,41 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_common,
 FROM s a JOIN s b ON a.stay_id = b.stay_id AND a.run_id < b.run_id
 GROUP BY ALL
 """
+
+RUN_AUC_INTERVALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT score_id, run_id, label, raw_score FROM stay_scores
+  WHERE label IN (0, 1) AND raw_score IS NOT NULL AND NOT isnan(raw_score)
+),
+duels AS (
+  SELECT run_id, a.score_id AS winner, b.score_id AS loser, CAST(a.raw_score > b.raw_score AS DOUBLE) + (a.raw_score = b.raw_score)::INT / 2 AS won
+  FROM s a JOIN s b USING (run_id) WHERE a.label = 1 AND b.label = 0
+),
+v AS (SELECT run_id, avg(v) AS auc, var_samp(v) AS spread FROM (SELECT run_id, avg(won) AS v FROM duels GROUP BY run_id, winner) GROUP BY run_id),
+w AS (SELECT run_id, var_samp(w) AS spread FROM (SELECT run_id, avg(won) AS w FROM duels GROUP BY run_id, loser) GROUP BY run_id),
+n AS (SELECT run_id, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg FROM s GROUP BY run_id)
+SELECT run_id, n_pos, n_neg, auc, sqrt(v.spread / n_pos + w.spread / n_neg) AS std_error,
+  CASE WHEN std_error IS NOT NULL THEN greatest(auc - 1.96 * std_error, 0) END AS lower,
+  CASE WHEN std_error IS NOT NULL THEN least(auc + 1.96 * std_error, 1) END AS upper
+FROM n LEFT JOIN v USING (run_id) LEFT JOIN w USING (run_id)
+"""
+
+RUN_HOLDOUT_COMPARISON_SQL = """
+WITH s AS (
+  SELECT DISTINCT score_id, run_id, model, label, prediction, nullif(raw_score, 'nan') AS raw_score, side
+  FROM stay_scores LEFT JOIN (SELECT DISTINCT run_id, stay_id, side FROM run_splits) USING (run_id, stay_id)
+  WHERE label IS NOT NULL
+),
+wins AS (
+  SELECT run_id, side, avg(CASE WHEN a.raw_score > b.raw_score THEN 1.0 WHEN a.raw_score = b.raw_score THEN 0.5
+                                WHEN a.raw_score < b.raw_score THEN 0.0 END) AS auc
+  FROM s a JOIN s b USING (run_id, side) WHERE a.label = 1 AND b.label = 0 GROUP BY run_id, side
+)
+SELECT run_id, any_value(model) AS model, count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test,
+  count(*) FILTER (coalesce(side, '') NOT IN ('train', 'test')) AS n_unlogged,
+  avg(CAST(prediction = label AS INTEGER)) FILTER (side = 'train') AS accuracy_train,
+  avg(CAST(prediction = label AS INTEGER)) FILTER (side = 'test') AS accuracy_test,
+  (SELECT auc FROM wins WHERE wins.run_id = s.run_id AND side = 'train') AS auc_train,
+  (SELECT auc FROM wins WHERE wins.run_id = s.run_id AND side = 'test') AS auc_test
+FROM s GROUP BY run_id
+"""

@@ -297,6 +297,12 @@ def merge_stay_corrections(spark: SparkSession, tables_dir: str, current: DataFr
     return read_back(spark, path)
 
 
+def stay_correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each later version of a stay changed in its text columns."""
+    raw = read_table(spark, tables_dir, STAYS)
+    return versions.version_changes(raw, "stay_id", "loaded_at", [name for name, kind in raw.dtypes if kind == "string"])
+
+
 def unseen_pending_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical values of pending stays that no known stay has."""
     raw, roles = stays_with_roles(spark, tables_dir)
@@ -383,6 +389,17 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+STAY_CORRECTION_LOG_SQL = """
+WITH cells AS (
+  FROM (SELECT DISTINCT * FROM icu_stays)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (stay_id, subject_id, intime, loaded_at))))
+)
+SELECT stay_id, loaded_at, column_name, old_value, value AS new_value
+FROM (SELECT *, lag(value) OVER versions AS old_value, row_number() OVER versions AS place FROM cells
+      WINDOW versions AS (PARTITION BY stay_id, column_name ORDER BY loaded_at))
+WHERE place > 1 AND old_value IS DISTINCT FROM value
+"""
+
 UNSEEN_PENDING_CATEGORIES_SQL = f"""
 WITH known AS ({_STAY_VALUE_COUNTS}),
 p AS (

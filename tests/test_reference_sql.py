@@ -51,6 +51,9 @@ CASES = [
     (runs.run_subgroup_report, runs.RUN_SUBGROUP_REPORT_SQL),
     (runs.reconcile_run_labels, runs.RECONCILE_RUN_LABELS_SQL),
     (runs.paired_run_comparison, runs.PAIRED_RUN_COMPARISON_SQL),
+    (runs.run_auc_intervals, runs.RUN_AUC_INTERVALS_SQL),
+    (runs.run_holdout_comparison, runs.RUN_HOLDOUT_COMPARISON_SQL),
+    (stays.stay_correction_log, stays.STAY_CORRECTION_LOG_SQL),
     (validation.split_subject_overlap, validation.SPLIT_SUBJECT_OVERLAP_SQL),
     (validation.stays_feature_drift, validation.STAYS_FEATURE_DRIFT_SQL),
 ]

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tabulary.operators import run_analysis
+from tabulary.operators import metrics, run_analysis
 
 LABELS, SCORES = [0.0, 0.0, 1.0, None], [0.1, 0.25, 0.25, 0.5, 0.9, None, float("nan")]
 
@@ -93,3 +93,17 @@ def test_paired_outcomes(spark):
     assert sorted(map(tuple, run_analysis.paired_outcomes(df, "unit").collect())) == [
         ("B", "z", 1, 1, 0, 0, 0, None), ("B", "é", 1, 0, 1, 0, 0, 1.0), ("z", "é", 2, 1, 1, 0, 0, 1.0),
     ]
+
+
+def test_intervals_without_enough_rows(spark):
+    """One label-1 row gives an AUC but no error; runs without a usable row are left out."""
+    rows = [("one", 1.0, 2.0), ("one", 0.0, 1.0), ("one", 0.0, 2.0), ("single class", 0.0, 1.0), ("unusable", None, 1.0), ("unusable", 1.0, float("nan"))]
+    found = metrics.auc_intervals(spark.createDataFrame(rows, "run_id string, label double, raw_score double")).collect()
+    assert {tuple(r) for r in found} == {("one", 1, 2, 0.75, None, None, None), ("single class", 0, 1, None, None, None, None)}
+
+
+def test_sides_of_runs(spark):
+    """Sides other than train and test count as unlogged; a side without rows has no accuracy."""
+    rows = [("a", "m", side, label, 1.0, 0.5) for side, label in [("train", 1.0), ("train", 0.0), ("Test", 1.0), (None, 0.0), ("train", None)]]
+    schema = "run_id string, model string, side string, label double, prediction double, raw_score double"
+    assert tuple(run_analysis.side_quality(spark.createDataFrame(rows, schema)).first()) == ("a", "m", 2, 0, 2, 0.5, None, 0.5, None)

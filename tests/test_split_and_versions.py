@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.hashing import TRAIN_THRESHOLD
 from tabulary.operators.quality import approx_cardinality, key_duplicates
 from tabulary.operators.split import random_side, side_column
-from tabulary.operators.versions import latest_versions, merge_versions
+from tabulary.operators.versions import latest_versions, merge_versions, version_changes
 
 
 def _expected_side(key: int) -> str:
@@ -63,3 +63,9 @@ def test_approx_cardinality_exact_for_small_columns(spark):
     got = {r.column_name: r.approx_distinct for r in approx_cardinality(df).collect()}
     assert got["small"] == 97
     assert got["wide"] == pytest.approx(5000, rel=0.05)
+
+
+def test_version_changes_replay_to_the_latest_version(spark):
+    rows = [(1, 1, "a", None), (1, 3, "A", "?"), (1, 3, "A", "?"), (1, 2, "a", "?"), (1, 4, "A", None), (2, 9, None, "x"), (2, 9, None, "x")]
+    found = version_changes(spark.createDataFrame(rows, "k long, v int, `a b` string, c string"), "k", "v", ["a b", "c"]).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, "c", None, "?"), (1, 3, "a b", "a", "A"), (1, 4, "c", "?", None)]
