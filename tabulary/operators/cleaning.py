@@ -143,8 +143,11 @@ def quarantine_raw(raw: DataFrame, roles: Roles, sentinel: str = DEFAULT_SENTINE
 
     Cells are checked after parsing, in position order with the label last
     (:attr:`Roles.check_order`); the raw text is what gets kept, so the rows
-    can be inspected or repaired and fed back.
+    can be inspected or repaired and fed back. They are found on the raw text,
+    so only they are parsed.
     """
+    complete = F.coalesce(raw_complete_condition(raw, roles, sentinel), F.lit(False))
+    raw = raw.where(~complete)
     order = roles.check_order
     parsed = {f"_q{i}": _parsed(raw, c, sentinel, fill) if c in roles.numeric or c == roles.label else _c(c)
               for i, c in enumerate(order)}
@@ -152,8 +155,7 @@ def quarantine_raw(raw: DataFrame, roles: Roles, sentinel: str = DEFAULT_SENTINE
     flags = [is_bad(F.col(n), checked.schema[n].dataType) for n in parsed]
     first = F.coalesce(*[F.when(f, F.lit(c)) for f, c in zip(flags, order)], F.lit(None).cast("string"))
     count = reduce(lambda a, b: a + b, [f.cast("int") for f in flags])
-    out = checked.select(*[_c(c) for c in raw.columns], first.alias("first_bad_column"), count.alias("n_bad_columns"))
-    return out.where(F.col("first_bad_column").isNotNull())
+    return checked.select(*[_c(c) for c in raw.columns], first.alias("first_bad_column"), count.alias("n_bad_columns"))
 
 
 class RoleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
