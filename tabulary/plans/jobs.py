@@ -14,6 +14,7 @@ so partitions recomputed after an executor loss land on the same side.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -43,6 +44,8 @@ from tabulary.functions.parsing import DEFAULT_SENTINEL, clamp_negative
 log = logging.getLogger(__name__)
 
 SIDE = "_side"
+#: Rows in a partition of a table to be prepared; features take far more room than the compressed files they come from.
+PARTITION_ROWS = 100_000
 REGRESSION = "linear_regression"
 
 WEIGHTED_REPORT = ["auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
@@ -75,6 +78,13 @@ class JobResult:
     out_dir: str
 
 
+def spread_rows(prep: Preparation, raw: DataFrame) -> DataFrame:
+    """``raw`` in partitions of about ``PARTITION_ROWS`` rows, however its files are cut; a smaller table stays as it is."""
+    n_rows = prep.dictionaries.n_rows if prep.dictionaries.n_rows is not None else raw.count()
+    partitions = math.ceil(n_rows / PARTITION_ROWS)
+    return raw.repartition(partitions) if partitions > 1 else raw
+
+
 def assembled_rows(
     prep: Preparation,
     raw: DataFrame,
@@ -85,7 +95,7 @@ def assembled_rows(
 ) -> DataFrame:
     """key, features, label and side of every prepared row (optionally also
     ``features_nn`` built from numerics clamped at zero)."""
-    prepared = prep.transform(raw, drop=drop)
+    prepared = prep.transform(spread_rows(prep, raw), drop=drop)
     df = assembler(prep.feature_inputs).transform(prepared)
     cols = [F.col(f"`{prep.roles.key}`"), F.col(FEATURES), F.col(f"`{prep.label_column}`")]
     if nonnegative_copy:

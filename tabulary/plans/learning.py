@@ -137,7 +137,7 @@ def fit_assembler_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit assembly and logistic regression on training stays; save and describe the model."""
     raw, roles = stays_with_roles(spark, tables_dir)
     prep = fit_preparation(raw, roles)
-    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key)))
+    prepared = prep.transform(jobs.spread_rows(prep, raw)).withColumn(SIDE, side_column(F.col(roles.key)))
     fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
     model = chain(prep.model(), fitted)
     path = f"{run_dir(spark, 'fitted_model')}/model"
@@ -152,7 +152,7 @@ def score_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, roles = stays_with_roles(spark, tables_dir)
     prep = fit_preparation(raw, roles)
     out = run_dir(spark, "score_table")
-    prepared = prep.transform(raw).withColumn(SIDE, side_column(F.col(roles.key))).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prep.transform(jobs.spread_rows(prep, raw)).withColumn(SIDE, side_column(F.col(roles.key))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = fit_pipeline(prepared.where(F.col(SIDE) == TRAIN), prep.feature_inputs, logistic_regression_preset(roles.label))
         fitted.transform(prepared.where(F.col(SIDE) == TEST)).select(

@@ -94,7 +94,7 @@ def backtest(raw: DataFrame, roles: Roles, event_time: str, known_time: str, out
     spark = raw.sparkSession
     prep = fit_preparation(raw, roles)
     label, times = prep.label_column, [event_time, known_time]
-    rows = prep.assemble(prep.transform(raw, keep=times), keep=times).withColumns({
+    rows = prep.assemble(prep.transform(jobs.spread_rows(prep, raw), keep=times), keep=times).withColumns({
         "period": half_year(F.col(f"`{event_time}`")), "known": half_year(F.greatest(*[F.col(f"`{t}`") for t in times])),
     }).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -7,7 +7,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tabulary.operators.roles import roles_from_positions
+from tabulary.operators.preparation import fit_preparation
+from tabulary.operators.roles import Roles, roles_from_positions
+from tabulary.plans import jobs
 from tabulary.plans.jobs import LabelError, run_job
 from tabulary.plans.learning import score_rows
 
@@ -76,3 +78,12 @@ def test_saved_model_scores_raw_rows_and_quarantines(spark):
     scored, quarantined = score_rows(model, new, key="id")
     assert [r.id for r in scored.collect()] == [1002]
     assert {r.id: r.reason for r in quarantined.collect()} == {1000: "unseen:colour", 1001: "missing:x"}
+
+
+def test_large_tables_are_prepared_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "PARTITION_ROWS", 100)
+    raw = spark.range(1000).selectExpr("id", "if(id % 2 = 0, 'a', 'b') AS c", "string(id) AS x", "'1' AS y").coalesce(1)
+    roles = Roles(key="id", label="y", numeric=["x"], categorical=["c"])
+    rows = jobs.assembled_rows(fit_preparation(raw, roles), raw)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 150
