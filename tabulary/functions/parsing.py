@@ -31,16 +31,18 @@ def replace_sentinel(c: Column, sentinel: str = DEFAULT_SENTINEL, fill: str = DE
     return F.when(c == F.lit(sentinel), F.lit(fill)).otherwise(c)
 
 
-def parse_double(c: Column) -> Column:
+def parse_double(c: Column, checked: bool = False) -> Column:
     """Strict text-to-double parse; malformed text and null give null.
 
     Only text that matches the pattern reaches the cast, so malformed cells
-    never pay for a failed conversion.
+    never pay for a failed conversion. With ``checked`` the text is known to
+    match and is not matched again.
     """
     text = c.cast("string")
     # Lower case makes NaN / Infinity case-insensitive for the cast; a signed
     # NaN has no meaning and stays null.
-    return F.when(text.rlike(NUMBER_PATTERN), F.lower(text).try_cast("double"))
+    value = F.lower(text).try_cast("double")
+    return value if checked else F.when(text.rlike(NUMBER_PATTERN), value)
 
 
 def parse_numeric(
@@ -48,17 +50,19 @@ def parse_numeric(
     sentinel: str | None = DEFAULT_SENTINEL,
     fill: str = DEFAULT_FILL,
     data_type: DataType | None = None,
+    checked: bool = False,
 ) -> Column:
     """Parse one numeric or label cell: sentinel first, then the strict parse.
 
-    Columns that are already numeric are only cast to double.
+    Columns that are already numeric are only cast to double. ``checked``
+    says that :func:`usable_text` holds for the cell, so only the cast is left.
     """
     if data_type is not None and not _is_text(data_type):
         return c.cast("double")
     text = c.cast("string")
     if sentinel is not None:
         text = replace_sentinel(text, sentinel, fill)
-    return parse_double(text)
+    return parse_double(text, checked)
 
 
 def usable_text(c: Column, sentinel: str | None = DEFAULT_SENTINEL, data_type: DataType | None = None) -> Column:

@@ -34,8 +34,8 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _parsed(df: DataFrame, name: str, sentinel: str | None, fill: str, clamp: bool = False) -> Column:
-    value = parse_numeric(_c(name), sentinel, fill, df.schema[name].dataType)
+def _parsed(df: DataFrame, name: str, sentinel: str | None, fill: str, clamp: bool = False, checked: bool = False) -> Column:
+    value = parse_numeric(_c(name), sentinel, fill, df.schema[name].dataType, checked)
     if clamp:
         value = clamp_negative(value)
     return value.alias(name)
@@ -221,7 +221,8 @@ class RoleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         fill = self.getOrDefault(self.fill)
         clamp = self.getOrDefault(self.clampNegative)
         label = self.getOrDefault(self.labelCol)
-        if self.getOrDefault(self.dropIncomplete):
+        drop = self.getOrDefault(self.dropIncomplete)
+        if drop:
             roles = Roles(
                 key=self.getOrDefault(self.keyCol),
                 label=label or None,
@@ -231,9 +232,10 @@ class RoleCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             dataset = dataset.where(
                 raw_complete_condition(dataset, roles, sentinel, self.getOrDefault(self.parseLabel))
             )
-        parsed = {c: _parsed(dataset, c, sentinel, fill, clamp) for c in self.getOrDefault(self.numericCols)}
+        # The rows left have usable text in every parsed cell, so it is not matched a second time.
+        parsed = {c: _parsed(dataset, c, sentinel, fill, clamp, drop) for c in self.getOrDefault(self.numericCols)}
         if label and label in dataset.columns and self.getOrDefault(self.parseLabel):
-            parsed[label] = _parsed(dataset, label, sentinel, fill)
+            parsed[label] = _parsed(dataset, label, sentinel, fill, checked=drop)
         return dataset.withColumns(parsed)
 
     def transformSchema(self, schema: StructType) -> StructType:

@@ -52,6 +52,14 @@ def test_features_of_prepared_rows(spark):
     }
 
 
+def test_kept_rows_match_each_number_once(spark, capsys):
+    df, roles = _edge(spark)
+    prep = fit_preparation(df, roles)
+    capsys.readouterr()
+    prep.transform(df).explain()
+    assert capsys.readouterr().out.count("RLIKE") == len(roles.numeric + [roles.label])
+
+
 def test_nonnegative_projection_clamps_numerics_not_label(spark):
     df, roles = _edge(spark)
     out = {r.id: r for r in cleaning.project_roles(df, roles, nonnegative=True).collect()}
