@@ -13,7 +13,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
@@ -24,6 +23,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.operators.perceptron import PackedPerceptronClassifier
+
 FEATURES = "features"
 
 CLASSIFIERS = (
@@ -77,11 +78,11 @@ def mlp_layers(width: int, classes: int) -> list[int]:
     return [width, (width + classes) // 2, classes]
 
 
-def mlp_classifier(label: str, width: int, classes: int = 2, **kw) -> MultilayerPerceptronClassifier:
+def mlp_classifier(label: str, width: int, classes: int = 2, **kw) -> PackedPerceptronClassifier:
     """Sigmoid hidden layer and softmax output, L-BFGS, 100 iterations, seed 123."""
     params = dict(maxIter=100, seed=123, blockSize=128, solver="l-bfgs")
     params.update(kw)
-    return MultilayerPerceptronClassifier(
+    return PackedPerceptronClassifier(
         featuresCol=FEATURES, labelCol=label, layers=mlp_layers(width, classes), **params
     )
 
